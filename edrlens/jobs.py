@@ -24,6 +24,7 @@ from edrlens import sinks
 from edrlens import workspace
 from edrlens.operators import DEDUPE_LOOKUP, DEDUPE_RECORDS, enrich
 from edrlens.plans import approx, audits, graph, learn, records, reports, usage
+from edrlens.streaming import queries as streaming
 from edrlens.sources import (
     parse_gateway_elements,
     parse_lookup_lines,
@@ -418,3 +419,107 @@ def subscriber_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def gateway_traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gateway-minutes whose bytes depart from the gateway's usual level."""
     return learn.gateway_traffic_anomalies(load_edr(spark, data_dir), load_gateway_map(spark, data_dir))
+
+
+# --------------------------------------------------------------------- streaming
+
+def _stream_run(spark: SparkSession, job: str) -> tuple[str, str]:
+    """A fresh database and checkpoint folder for one streaming run."""
+    return workspace.run_database(spark, job), workspace.new_run_dir(spark, f"{job}-checkpoint")
+
+
+def _await(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def streaming_edr_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the EDR files of ``data_dir`` into a raw table partitioned by event date."""
+    db, ck = _stream_run(spark, "streaming_edr_ingest")
+    table = f"{db}.edr_raw"
+    _await(streaming.ingest_edr(streaming.edr_stream(spark, data_dir), table, ck))
+    return spark.table(table).select(*S.EDR_COLUMNS, "event_date")
+
+
+STREAMING_EDR_INGEST_SQL = """
+SELECT *, CAST(timezone('UTC', event_time) AS DATE) AS event_date FROM edr
+"""
+
+
+def streaming_edr_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the EDR files of ``data_dir``, writing each id once to a clean table."""
+    db, ck = _stream_run(spark, "streaming_edr_dedup")
+    table = f"{db}.edr_clean"
+    _await(streaming.dedup_edr(streaming.edr_stream(spark, data_dir), table, ck))
+    return spark.table(table).select(*S.EDR_COLUMNS)
+
+
+def streaming_tonnage_per_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-domain report kept current from a stream of the EDR files of ``data_dir``."""
+    db, ck = _stream_run(spark, "streaming_tonnage_per_domain")
+    table = f"{db}.edr_tonnage_per_domain_table"
+    _await(streaming.tonnage_per_domain(streaming.edr_stream(spark, data_dir), table, ck))
+    return spark.table(table).select(S.HOUR, S.MINUTE, S.DOMAIN, S.TONNAGE, S.HITS)
+
+
+STREAMING_TONNAGE_PER_DOMAIN_SQL = reports.TONNAGE_PER_DOMAIN_SQL
+
+
+def streaming_tonnage_per_gateway(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-gateway report kept current from a stream of the EDR files of ``data_dir``."""
+    db, ck = _stream_run(spark, "streaming_tonnage_per_gateway")
+    table = f"{db}.edr_tonnage_per_ggsn_table"
+    stream = streaming.edr_stream(spark, data_dir)
+    _await(streaming.tonnage_per_gateway(stream, load_gateway_map(spark, data_dir), table, ck))
+    return spark.table(table).select(S.HOUR, S.MINUTE, S.GGSN_NAME, S.TONNAGE)
+
+
+STREAMING_TONNAGE_PER_GATEWAY_SQL = reports.TONNAGE_PER_GATEWAY_SQL
+
+
+def streaming_content_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The content-category share report kept current from a stream (every record counts)."""
+    db, ck = _stream_run(spark, "streaming_content_type_share")
+    table = f"{db}.edr_tonnage_per_content_table"
+    stream = streaming.edr_stream(spark, data_dir)
+    _await(streaming.content_type_share(stream, load_lookup(spark, data_dir), table, ck))
+    return spark.table(table).select(
+        S.HOUR, S.MINUTE, S.DOMAIN, S.CONTENT_TYPE, S.TONNAGE, S.PERCENT
+    )
+
+
+def streaming_top_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-hour top-10 subscriber sets kept current from a stream."""
+    db, ck = _stream_run(spark, "streaming_top_subscribers")
+    table = f"{db}.edr_top_subs_table"
+    stream = streaming.edr_stream(spark, data_dir)
+    _await(streaming.top_subscribers(stream, f"{db}.subscriber_usage", table, ck))
+    return spark.table(table).select(S.HOUR, *reports.SET_COLUMNS)
+
+
+STREAMING_TOP_SUBSCRIBERS_SQL = reports.TOP_SUBSCRIBERS_SQL
+
+
+def streaming_top_content_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top-5 content categories per hour, minute and subscriber, kept current from a stream."""
+    db, ck = _stream_run(spark, "streaming_top_content_types")
+    table = f"{db}.edr_top_content_type_table"
+    stream = streaming.edr_stream(spark, data_dir)
+    _await(
+        streaming.top_content_types(
+            stream, load_lookup(spark, data_dir), f"{db}.category_usage", table, ck
+        )
+    )
+    return spark.table(table).select(S.HOUR, S.MINUTE, S.SUBSCRIBER, *reports.SET_COLUMNS)
+
+
+def streaming_windowed_gateway_tonnage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes per one-minute event-time window and gateway, behind a ten-minute watermark."""
+    db, ck = _stream_run(spark, "streaming_windowed_gateway_tonnage")
+    table = f"{db}.gateway_window_tonnage"
+    stream = streaming.edr_stream(spark, data_dir)
+    _await(
+        streaming.windowed_gateway_tonnage(stream, load_gateway_map(spark, data_dir), table, ck)
+    )
+    return spark.table(table)

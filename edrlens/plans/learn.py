@@ -41,7 +41,7 @@ def mime_tokens(mime: str | Column) -> Column:
         F.transform(words, lambda w: F.concat(F.lit("w:"), w)),
         F.transform(words, lambda w: F.concat(F.lit("tw:"), top, F.lit(":"), w)),
         F.array(F.concat(F.lit("sfx:"), F.coalesce(suffix, F.lit("")))),
-        F.array(F.concat(F.lit("last:"), F.coalesce(F.element_at(words, -1), F.lit("")))),
+        F.array(F.concat(F.lit("last:"), F.coalesce(F.try_element_at(words, F.lit(-1)), F.lit("")))),
     )
 
 
@@ -112,7 +112,7 @@ def subscriber_usage_clusters(
     cat_total = sum((F.col(c) for c in cat_cols), F.lit(0))
     shares = [F.coalesce(F.try_divide(F.col(c), cat_total), F.lit(0.0)).alias(f"share{c}") for c in cat_cols]
     top_idx = F.array_position(F.array(*[F.col(c) for c in cat_cols]), F.greatest(*[F.col(c) for c in cat_cols]))
-    top = F.when(cat_total > 0, F.element_at(F.array(*[F.lit(c) for c in categories]), top_idx.cast("int")))
+    top = F.when(cat_total > 0, F.try_element_at(F.array(*[F.lit(c) for c in categories]), top_idx.cast("int")))
     features = features.select(
         S.SUBSCRIBER,
         "records",

@@ -1,0 +1,56 @@
+"""Keep a partitioned result table current from a stream of updated aggregate rows.
+
+A streaming aggregation in ``update`` mode emits, per micro-batch, only the groups whose
+value changed, each with its full new value. :func:`merge_updates` folds such rows into
+a table partitioned by a prefix of the group key: it reads only the partitions the batch
+touches, replaces the changed groups, optionally recomputes partition-local columns,
+and overwrites just those partitions. Replaying a batch after a failure recomputes the
+same updates from the restored state, so the table ends the same: exactly once.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+
+from edrlens import sinks
+from edrlens import workspace
+
+
+def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]):
+    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
+
+
+def merge_updates(
+    updates: DataFrame,
+    table: str,
+    key_cols: Sequence[str],
+    partition_cols: Sequence[str],
+    finish: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
+    """Upsert ``updates`` (one row per changed key) into ``table``.
+
+    ``finish`` maps the merged rows of the touched partitions to the rows to store,
+    for columns that depend on a whole partition (a percent of the minute, a ranking).
+    The merged rows are checkpointed to the shared folder before the overwrite, since a
+    table cannot be overwritten by a plan that still reads it.
+    """
+    spark = updates.sparkSession
+    finish = finish or (lambda df: df)
+    if not spark.catalog.tableExists(table):
+        sinks.append_partitioned(finish(updates), table, partition_cols)
+        return
+    current = spark.table(table)
+    columns = [c for c in updates.columns]
+    touched = updates.select(*partition_cols).distinct()
+    in_touched = current.join(
+        touched, _null_safe_on(current, touched, partition_cols), "left_semi"
+    ).select(*columns)
+    changed = updates.select(*key_cols)
+    kept = in_touched.join(changed, _null_safe_on(in_touched, changed, key_cols), "left_anti")
+    workspace.shared_dir(spark)
+    merged = finish(kept.unionByName(updates.select(*columns))).checkpoint()
+    sinks.overwrite_partitions(merged, table, partition_cols)
+
