@@ -56,17 +56,23 @@ def overwrite_partitions(
     partition_cols: Sequence[str],
     fmt: str = "parquet",
 ) -> None:
-    """Replace only the partitions of ``table`` that ``df`` yields (creating the table if needed)."""
+    """Replace only the partitions of ``table`` that ``df`` yields (creating the table if needed).
+
+    The insert runs with dynamic partition overwrite; the session's own setting is
+    restored afterwards.
+    """
     spark = df.sparkSession
     if not _exists(df, table):
         append_partitioned(df, table, partition_cols, fmt)
         return
     columns = spark.table(table).columns
-    (
-        _rebalanced(df.select(*columns), partition_cols)
-        .write.option("partitionOverwriteMode", "dynamic")
-        .insertInto(table, overwrite=True)
-    )
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        _rebalanced(df.select(*columns), partition_cols).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(key, before)
 
 
 def insert_year_partitioned(
