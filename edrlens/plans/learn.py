@@ -46,13 +46,19 @@ def mime_tokens(mime: str | Column) -> Column:
 
 
 def fit_mime_classifier(lookup: DataFrame) -> PipelineModel:
-    """Fit a multinomial logistic regression from MIME tokens to the lookup's category."""
+    """Fit a multinomial logistic regression from MIME tokens to the lookup's category.
+
+    Features are hashed token counts left unscaled: scaling would inflate rare tokens
+    (one-off subtype words) above the top-level type that decides most categories.
+    """
     train = lookup.where(F.col("mime").isNotNull() & F.col("category").isNotNull()).select(
         "mime", "category", mime_tokens("mime").alias("tokens")
     )
     indexer = StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc")
     tf = HashingTF(inputCol="tokens", outputCol="features", numFeatures=MIME_FEATURES)
-    lr = LogisticRegression(maxIter=200, regParam=0.001, family="multinomial")
+    lr = LogisticRegression(
+        maxIter=100, regParam=0.001, family="multinomial", standardization=False
+    )
     pipeline = Pipeline(stages=[indexer, tf, lr])
     return pipeline.fit(train)
 
