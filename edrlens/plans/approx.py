@@ -15,7 +15,7 @@ from edrlens.functions import total_bytes, url_domain
 from edrlens.operators import join_gateway
 
 # Relative standard deviation of the HyperLogLog++ distinct counts.
-DISTINCT_RSD = 0.01
+DISTINCT_RSD = 0.02
 # Accuracy of the quantile summaries: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
