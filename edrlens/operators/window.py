@@ -31,3 +31,58 @@ def with_percent_of_group(
 ) -> DataFrame:
     """Add :func:`percent_of_group` as column ``name``."""
     return df.withColumn(name, percent_of_group(value, keys))
+
+
+def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` treating NULL keys as equal (a NULL hour is a group of its own)."""
+    renamed = right.select(
+        *[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns]
+    )
+    cond = [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys]
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
+def dense_rank_in_large_groups(
+    df: DataFrame,
+    keys: Sequence[str],
+    measure: str,
+    name: str = "rank",
+    buckets: int = 256,
+) -> DataFrame:
+    """Add the dense rank of ``measure`` within ``keys`` (largest first, NULL last) to ``df``.
+
+    Gives the same ranks as :func:`dense_rank_by` without putting a whole group in one
+    task, for groups that are few and huge (every subscriber of an hour). The distinct
+    values of each group are cut into about ``buckets`` value ranges at approximate
+    quantiles; each range is ranked on its own, and the number of distinct values in the
+    ranges above it is added. Equal values always fall in the same range, so ties keep
+    one rank. Only per-range counts (``buckets`` rows per group) are ordered as a whole.
+    """
+    keys = list(keys)
+    values = df.select(*keys, F.col(measure).alias("_v")).where(F.col("_v").isNotNull()).distinct()
+    cuts = [i / buckets for i in range(1, buckets)]
+    bounds = values.groupBy(*keys).agg(F.percentile_approx("_v", cuts, 10_000).alias("_cuts"))
+    bucketed = _join_on_keys(values, bounds, keys).select(
+        *keys, "_v", F.size(F.filter("_cuts", lambda c: c < F.col("_v"))).alias("_b")
+    )
+    per_bucket = bucketed.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    above = Window.partitionBy(*keys).orderBy(F.desc("_b")).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = per_bucket.select(
+        *keys,
+        "_b",
+        F.coalesce(F.sum("_n").over(above), F.lit(0)).alias("_offset"),
+        F.sum("_n").over(Window.partitionBy(*keys)).alias("_distinct"),
+    )
+    local = F.dense_rank().over(Window.partitionBy(*keys, "_b").orderBy(F.desc("_v")))
+    ranked = _join_on_keys(bucketed, offsets, [*keys, "_b"]).select(
+        *keys, F.col("_v").alias(measure), (F.col("_offset") + local).alias("_rank")
+    )
+    counts = offsets.select(*keys, "_distinct").distinct()
+    with_rank = _join_on_keys(df, ranked, [*keys, measure], "left")
+    with_counts = _join_on_keys(with_rank, counts, keys, "left")
+    rank = F.when(F.col(measure).isNull(), F.coalesce(F.col("_distinct"), F.lit(0)) + 1).otherwise(
+        F.col("_rank")
+    )
+    return with_counts.withColumn(name, rank.cast("int")).drop("_rank", "_distinct")

@@ -15,7 +15,6 @@ from edrlens.functions import (
 )
 from edrlens.operators import (
     collect_members,
-    dense_rank_by,
     join_mime_lookup,
     records_and_tonnage_by,
     sum_by,
@@ -23,6 +22,7 @@ from edrlens.operators import (
     with_mime_type,
 )
 from edrlens.operators.aggregate import tonnage_by
+from edrlens.operators.window import dense_rank_in_large_groups
 
 TIME_KEYS = (S.HOUR, S.MINUTE)
 
@@ -34,10 +34,13 @@ def tonnage_per_minute(edr: DataFrame) -> DataFrame:
 
 
 def subscriber_download_rank(edr: DataFrame) -> DataFrame:
-    """Every subscriber's dense rank per hour by downloaded bytes, largest first, NULL last."""
+    """Every subscriber's dense rank per hour by downloaded bytes, largest first, NULL last.
+
+    An hour holds every active subscriber, so the rank is computed by value ranges
+    (:func:`dense_rank_in_large_groups`) rather than by sorting a whole hour in one task.
+    """
     usage = sum_by(edr, [S.HOUR, S.SUBSCRIBER], [S.DOWNLINK])
-    measure = f"sum_{S.DOWNLINK}"
-    return usage.withColumn("rank", dense_rank_by([S.HOUR], measure))
+    return dense_rank_in_large_groups(usage, [S.HOUR], f"sum_{S.DOWNLINK}", "rank")
 
 
 def top_domains_per_hour(edr: DataFrame, n: int = 10) -> DataFrame:

@@ -143,3 +143,18 @@ def test_reports_ignore_extra_columns_and_partitioning(spark, edr, lookup):
     base = rows(reports.content_type_share(edr, lookup))
     wider = edr.withColumn("extra", edr[S.SUBSCRIBER]).repartition(3)
     assert rows(reports.content_type_share(wider, lookup)) == base
+
+
+def test_bucketed_dense_rank_equals_a_plain_window(spark):
+    from edrlens.operators.window import dense_rank_by, dense_rank_in_large_groups
+
+    # Made-up values: many ties, NULL measures and a NULL group key.
+    rows = [(h, f"m{i}", (i * 7919) % 37 if i % 11 else None) for h in (0, 1, None) for i in range(300)]
+    df = spark.createDataFrame(rows, "k int, m string, v bigint")
+    plain = df.withColumn("rank", dense_rank_by(["k"], "v"))
+    bucketed = dense_rank_in_large_groups(df, ["k"], "v", "rank", buckets=8)
+    assert rows_of(plain) == rows_of(bucketed.select("k", "m", "v", "rank"))
+
+
+def rows_of(df):
+    return sorted((tuple(r) for r in df.collect()), key=repr)
