@@ -1,6 +1,6 @@
 """Joins of the EDR facts with the two small dimensions.
 
-The MIME lookup and the gateway map are reference files of a few hundred rows that do
+The MIME lookup and the gateway map are dimension files of a few hundred rows that do
 not grow with traffic. They are broadcast so the fact table is never shuffled for
 the join, but only after their size has been checked: a dimension over the bound is
 joined unhinted, and Spark's adaptive execution then picks a shuffle join (splitting

@@ -1,4 +1,4 @@
-"""Data-quality audits of the EDRs and of the two reference files."""
+"""Data-quality audits of the EDRs, the MIME lookup and the gateway rule file."""
 
 from __future__ import annotations
 

@@ -18,7 +18,7 @@ def gateway_overlap_components(
     the flattened ``(ggsn_name, ggsn_ip)`` listings. Labels spread over the bipartite
     gateway-IP graph: each IP takes the smallest label of its gateways, then each
     gateway the smallest label of its IPs. No gateway pairs are ever formed, so an IP
-    listed under many gateways costs one row per listing. Each round is checkpointed to
+    listed under many gateways costs one row per listing. Each iteration is checkpointed to
     keep the plan short; the loop stops when no label changes. A gateway's component is
     named after its smallest member.
     """

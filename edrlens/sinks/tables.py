@@ -1,7 +1,7 @@
 """Writers for partitioned report tables in the session catalog.
 
 * :func:`append_partitioned` creates the table or appends to it; a rerun over the
-  same input doubles its rows, which is the plain append contract.
+  same input doubles its rows, as a plain append does.
 * :func:`overwrite_partitions` replaces exactly the partitions the DataFrame yields and
   leaves the others alone, so a rerun (or a restart after a failed run) leaves one
   copy. Spark stages the files and swaps partitions at job commit, so a stopped run
