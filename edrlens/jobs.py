@@ -139,7 +139,24 @@ def scan_csv_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_lookup_lines(lines, "line")
 
 
-SCAN_CSV_LOOKUP_SQL = "SELECT mime, category FROM mime_lookup"
+SCAN_CSV_LOOKUP_SQL = r"""
+WITH l AS (
+  SELECT regexp_replace(regexp_replace(line, '^\x{FEFF}', ''), '\r$', '') AS s
+  FROM mime_csv_lines),
+p AS (
+  SELECT CASE WHEN s LIKE '"%'
+              THEN replace(regexp_extract(s, '^"((?:[^"]|"")*)"', 1), '""', '"')
+              ELSE regexp_extract(s, '^([^,]*)', 1) END AS f1,
+         CASE WHEN s LIKE '"%'
+              THEN regexp_extract(s, '^"(?:[^"]|"")*",(.*)$', 1)
+              ELSE regexp_extract(s, '^[^,]*,(.*)$', 1) END AS rest
+  FROM l)
+SELECT NULLIF(f1, '') AS mime,
+       NULLIF(CASE WHEN rest LIKE '"%'
+                   THEN replace(regexp_extract(rest, '^"((?:[^"]|"")*)"', 1), '""', '"')
+                   ELSE rest END, '') AS category
+FROM p
+"""
 
 
 def scan_xml_gateways(spark: SparkSession, data_dir: str) -> DataFrame:
