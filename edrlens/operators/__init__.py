@@ -21,7 +21,12 @@ from edrlens.operators.joins import (
     row_count_at_most,
     with_mime_type,
 )
-from edrlens.operators.topn import join_rankings, top_n_members, top_n_members_fused
+from edrlens.operators.topn import (
+    join_rankings,
+    top_n_members,
+    top_n_members_fused,
+    top_n_members_stacked,
+)
 from edrlens.operators.window import dense_rank_by, percent_of_group, with_percent_of_group
 
 __all__ = [
@@ -44,6 +49,7 @@ __all__ = [
     "tonnage_by",
     "top_n_members",
     "top_n_members_fused",
+    "top_n_members_stacked",
     "with_mime_type",
     "with_percent_of_group",
 ]

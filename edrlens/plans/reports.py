@@ -25,12 +25,12 @@ from edrlens.operators import (
     DEDUPE_RECORDS,
     classify_content,
     join_gateway,
-    join_rankings,
     sum_by,
     tonnage_and_hits_by,
     tonnage_by,
     top_n_members,
     top_n_members_fused,
+    top_n_members_stacked,
     with_percent_of_group,
 )
 
@@ -240,16 +240,16 @@ def top_subscribers(
     """Per ``keys``, the top-``n`` subscriber sets by downloaded, uploaded and total bytes.
 
     Ties are included, so a set can exceed ``n``; a NULL subscriber takes a rank but is
-    left out. Groups with a NULL key are dropped. Each measure is ranked separately so
-    Spark can cut every task's rows to its own top ``n`` before the shuffle; the three
-    sets are then joined on keys they are already partitioned by.
+    left out. Groups with a NULL key are dropped. The EDRs are aggregated once per
+    subscriber; the three measures are then ranked in one window that lets every task
+    cut its rows to its own top ``n`` per hour and measure before the shuffle.
     """
-    kept = edr.where(F.col(keys[-1]).isNotNull())
-    for k in keys[:-1]:
+    kept = edr
+    for k in keys:
         kept = kept.where(F.col(k).isNotNull())
     usage = subscriber_usage(kept, keys)
-    rankings = [top_n_members(usage, list(keys), S.SUBSCRIBER, m, n) for m in SUM_MEASURES]
-    return join_rankings(rankings, list(keys)).select(*keys, *SET_COLUMNS)
+    sets = top_n_members_stacked(usage, list(keys), S.SUBSCRIBER, SUM_MEASURES, n)
+    return sets.select(*keys, *SET_COLUMNS)
 
 
 def top_subscribers_by_date(edr: DataFrame, n: int = 10) -> DataFrame:

@@ -30,7 +30,7 @@ from edrlens.functions import is_successful_reply, total_bytes, url_domain, utc_
 from edrlens.operators import (
     join_gateway,
     join_mime_lookup,
-    top_n_members_fused,
+    top_n_members_stacked,
     with_mime_type,
     with_percent_of_group,
 )
@@ -197,7 +197,7 @@ def _ranked_stream(
         for k in group_keys:
             touched = touched.where(F.col(k).isNotNull())
         usage = spark.table(usage_table).join(touched, group_keys, "left_semi")
-        ranked = top_n_members_fused(usage, group_keys, member, reports.SUM_MEASURES, n)
+        ranked = top_n_members_stacked(usage, group_keys, member, reports.SUM_MEASURES, n)
         sinks.overwrite_partitions(ranked, table, partition_cols)
 
     return write_batch
