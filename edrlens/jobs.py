@@ -506,6 +506,9 @@ def streaming_content_type_share(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+STREAMING_CONTENT_TYPE_SHARE_SQL = reports.CONTENT_TYPE_SHARE_LOOKUP_DEDUPE_SQL
+
+
 def streaming_top_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-hour top-10 subscriber sets kept current from a stream."""
     db, ck = _stream_run(spark, "streaming_top_subscribers")
@@ -531,6 +534,9 @@ def streaming_top_content_types(spark: SparkSession, data_dir: str) -> DataFrame
     return spark.table(table).select(S.HOUR, S.MINUTE, S.SUBSCRIBER, *reports.SET_COLUMNS)
 
 
+STREAMING_TOP_CONTENT_TYPES_SQL = reports.TOP_CONTENT_TYPES_LOOKUP_DEDUPE_SQL
+
+
 def streaming_windowed_gateway_tonnage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes per one-minute event-time window and gateway, behind a ten-minute watermark."""
     db, ck = _stream_run(spark, "streaming_windowed_gateway_tonnage")

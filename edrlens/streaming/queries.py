@@ -39,6 +39,9 @@ from edrlens.plans.audits import earliest_delivery
 from edrlens.streaming.upsert import merge_updates
 
 TIME_KEYS = [S.HOUR, S.MINUTE]
+# Result tables of the report streams are partitioned by hour: a micro-batch rewrites
+# the few hours it touched, and a day of results is 24 folders rather than 1,440.
+RESULT_PARTITIONS = [S.HOUR]
 
 
 def edr_stream(
@@ -119,13 +122,13 @@ def _upserting(table: str, keys, partition_cols, finish=None):
 def tonnage_per_domain(
     stream: DataFrame, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep the per-domain bytes and hits report current in ``table`` (partitioned by hour, minute)."""
+    """Keep the per-domain bytes and hits report current in ``table`` (partitioned by hour)."""
     kept = stream.where(is_successful_reply(S.REPLY_CODE) & F.col(S.URL).isNotNull())
     agg = kept.groupBy(*TIME_KEYS, url_domain(S.URL).alias(S.DOMAIN)).agg(
         F.sum(total_bytes()).alias(S.TONNAGE), F.count(F.lit(1)).alias(S.HITS)
     )
     writer = agg.writeStream.outputMode("update").foreachBatch(
-        _upserting(table, [*TIME_KEYS, S.DOMAIN], TIME_KEYS)
+        _upserting(table, [*TIME_KEYS, S.DOMAIN], RESULT_PARTITIONS)
     )
     return _start(writer, checkpoint, available_now)
 
@@ -137,11 +140,11 @@ def tonnage_per_gateway(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep the per-gateway bytes report current in ``table`` (partitioned by hour, minute)."""
+    """Keep the per-gateway bytes report current in ``table`` (partitioned by hour)."""
     rows = join_gateway(stream.select(*TIME_KEYS, S.GGSN_IP, total_bytes().alias(S.TOTAL)), gateways)
     agg = rows.groupBy(*TIME_KEYS, S.GGSN_NAME).agg(F.sum(S.TOTAL).alias(S.TONNAGE))
     writer = agg.writeStream.outputMode("update").foreachBatch(
-        _upserting(table, [*TIME_KEYS, S.GGSN_NAME], TIME_KEYS)
+        _upserting(table, [*TIME_KEYS, S.GGSN_NAME], RESULT_PARTITIONS)
     )
     return _start(writer, checkpoint, available_now)
 
@@ -172,7 +175,7 @@ def content_type_share(
         return with_percent_of_group(rows, S.TONNAGE, [*TIME_KEYS, S.DOMAIN], S.PERCENT)
 
     writer = agg.writeStream.outputMode("update").foreachBatch(
-        _upserting(table, [*TIME_KEYS, S.DOMAIN, S.CONTENT_TYPE], TIME_KEYS, finish)
+        _upserting(table, [*TIME_KEYS, S.DOMAIN, S.CONTENT_TYPE], RESULT_PARTITIONS, finish)
     )
     return _start(writer, checkpoint, available_now)
 
@@ -198,7 +201,7 @@ def _ranked_stream(
             touched = touched.where(F.col(k).isNotNull())
         usage = spark.table(usage_table).join(touched, group_keys, "left_semi")
         ranked = top_n_members_stacked(usage, group_keys, member, reports.SUM_MEASURES, n)
-        sinks.overwrite_partitions(ranked, table, partition_cols)
+        merge_updates(ranked, table, group_keys, partition_cols)
 
     return write_batch
 
@@ -254,7 +257,7 @@ def top_content_types(
         *[F.sum(m).alias(f"sum_{m}") for m in reports.MEASURES]
     )
     body = _ranked_stream(
-        usage_table, table, [*keys, S.CONTENT_TYPE], S.CONTENT_TYPE, keys, TIME_KEYS, n
+        usage_table, table, [*keys, S.CONTENT_TYPE], S.CONTENT_TYPE, keys, RESULT_PARTITIONS, n
     )
     return _start(agg.writeStream.outputMode("update").foreachBatch(body), checkpoint, available_now)
 

@@ -96,6 +96,14 @@ CASES = {
         jobs.streaming_top_subscribers,
         jobs.STREAMING_TOP_SUBSCRIBERS_SQL,
     ),
+    "streaming_content_type_share": (
+        jobs.streaming_content_type_share,
+        jobs.STREAMING_CONTENT_TYPE_SHARE_SQL,
+    ),
+    "streaming_top_content_types": (
+        jobs.streaming_top_content_types,
+        jobs.STREAMING_TOP_CONTENT_TYPES_SQL,
+    ),
 }
 
 

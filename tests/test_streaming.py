@@ -92,3 +92,42 @@ def test_windowed_gateway_stream_drops_only_late_rows(spark, sf0001):
     assert set(got.columns) == {"window_start", "window_end", "ggsn_name", "tonnage"}
     per_window = got.groupBy("window_start", "ggsn_name").count()
     assert per_window.where("count > 1").count() == 0
+
+
+def test_restarted_top_content_types_stream_equals_batch_report(spark, sf0001):
+    from edrlens.operators import DEDUPE_LOOKUP
+
+    _, pieces = land_in_arrival_order(spark, sf0001, 3)
+    landing = tempfile.mkdtemp(prefix="edrlens-landing-")
+    db = workspace.run_database(spark, "top_types_restart")
+    ck = workspace.new_run_dir(spark, "ck")
+    lookup = jobs.load_lookup(spark, sf0001)
+    for i, piece in enumerate(pieces):
+        move_piece(piece, landing, f"edr-{i}.parquet")
+        streaming.top_content_types(
+            streaming.edr_stream(spark, landing), lookup, f"{db}.usage", f"{db}.top", ck
+        ).awaitTermination()
+    got = spark.table(f"{db}.top").select("hour", "minute", "radius_user_name", *reports.SET_COLUMNS)
+    want = reports.top_content_types(jobs.load_edr(spark, sf0001), lookup, dedupe=DEDUPE_LOOKUP)
+    assert sorted_rows(got) == sorted_rows(want)
+
+
+def test_restarted_content_share_stream_equals_batch_report(spark, sf0001):
+    from edrlens.operators import DEDUPE_LOOKUP
+
+    _, pieces = land_in_arrival_order(spark, sf0001, 3)
+    landing = tempfile.mkdtemp(prefix="edrlens-landing-")
+    db = workspace.run_database(spark, "share_restart")
+    ck = workspace.new_run_dir(spark, "ck")
+    lookup = jobs.load_lookup(spark, sf0001)
+    for i, piece in enumerate(pieces):
+        move_piece(piece, landing, f"edr-{i}.parquet")
+        streaming.content_type_share(
+            streaming.edr_stream(spark, landing), lookup, f"{db}.share", ck
+        ).awaitTermination()
+    cols = ["hour", "minute", "domain_name", "http_content_type", "tonnage", "percent_tonnage"]
+    got = spark.table(f"{db}.share").select(*cols)
+    want = reports.content_type_share(jobs.load_edr(spark, sf0001), lookup, DEDUPE_LOOKUP)
+    rounded = [(*r[:5], None if r[5] is None else round(r[5], 9)) for r in sorted_rows(got)]
+    expected = [(*r[:5], None if r[5] is None else round(r[5], 9)) for r in sorted_rows(want)]
+    assert rounded == expected
