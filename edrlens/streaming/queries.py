@@ -29,6 +29,7 @@ from edrlens import workspace
 from edrlens.functions import is_successful_reply, total_bytes, url_domain, utc_date
 from edrlens.operators import (
     join_gateway,
+    row_count_at_most,
     join_mime_lookup,
     top_n_members_stacked,
     with_mime_type,
@@ -87,24 +88,35 @@ def ingest_edr(
 
 
 def dedup_edr(
-    stream: DataFrame, table: str, checkpoint: str, available_now: bool = True
+    stream: DataFrame,
+    table: str,
+    checkpoint: str,
+    available_now: bool = True,
+    max_batch_ids: int = 5_000_000,
 ) -> StreamingQuery:
     """Append each ``edr_id`` once to ``table``, taken from its earliest delivery.
 
-    Per micro-batch, each id's earliest delivery is chosen with a partial aggregation,
-    ids already in the table are removed with an anti join, and the rest is appended.
-    The batch's new rows are checkpointed before the append, so the table is never
-    read and written by one plan; a replayed batch finds its ids already written.
+    Per micro-batch, each id's earliest delivery is chosen with a partial aggregation.
+    The batch's ids (at most ``max_batch_ids``, checked, so the micro-batch size must be
+    bounded by the source options) are broadcast to find which of them the clean table
+    already holds: the table's id column is scanned but never shuffled. Those ids are
+    removed and the rest is appended. The new rows are checkpointed before the append,
+    so the table is never read and written by one plan; a replayed batch finds its ids
+    already written.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        first = earliest_delivery(batch)
-        if spark.catalog.tableExists(table):
-            seen = spark.table(table).select(F.col(S.EDR_ID).alias("_seen"))
-            first = first.join(seen, F.col(S.EDR_ID) == F.col("_seen"), "left_anti")
         workspace.shared_dir(spark)
-        sinks.write_table(first.checkpoint(), table)
+        first = earliest_delivery(batch).checkpoint()
+        if spark.catalog.tableExists(table):
+            ids = first.select(F.col(S.EDR_ID).alias("_id"))
+            if row_count_at_most(ids, max_batch_ids):
+                ids = F.broadcast(ids)
+            stored = spark.table(table).select(F.col(S.EDR_ID).alias("_seen"))
+            seen = stored.join(ids, F.col("_seen") == F.col("_id"), "left_semi")
+            first = first.join(seen, F.col(S.EDR_ID) == F.col("_seen"), "left_anti").checkpoint()
+        sinks.write_table(first, table)
 
     return _start(stream.writeStream.foreachBatch(write_batch), checkpoint, available_now)
 
