@@ -21,6 +21,7 @@ from edrlens.operators.joins import (
     row_count_at_most,
     with_mime_type,
 )
+from edrlens.operators.rows import keep_matching, parse_timestamps
 from edrlens.operators.topn import (
     join_rankings,
     top_n_members,
@@ -41,6 +42,8 @@ __all__ = [
     "join_gateway",
     "join_mime_lookup",
     "join_rankings",
+    "keep_matching",
+    "parse_timestamps",
     "percent_of_group",
     "records_and_tonnage_by",
     "row_count_at_most",

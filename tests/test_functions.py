@@ -125,3 +125,16 @@ def test_expressions_stay_in_the_jvm(spark):
     )
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_keep_matching_and_in_place_timestamp_parsing(spark):
+    from edrlens.operators import keep_matching, parse_timestamps
+
+    df = spark.createDataFrame(
+        [("200", "01/02/2019 03:04:05", "x"), ("2000", "bad", "y"), (None, None, "z")],
+        "code string, start string, other string",
+    )
+    assert [r.code for r in keep_matching(df, "code", r"\A2[0-9][0-9]\z").collect()] == ["200"]
+    parsed = parse_timestamps(df, ["start"])
+    assert parsed.columns == ["code", "start", "other"]
+    assert [str(r.start) for r in parsed.collect()] == ["2019-01-02 03:04:05", "None", "None"]
