@@ -347,6 +347,16 @@ def subscriber_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.subscriber_sessions(load_edr(spark, data_dir))
 
 
+def reply_classes_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, minute and reply-code class: records and bytes."""
+    return usage.reply_classes_per_minute(load_edr(spark, data_dir))
+
+
+def top_domains_per_gateway(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per gateway and hour, the top-10 URL domains by bytes of successful transactions."""
+    return usage.top_domains_per_gateway(load_edr(spark, data_dir), load_gateway_map(spark, data_dir))
+
+
 # ------------------------------------------------------------------------ audits
 
 def unknown_mime_types(spark: SparkSession, data_dir: str) -> DataFrame:

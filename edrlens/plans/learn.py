@@ -57,7 +57,7 @@ def fit_mime_classifier(lookup: DataFrame) -> PipelineModel:
     indexer = StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc")
     tf = HashingTF(inputCol="tokens", outputCol="features", numFeatures=MIME_FEATURES)
     lr = LogisticRegression(
-        maxIter=100, regParam=0.001, family="multinomial", standardization=False
+        maxIter=50, regParam=0.001, family="multinomial", standardization=False
     )
     pipeline = Pipeline(stages=[indexer, tf, lr])
     return pipeline.fit(train)

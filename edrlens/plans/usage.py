@@ -15,6 +15,7 @@ from edrlens.functions import (
 )
 from edrlens.operators import (
     collect_members,
+    join_gateway,
     join_mime_lookup,
     records_and_tonnage_by,
     sum_by,
@@ -231,3 +232,69 @@ SELECT radius_user_name, MIN(event_time) AS session_start, MAX(event_time) AS se
        COUNT(*) AS records, CAST(SUM(total) AS BIGINT) AS tonnage
 FROM s GROUP BY radius_user_name, sid
 """
+
+
+def reply_code_class(code: str = S.REPLY_CODE):
+    """The class of a reply code: ``1xx`` to ``5xx`` for three-digit codes 100-599,
+    ``invalid`` for any other text and ``missing`` for NULL."""
+    c = F.col(code)
+    return (
+        F.when(c.isNull(), F.lit("missing"))
+        .when(c.rlike(r"\A[1-5][0-9][0-9]\z"), F.concat(F.substring(c, 1, 1), F.lit("xx")))
+        .otherwise(F.lit("invalid"))
+    )
+
+
+def reply_classes_per_minute(edr: DataFrame) -> DataFrame:
+    """Per hour, minute and reply-code class: ``records`` and ``tonnage``.
+
+    A health view of the traffic: how much of each minute failed (4xx/5xx) or carried a
+    code the reports cannot read (``invalid``, ``missing``).
+    """
+    rows = edr.select(
+        *TIME_KEYS, reply_code_class().alias("reply_class"), total_bytes().alias(S.TOTAL)
+    )
+    return records_and_tonnage_by(rows, [*TIME_KEYS, "reply_class"])
+
+
+def top_domains_per_gateway(edr: DataFrame, gateways: DataFrame, n: int = 10) -> DataFrame:
+    """Per gateway and hour, the top-``n`` URL domains by bytes of successful transactions.
+
+    Records join every gateway listing their IP; ties are included and the domains are
+    sorted. Rows with a NULL hour are left out.
+    """
+    kept = edr.where(
+        is_successful_reply(S.REPLY_CODE) & F.col(S.URL).isNotNull() & F.col(S.HOUR).isNotNull()
+    ).select(S.HOUR, S.GGSN_IP, url_domain(S.URL).alias(S.DOMAIN), total_bytes().alias(S.TOTAL))
+    per_domain = tonnage_by(join_gateway(kept, gateways), [S.GGSN_NAME, S.HOUR, S.DOMAIN])
+    return top_n_members(per_domain, [S.GGSN_NAME, S.HOUR], S.DOMAIN, S.TONNAGE, n, "top_domains")
+
+
+REPLY_CLASSES_PER_MINUTE_SQL = """
+SELECT hour, minute,
+       CASE WHEN http_reply_code IS NULL THEN 'missing'
+            WHEN regexp_full_match(http_reply_code, '[1-5][0-9][0-9]')
+                 THEN substr(http_reply_code, 1, 1) || 'xx'
+            ELSE 'invalid' END AS reply_class,
+       COUNT(*) AS records,
+       CAST(SUM(transaction_downlink_bytes + transaction_uplink_bytes) AS BIGINT) AS tonnage
+FROM edr GROUP BY 1, 2, 3
+"""
+
+TOP_DOMAINS_PER_GATEWAY_SQL = """
+WITH gw AS (
+  SELECT prefix_name AS ggsn_name, cond.prefix_value AS ip
+  FROM (SELECT prefix_name, unnest(r.condition) AS cond
+        FROM (SELECT prefix_name, unnest(rule) AS r FROM ggsn_rules))),
+t AS (SELECT gw.ggsn_name, e.hour, split_part(e.http_url, '/', 3) AS domain_name,
+             SUM(e.transaction_downlink_bytes + e.transaction_uplink_bytes) AS tonnage
+      FROM edr e JOIN gw ON e.ggsn_ip = gw.ip
+      WHERE regexp_full_match(e.http_reply_code, '2[0-9][0-9]') AND e.http_url IS NOT NULL
+            AND e.hour IS NOT NULL
+      GROUP BY 1, 2, 3),
+r AS (SELECT *, DENSE_RANK() OVER (PARTITION BY ggsn_name, hour ORDER BY tonnage DESC NULLS LAST)
+                AS rk FROM t)
+SELECT ggsn_name, hour, list_sort(list_distinct(list(domain_name) FILTER (WHERE rk <= 10)))
+       AS top_domains
+FROM r GROUP BY 1, 2
+"""

@@ -74,6 +74,8 @@ CASES = {
     ),
     "hourly_traffic_summary": (jobs.hourly_traffic_summary, usage.HOURLY_TRAFFIC_SUMMARY_SQL),
     "late_edr_report": (jobs.late_edr_report, usage.LATE_EDR_REPORT_SQL),
+    "reply_classes_per_minute": (jobs.reply_classes_per_minute, usage.REPLY_CLASSES_PER_MINUTE_SQL),
+    "top_domains_per_gateway": (jobs.top_domains_per_gateway, usage.TOP_DOMAINS_PER_GATEWAY_SQL),
     "subscriber_sessions": (jobs.subscriber_sessions, usage.SUBSCRIBER_SESSIONS_SQL),
     "unknown_mime_types": (jobs.unknown_mime_types, audits.UNKNOWN_MIME_TYPES_SQL),
     "unmapped_gateway_ips": (jobs.unmapped_gateway_ips, audits.UNMAPPED_GATEWAY_IPS_SQL),
