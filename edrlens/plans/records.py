@@ -9,7 +9,6 @@ otherwise, and none shuffles.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from edrlens import schemas as S
 from edrlens.functions import (

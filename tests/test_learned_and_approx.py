@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from edrlens import jobs, schemas as S
 from edrlens.functions import total_bytes, url_domain
 from edrlens.operators import gateway_map
-from edrlens.plans import approx, graph, learn, usage
+from edrlens.plans import graph, learn, usage
 
 
 def test_gateway_components_match_a_direct_search(spark):
