@@ -59,7 +59,8 @@ def overwrite_partitions(
     """Replace only the partitions of ``table`` that ``df`` yields (creating the table if needed).
 
     The insert runs with dynamic partition overwrite; the session's own setting is
-    restored afterwards.
+    restored afterwards, so other writes on the same session should not run at the same
+    moment.
     """
     spark = df.sparkSession
     if not _exists(df, table):

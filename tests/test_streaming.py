@@ -131,3 +131,36 @@ def test_restarted_content_share_stream_equals_batch_report(spark, sf0001):
     rounded = [(*r[:5], None if r[5] is None else round(r[5], 9)) for r in sorted_rows(got)]
     expected = [(*r[:5], None if r[5] is None else round(r[5], 9)) for r in sorted_rows(want)]
     assert rounded == expected
+
+
+def test_windowed_gateway_stream_drops_rows_behind_the_watermark(spark):
+    import datetime
+
+    from edrlens import schemas as S
+    from edrlens.operators import gateway_map
+
+    # Made-up records on one listed gateway IP, landed as three files in arrival order.
+    def rec(i, minute, down):
+        t = datetime.datetime(2026, 11, 2, 10, 0, tzinfo=datetime.timezone.utc) + datetime.timedelta(minutes=minute)
+        return (i, t, t, 10, minute % 60, None, None, "s1", "10.0.0.1", None, None, "200", down, 0)
+
+    batches = [
+        [rec(1, 5, 100), rec(2, 30, 10)],   # watermark moves to 10:20
+        [rec(3, 5, 7), rec(4, 25, 1)],      # 10:05 is behind the watermark: dropped
+        [rec(5, 60, 1)],                    # moves the watermark past 10:26
+    ]
+    landing = tempfile.mkdtemp(prefix="edrlens-landing-")
+    rules = spark.createDataFrame([("GW_A", None, [([("10.0.0.1",)],)])], S.GATEWAY_SCHEMA)
+    db = workspace.run_database(spark, "watermark")
+    table, ck = f"{db}.windows", workspace.new_run_dir(spark, "ck")
+    for i, rows in enumerate(batches):
+        out = os.path.join(tempfile.mkdtemp(prefix="edrlens-piece-"), "p")
+        spark.createDataFrame(rows, S.EDR_SCHEMA).coalesce(1).write.parquet(out)
+        move_piece(out, landing, f"edr-{i}.parquet")
+        streaming.windowed_gateway_tonnage(
+            streaming.edr_stream(spark, landing), gateway_map(rules), table, ck
+        ).awaitTermination()
+    got = {r.window_start.strftime("%H:%M"): r.tonnage for r in spark.table(table).collect()}
+    assert got["10:05"] == 100
+    assert got["10:25"] == 1
+    assert got["10:30"] == 10
