@@ -49,9 +49,13 @@ def edr_stream(
     spark: SparkSession,
     landing_dir: str,
     pattern: str = "edr*.parquet",
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 16,
 ) -> DataFrame:
-    """Stream the EDR files matching ``pattern`` in ``landing_dir``, oldest first."""
+    """Stream the EDR files matching ``pattern`` in ``landing_dir``, oldest first.
+
+    ``max_files_per_trigger`` bounds each micro-batch, which keeps a backlog from
+    arriving as one huge batch and bounds what the dedup stream broadcasts.
+    """
     return (
         spark.readStream.schema(S.EDR_SCHEMA)
         .option("pathGlobFilter", pattern)
