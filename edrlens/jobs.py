@@ -285,6 +285,11 @@ def subscriber_download_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.subscriber_download_rank(load_edr(spark, data_dir))
 
 
+def subscriber_download_rank_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC event date and hour, every subscriber's dense rank by downloaded bytes."""
+    return usage.subscriber_download_rank_by_date(load_edr(spark, data_dir))
+
+
 def gateway_share_of_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour, minute and gateway: bytes and percent of the minute's gateway-matched bytes."""
     return reports.gateway_share_of_minute(load_edr(spark, data_dir), load_gateway_map(spark, data_dir))

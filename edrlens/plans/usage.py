@@ -34,14 +34,20 @@ def tonnage_per_minute(edr: DataFrame) -> DataFrame:
     return records_and_tonnage_by(rows, list(TIME_KEYS))
 
 
-def subscriber_download_rank(edr: DataFrame) -> DataFrame:
+def subscriber_download_rank(edr: DataFrame, keys: tuple[str, ...] = (S.HOUR,)) -> DataFrame:
     """Every subscriber's dense rank per hour by downloaded bytes, largest first, NULL last.
 
     An hour holds every active subscriber, so the rank is computed by value ranges
     (:func:`dense_rank_in_large_groups`) rather than by sorting a whole hour in one task.
     """
-    usage = sum_by(edr, [S.HOUR, S.SUBSCRIBER], [S.DOWNLINK])
-    return dense_rank_in_large_groups(usage, [S.HOUR], f"sum_{S.DOWNLINK}", "rank")
+    usage = sum_by(edr, [*keys, S.SUBSCRIBER], [S.DOWNLINK])
+    return dense_rank_in_large_groups(usage, list(keys), f"sum_{S.DOWNLINK}", "rank")
+
+
+def subscriber_download_rank_by_date(edr: DataFrame) -> DataFrame:
+    """:func:`subscriber_download_rank` per UTC event date and hour, so days stay apart."""
+    dated = edr.withColumn("event_date", utc_date(S.EVENT_TIME))
+    return subscriber_download_rank(dated, ("event_date", S.HOUR))
 
 
 def top_domains_per_hour(edr: DataFrame, n: int = 10) -> DataFrame:
@@ -168,6 +174,16 @@ SELECT *, CAST(DENSE_RANK() OVER (PARTITION BY hour ORDER BY sum_transaction_dow
 FROM u
 """
 
+SUBSCRIBER_DOWNLOAD_RANK_BY_DATE_SQL = """
+WITH u AS (SELECT CAST(timezone('UTC', event_time) AS DATE) AS event_date, hour, radius_user_name,
+                  CAST(SUM(transaction_downlink_bytes) AS BIGINT) AS sum_transaction_downlink_bytes
+           FROM edr GROUP BY 1, 2, 3)
+SELECT *, CAST(DENSE_RANK() OVER (PARTITION BY event_date, hour
+                                  ORDER BY sum_transaction_downlink_bytes DESC NULLS LAST)
+               AS INTEGER) AS rank
+FROM u
+"""
+
 TOP_DOMAINS_PER_HOUR_SQL = """
 WITH t AS (SELECT hour, split_part(http_url, '/', 3) AS domain_name,
                   SUM(transaction_downlink_bytes + transaction_uplink_bytes) AS tonnage

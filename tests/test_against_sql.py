@@ -48,6 +48,10 @@ CASES = {
     ),
     "tonnage_per_minute": (jobs.tonnage_per_minute, usage.TONNAGE_PER_MINUTE_SQL),
     "subscriber_download_rank": (jobs.subscriber_download_rank, usage.SUBSCRIBER_DOWNLOAD_RANK_SQL),
+    "subscriber_download_rank_by_date": (
+        jobs.subscriber_download_rank_by_date,
+        usage.SUBSCRIBER_DOWNLOAD_RANK_BY_DATE_SQL,
+    ),
     "gateway_share_of_minute": (jobs.gateway_share_of_minute, reports.GATEWAY_SHARE_OF_MINUTE_SQL),
     "top_domains_per_hour": (jobs.top_domains_per_hour, usage.TOP_DOMAINS_PER_HOUR_SQL),
     "top_content_types_by_hits": (
