@@ -19,15 +19,25 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    context = _context(spark)
+    current = context.getCheckpointDir() if context is not None else None
     if current:
         return current.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     fallback = f"{warehouse}/_edrlens_checkpoints"
-    spark.sparkContext.setCheckpointDir(fallback)
+    if context is not None:
+        context.setCheckpointDir(fallback)
     return fallback
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None for a remote (Spark Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder for one run of the job ``name``."""
     return f"{shared_dir(spark)}/edrlens-runs/{name}-{uuid.uuid4().hex[:12]}"
