@@ -121,7 +121,16 @@ def test_query_matches_sql(spark, sf0001, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["content_type_share", "top_content_types", "subscriber_sessions", "top_subscribers"],
+    [
+        "content_type_share", "top_content_types", "subscriber_sessions", "top_subscribers",
+        "classify_content", "edr_mime_join", "edr_gateway_join", "reply_code_flags",
+        "edr_parse_timestamps", "subscriber_download_rank", "top_domains_per_hour",
+        "top_content_types_by_hits", "categories_per_subscriber_hour", "unknown_mime_types",
+        "unmapped_gateway_ips", "mime_lookup_conflicts", "duplicate_ip_gateways",
+        "edr_validation_quarantine", "scan_csv_lookup", "hourly_traffic_summary",
+        "late_edr_report", "reply_classes_per_minute", "top_domains_per_gateway",
+        "content_type_overall_share", "gateway_share_of_minute",
+    ],
 )
 def test_query_matches_sql_on_odd_rows(spark, odd_dir, name):
     """The odd tables hold nulls, repeated rows and repeated keys."""
