@@ -108,3 +108,45 @@ def test_text_times_match_strptime(spark):
     got = spark.createDataFrame([(v,) for v in values], "v string").select("v", parse_text_time("v").alias("t")).collect()
     for r in got:
         assert r.t == rule(r.v), r.v
+
+
+def top_sets_rule(rows, n):
+    """Per group and measure, the members whose dense rank (largest first, NULL last) is <= n."""
+    groups = {}
+    for g, m, *vals in rows:
+        groups.setdefault(g, []).append((m, vals))
+    out = {}
+    for g, members in groups.items():
+        sets = []
+        for i in range(len(members[0][1])):
+            values = sorted({v[i] for _, v in members if v[i] is not None}, reverse=True)
+            rank = {v: k + 1 for k, v in enumerate(values)}
+            null_rank = len(values) + 1
+            chosen = {
+                m for m, v in members
+                if m is not None and (rank[v[i]] if v[i] is not None else null_rank) <= n
+            }
+            sets.append(sorted(chosen))
+        out[g] = tuple(sets)
+    return out
+
+
+@pytest.mark.parametrize("seed", [5, 6])
+def test_top_n_forms_match_a_direct_ranking(spark, seed):
+    from edrlens.operators import join_rankings, top_n_members, top_n_members_fused, top_n_members_stacked
+
+    rng = random.Random(seed)
+    rows = []
+    for g in range(6):
+        for m in range(rng.randint(1, 40)):
+            member = None if rng.random() < 0.05 else f"m{m}"
+            vals = [None if rng.random() < 0.1 else rng.randint(0, 8) for _ in range(3)]
+            rows.append((g, member, *vals))
+    df = spark.createDataFrame(rows, "g int, m string, a bigint, b bigint, c bigint")
+    want = top_sets_rule(rows, 3)
+    measures = ["a", "b", "c"]
+    stacked = {r[0]: tuple(r[1:]) for r in top_n_members_stacked(df, ["g"], "m", measures, 3).collect()}
+    fused = {r[0]: tuple(r[1:]) for r in top_n_members_fused(df, ["g"], "m", measures, 3).collect()}
+    branched = join_rankings([top_n_members(df, ["g"], "m", x, 3) for x in measures], ["g"])
+    joined = {r[0]: tuple(r[1:]) for r in branched.collect()}
+    assert stacked == want and fused == want and joined == want
