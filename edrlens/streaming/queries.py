@@ -103,7 +103,8 @@ def dedup_edr(
     Per micro-batch, each id's earliest delivery is chosen with a partial aggregation.
     The batch's ids (at most ``max_batch_ids``, checked, so the micro-batch size must be
     bounded by the source options) are broadcast to find which of them the clean table
-    already holds: the table's id column is scanned but never shuffled. Those ids are
+    already holds: only the stored ids within the batch's id range are read (the range
+    filter reaches the Parquet scan) and the table is never shuffled. Those ids are
     removed and the rest is appended. The new rows are checkpointed before the append,
     so the table is never read and written by one plan; a replayed batch finds its ids
     already written.
@@ -115,9 +116,16 @@ def dedup_edr(
         first = earliest_delivery(batch).checkpoint()
         if spark.catalog.tableExists(table):
             ids = first.select(F.col(S.EDR_ID).alias("_id"))
+            low, high = first.agg(F.min(S.EDR_ID), F.max(S.EDR_ID)).first()
             if row_count_at_most(ids, max_batch_ids):
                 ids = F.broadcast(ids)
-            stored = spark.table(table).select(F.col(S.EDR_ID).alias("_seen"))
+            # Only stored ids inside the batch's id range can match; the range filter is
+            # pushed into the scan, so row groups outside it are skipped.
+            stored = (
+                spark.table(table)
+                .where(F.col(S.EDR_ID).between(low, high))
+                .select(F.col(S.EDR_ID).alias("_seen"))
+            )
             seen = stored.join(ids, F.col("_seen") == F.col("_id"), "left_semi")
             first = first.join(seen, F.col(S.EDR_ID) == F.col("_seen"), "left_anti").checkpoint()
         sinks.write_table(first, table)
