@@ -53,36 +53,36 @@ def dense_rank_in_large_groups(
 
     Gives the same ranks as :func:`dense_rank_by` without putting a whole group in one
     task, for groups that are few and huge (every subscriber of an hour). The distinct
-    values of each group are cut into about ``buckets`` value ranges at approximate
-    quantiles; each range is ranked on its own, and the number of distinct values in the
-    ranges above it is added. Equal values always fall in the same range, so ties keep
-    one rank. Only per-range counts (``buckets`` rows per group) are ordered as a whole.
+    values of each group (equal values collapse first, so a value shared by many rows is
+    one row) are cut into about ``buckets`` value ranges at approximate quantiles, NULL
+    forming the lowest range. Each range is ranked on its own; its largest local rank is
+    its number of distinct values, and the counts of the ranges above it are added.
+    Only those per-range counts (``buckets`` rows per group) are ordered as a whole.
     """
     keys = list(keys)
-    values = df.select(*keys, F.col(measure).alias("_v")).where(F.col("_v").isNotNull()).distinct()
+    values = df.select(*keys, F.col(measure).alias("_v")).distinct()
     cuts = [i / buckets for i in range(1, buckets)]
-    bounds = values.groupBy(*keys).agg(F.percentile_approx("_v", cuts, 10_000).alias("_cuts"))
-    bucketed = _join_on_keys(values, bounds, keys).select(
-        *keys, "_v", F.size(F.filter("_cuts", lambda c: c < F.col("_v"))).alias("_b")
+    bounds = (
+        values.where(F.col("_v").isNotNull())
+        .groupBy(*keys)
+        .agg(F.percentile_approx("_v", cuts, 10_000).alias("_cuts"))
     )
-    per_bucket = bucketed.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    bucket = F.when(F.col("_v").isNull(), F.lit(-1)).otherwise(
+        F.size(F.filter(F.coalesce("_cuts", F.array()), lambda c: c < F.col("_v")))
+    )
+    bucketed = _join_on_keys(values, bounds, keys, "left").select(*keys, "_v", bucket.alias("_b"))
+    local = bucketed.withColumn(
+        "_local", F.dense_rank().over(Window.partitionBy(*keys, "_b").orderBy(F.desc("_v")))
+    )
+    per_bucket = local.groupBy(*keys, "_b").agg(F.max("_local").alias("_n"))
     above = Window.partitionBy(*keys).orderBy(F.desc("_b")).rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = per_bucket.select(
-        *keys,
-        "_b",
-        F.coalesce(F.sum("_n").over(above), F.lit(0)).alias("_offset"),
-        F.sum("_n").over(Window.partitionBy(*keys)).alias("_distinct"),
+        *keys, "_b", F.coalesce(F.sum("_n").over(above), F.lit(0)).alias("_offset")
     )
-    local = F.dense_rank().over(Window.partitionBy(*keys, "_b").orderBy(F.desc("_v")))
-    ranked = _join_on_keys(bucketed, offsets, [*keys, "_b"]).select(
-        *keys, F.col("_v").alias(measure), (F.col("_offset") + local).alias("_rank")
+    ranked = _join_on_keys(local, offsets, [*keys, "_b"]).select(
+        *keys, F.col("_v").alias(measure), (F.col("_offset") + F.col("_local")).alias("_rank")
     )
-    counts = offsets.select(*keys, "_distinct").distinct()
     with_rank = _join_on_keys(df, ranked, [*keys, measure], "left")
-    with_counts = _join_on_keys(with_rank, counts, keys, "left")
-    rank = F.when(F.col(measure).isNull(), F.coalesce(F.col("_distinct"), F.lit(0)) + 1).otherwise(
-        F.col("_rank")
-    )
-    return with_counts.withColumn(name, rank.cast("int")).drop("_rank", "_distinct")
+    return with_rank.withColumn(name, F.col("_rank").cast("int")).drop("_rank")
