@@ -50,3 +50,11 @@ def test_no_report_evaluates_python(spark, sf0001):
     ):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_top_subscribers_aggregates_the_records_once(spark, sf0001):
+    df = reports.top_subscribers(jobs.load_edr(spark, sf0001))
+    final = plan_of(df).split("Initial Plan")[0]
+    scans = final.count("FileScan parquet")
+    assert scans == 1
+    assert "BroadcastHashJoin" not in final and "SortMergeJoin" not in final
