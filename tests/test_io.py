@@ -120,3 +120,15 @@ def test_redelivery_dedup_keeps_the_earliest_copy(spark, odd_dir):
     )
     joined = kept.join(earliest, "edr_id")
     assert joined.where("ingest_time != first").count() == 0
+
+
+def test_orc_partitioned_append_round_trip(spark, sf0001):
+    from edrlens.plans import reports
+
+    report = reports.top_subscribers(jobs.load_edr(spark, sf0001))
+    table = f"{workspace.run_database(spark, 'orc_test')}.edr_top_subs_table"
+    sinks.append_partitioned(report, table, ["hour"], fmt="orc")
+    back = spark.table(table)
+    assert back.columns[-1] == "hour"
+    got = sorted(tuple(r) for r in back.select(*report.columns).collect())
+    assert got == sorted(tuple(r) for r in report.collect())
