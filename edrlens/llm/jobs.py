@@ -78,9 +78,11 @@ def _span_digest(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
     def written(spans) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in kinds]
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     base = written(F.filter("spans", lambda s: s["kind"].isin(*kinds)))
-    return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), written("spans").alias("spans"))
+    return found.select("doc_id", *map(count, kinds), F.sha2(base, 256).alias("base_sha256"), written("spans").alias("spans"))
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
