@@ -123,7 +123,7 @@ def _term_counts(documents: DataFrame, text: str) -> DataFrame:
     def run(batches):
         for batch in batches:
             data, offsets = text_arrays.utf8_column(batch.column(0))
-            for first, last in text_arrays.slices(offsets, 16 << 20):
+            for first, last in text_arrays.slices(offsets, 6 << 20):
                 cut = offsets[first : last + 1]
                 words = text_arrays.find_words(data[cut[0] : cut[-1]], cut - cut[0])
                 order = np.argsort(words.hash, kind="stable")  # rows stay in order within a word
