@@ -150,10 +150,11 @@ def _together(rows: list[dict], gap: int, most: int):
         yield run
 
 
-def read_records(index: DataFrame, payloads: bool = True, gap: int = 64 << 10, most: int = 8 << 20) -> DataFrame:
+def read_records(index: DataFrame, payloads: bool = True, gap: int = 64 << 10, most: int = 2 << 20) -> DataFrame:
     """The records that the rows of ``index`` point to.
 
-    Ranges at most ``gap`` bytes apart are fetched together, up to ``most`` bytes at a time.
+    Ranges at most ``gap`` bytes apart are fetched together, up to ``most`` bytes at a time. A
+    task reads about ``8 * most`` bytes; index rows are small, so their own size says nothing.
     Revisits have no payload of their own, but its size and digest.
     """
     schema = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
@@ -173,5 +174,7 @@ def read_records(index: DataFrame, payloads: bool = True, gap: int = 64 << 10, m
                         record["payload"] = None
                 yield pa.RecordBatch.from_pylist(records, _RECORD_SCHEMA)
 
-    ordered = index.select("path", "offset", "length").repartitionByRange("path", "offset").sortWithinPartitions("path", "offset")
+    size = index.agg(F.sum("length")).first()[0] or 0
+    tasks = 1 + size // (8 * most)
+    ordered = index.select("path", "offset", "length").repartitionByRange(tasks, "path", "offset").sortWithinPartitions("path", "offset")
     return ordered.mapInArrow(run, schema)
