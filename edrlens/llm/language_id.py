@@ -145,8 +145,11 @@ def fit_languages(
     frequency[[r.slot for r in found]] = [r.n for r in found]
     weights = (np.log((1 + frequency[-1]) / (1 + frequency[:-1])) + 1).astype(np.float32)
 
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = known.select("id", "lang").withColumn("at", F.row_number().over(by_hash)).where(F.col("at") <= sample_per_language)
+    # First within 64 parts of a language, so that no task gets all rows of a common one.
+    chosen = known.select("id", "lang", F.xxhash64("id").alias("order"), F.pmod(F.hash("id"), F.lit(64)).alias("part"))
+    for keys in (["lang", "part"], ["lang"]):
+        first = F.row_number().over(Window.partitionBy(*keys).orderBy("order", "id"))
+        chosen = chosen.withColumn("at", first).where(F.col("at") <= sample_per_language).drop("at")
     sample = known.join(F.broadcast(chosen.select("id", "lang")), ["id", "lang"], "left_semi")
 
     def fit(table: pa.Table) -> pa.Table:
