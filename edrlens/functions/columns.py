@@ -8,6 +8,8 @@ gives ``NULL`` (or ``False`` for the flags) instead of failing the job.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -89,9 +91,12 @@ def parse_text_time(c: str | Column, fmt: str = EDR_TEXT_TIME_FORMAT) -> Column:
     """Parse text of exactly ``fmt`` as a UTC wall-clock time; anything else gives NULL.
 
     The zone is fixed in the pattern, so the result does not depend on the session time
-    zone, and invalid dates (30 February, hour 25) or unpadded fields give NULL.
+    zone, and invalid dates (30 February, hour 25) or unpadded fields give NULL. Each letter
+    of ``fmt`` stands for one digit, so signs and longer years give NULL too.
     """
-    return F.try_to_timestamp(F.concat(_col(c), F.lit(" +0000")), F.lit(fmt + " Z"))
+    digits = "".join("[0-9]" if letter.isalpha() else re.escape(letter) for letter in fmt)
+    text = F.when(_col(c).rlike(rf"\A{digits}\z"), _col(c))
+    return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(fmt + " Z"))
 
 
 def utc_date(ts: str | Column = S.EVENT_TIME) -> Column:

@@ -6,53 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edrlens import schemas as S
-from edrlens import workspace
+from edrlens.operators.components import connected_components
 
 
-def gateway_overlap_components(
-    rules: DataFrame, gateways: DataFrame, max_iterations: int = 1000
-) -> DataFrame:
+def gateway_overlap_components(rules: DataFrame, gateways: DataFrame) -> DataFrame:
     """Group gateways linked, directly or through others, by a shared listed IP.
 
     ``rules`` gives the nodes (every gateway, with or without rules) and ``gateways``
-    the flattened ``(ggsn_name, ggsn_ip)`` listings. Labels spread over the bipartite
-    gateway-IP graph: each IP takes the smallest label of its gateways, then each
-    gateway the smallest label of its IPs. No gateway pairs are ever formed, so an IP
-    listed under many gateways costs one row per listing. Each iteration is checkpointed to
-    keep the plan short; the loop stops when no label changes. A gateway's component is
-    named after its smallest member.
+    the flattened ``(ggsn_name, ggsn_ip)`` listings. A gateway's component is named after
+    its smallest member.
     """
-    spark = rules.sparkSession
-    workspace.shared_dir(spark)
-    nodes = rules.where(F.col("prefix_name").isNotNull()).select(
-        F.col("prefix_name").alias(S.GGSN_NAME)
-    ).distinct()
-    edges = (
-        gateways.where(F.col(S.GGSN_NAME).isNotNull() & F.col(S.GGSN_IP).isNotNull())
-        .select(S.GGSN_NAME, S.GGSN_IP)
-        .distinct()
-        .checkpoint()
-    )
-    labels = nodes.select(S.GGSN_NAME, F.col(S.GGSN_NAME).alias("component")).checkpoint()
-    for _ in range(max_iterations):
-        ip_label = edges.join(labels, S.GGSN_NAME).groupBy(S.GGSN_IP).agg(
-            F.min("component").alias("_ip_label")
-        )
-        offered = edges.join(ip_label, S.GGSN_IP).groupBy(S.GGSN_NAME).agg(
-            F.min("_ip_label").alias("_offered")
-        )
-        updated = (
-            labels.join(offered, S.GGSN_NAME, "left")
-            .select(
-                S.GGSN_NAME,
-                F.col("component").alias("_old"),
-                F.least("component", F.coalesce("_offered", "component")).alias("component"),
-            )
-            .checkpoint()
-        )
-        changed = updated.where(F.col("component") != F.col("_old")).limit(1).count()
-        labels = updated.drop("_old")
-        if changed == 0:
-            break
+    nodes = rules.where(F.col("prefix_name").isNotNull()).select(F.col("prefix_name").alias(S.GGSN_NAME)).distinct()
+    linked = connected_components(gateways, S.GGSN_NAME, S.GGSN_IP)
+    labels = nodes.join(linked, S.GGSN_NAME, "left").withColumn("component", F.coalesce("component", S.GGSN_NAME))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select(S.GGSN_NAME, "component", "size")

@@ -18,10 +18,10 @@ from edrlens.operators import (
     broadcast_if_bounded,
     classify_content,
     join_gateway,
-    row_count_at_most,
     with_mime_type,
 )
 from edrlens.operators.enrich import DEDUPE_LOOKUP
+from edrlens.workspace import shared_dir
 
 # ------------------------------------------------------------ category classifier
 
@@ -88,37 +88,34 @@ def mime_category_classifier(edr: DataFrame, lookup: DataFrame) -> DataFrame:
 # ------------------------------------------------------------- subscriber clusters
 
 def subscriber_usage_clusters(
-    edr: DataFrame, lookup: DataFrame, k: int = 6, seed: int = 42, max_categories: int = 1000
+    edr: DataFrame, lookup: DataFrame, k: int = 6, seed: int = 42, slots: int = 16
 ) -> DataFrame:
     """Cluster subscribers by their mix of content categories and their traffic volume.
 
     Features per subscriber: the share of classified bytes in each lookup category,
-    and log-scaled total bytes and record count, standardised. The category list comes
-    from the lookup (its size is checked against ``max_categories``). Returns
+    and log-scaled total bytes and record count, standardised. Categories are hashed into
+    ``slots`` features, so a lookup may have any number of them. Returns
     ``radius_user_name``, ``cluster``, ``records``, ``tonnage`` and ``top_category``.
     """
-    cats = lookup.where(F.col("category").isNotNull()).select("category").distinct()
-    if not row_count_at_most(cats, max_categories):
-        raise ValueError(f"lookup has more than {max_categories} categories")
-    categories = sorted(r["category"] for r in cats.collect())
     subs = edr.where(F.col(S.SUBSCRIBER).isNotNull())
     volume = subs.groupBy(S.SUBSCRIBER).agg(
         F.count(F.lit(1)).alias("records"), F.sum(total_bytes()).alias(S.TONNAGE)
     )
     classified = classify_content(subs, lookup, keep=(S.SUBSCRIBER,), dedupe=DEDUPE_LOOKUP)
-    per_cat = (
+    per_category = (
         classified.withColumn(S.TOTAL, F.coalesce(total_bytes(), F.lit(0)))
-        .groupBy(S.SUBSCRIBER)
-        .pivot(S.CONTENT_TYPE, categories)
-        .agg(F.sum(S.TOTAL))
+        .groupBy(S.SUBSCRIBER, S.CONTENT_TYPE).agg(F.sum(S.TOTAL).alias("_bytes"))
     )
-    cat_cols = [f"_c{i}" for i in range(len(categories))]
-    per_cat = per_cat.toDF(S.SUBSCRIBER, *cat_cols).na.fill(0, cat_cols)
-    features = volume.join(per_cat, S.SUBSCRIBER, "left").na.fill(0, cat_cols)
+    cat_cols = [f"_c{i}" for i in range(slots)]
+    slot = F.pmod(F.hash(S.CONTENT_TYPE), F.lit(slots))
+    mix = per_category.groupBy(S.SUBSCRIBER).agg(
+        *(F.sum(F.when(slot == i, F.col("_bytes")).otherwise(0)).alias(c) for i, c in enumerate(cat_cols)),
+        F.min_by(S.CONTENT_TYPE, F.struct(-F.col("_bytes"), S.CONTENT_TYPE)).alias("_top"),
+    )
+    features = volume.join(mix, S.SUBSCRIBER, "left").na.fill(0, cat_cols)
     cat_total = sum((F.col(c) for c in cat_cols), F.lit(0))
     shares = [F.coalesce(F.try_divide(F.col(c), cat_total), F.lit(0.0)).alias(f"share{c}") for c in cat_cols]
-    top_idx = F.array_position(F.array(*[F.col(c) for c in cat_cols]), F.greatest(*[F.col(c) for c in cat_cols]))
-    top = F.when(cat_total > 0, F.try_element_at(F.array(*[F.lit(c) for c in categories]), top_idx.cast("int")))
+    top = F.when(cat_total > 0, F.col("_top"))
     features = features.select(
         S.SUBSCRIBER,
         "records",
@@ -128,6 +125,8 @@ def subscriber_usage_clusters(
         F.log1p(F.col("records").cast("double")).alias("log_records"),
         top.alias("top_category"),
     )
+    shared_dir(edr.sparkSession)
+    features = features.checkpoint()  # scaling, clustering and the result all read them
     inputs = [f"share{c}" for c in cat_cols] + ["log_bytes", "log_records"]
     pipeline = Pipeline(
         stages=[

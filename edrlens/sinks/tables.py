@@ -31,6 +31,19 @@ def _rebalanced(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *partition_cols) if partition_cols else df
 
 
+def _create(df: DataFrame, table: str, partition_cols: Sequence[str], fmt: str) -> list[str]:
+    """Create the empty table unless it exists; returns its columns in order.
+
+    Creating it before any row is written means that a stopped first write leaves a table that
+    later runs can use, not files without one.
+    """
+    fields = {f.name: f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema}
+    ordered = [c for c in df.columns if c not in partition_cols] + list(partition_cols)
+    parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_cols)})" if partition_cols else ""
+    df.sparkSession.sql(f"CREATE TABLE IF NOT EXISTS {table} ({', '.join(fields[c] for c in ordered)}) USING {fmt}{parts}")
+    return df.sparkSession.table(table).columns
+
+
 def append_partitioned(
     df: DataFrame,
     table: str,
@@ -41,13 +54,8 @@ def append_partitioned(
 
     Partition columns move to the end of the table's columns.
     """
-    (
-        _rebalanced(df, partition_cols)
-        .write.mode("append")
-        .partitionBy(*partition_cols)
-        .format(fmt)
-        .saveAsTable(table)
-    )
+    columns = _create(df, table, partition_cols, fmt)
+    _rebalanced(df.select(*columns), partition_cols).write.insertInto(table)
 
 
 def overwrite_partitions(
@@ -85,16 +93,14 @@ def insert_year_partitioned(
 ) -> DataFrame:
     """Append ``df`` plus ``year`` (UTC year of ``ts_col``, last) to a year-partitioned table.
 
-    Returns the DataFrame that was written.
+    Nearly all rows of a run share a year, so rows stay in the tasks that read them. Returns the
+    DataFrame that was written.
     """
     out = df.withColumn(year_col, year_of(ts_col))
-    if not _exists(df, table):
-        append_partitioned(out, table, [year_col], fmt)
-        return out
-    columns = df.sparkSession.table(table).columns
+    columns = _create(out, table, [year_col], fmt)
     if columns != out.columns:
         raise ValueError(f"{table} has columns {columns}, not {out.columns}")
-    _rebalanced(out, [year_col]).write.insertInto(table)
+    out.write.insertInto(table)
     return out
 
 

@@ -51,16 +51,17 @@ def edr_stream(
     pattern: str = "edr*.parquet",
     max_files_per_trigger: int = 16,
 ) -> DataFrame:
-    """Stream the EDR files matching ``pattern`` in ``landing_dir``, oldest first.
+    """Stream the EDR files of ``landing_dir``, oldest first.
+
+    What matches ``pattern`` may be a file or a folder of files, as Spark writes a table.
 
     ``max_files_per_trigger`` bounds each micro-batch, which keeps a backlog from
     arriving as one huge batch and bounds what the dedup stream broadcasts.
     """
     return (
         spark.readStream.schema(S.EDR_SCHEMA)
-        .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landing_dir)
+        .parquet(f"{landing_dir.rstrip('/')}/{pattern}")
     )
 
 
