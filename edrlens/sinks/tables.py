@@ -4,12 +4,12 @@
   same input doubles its rows, as a plain append does.
 * :func:`overwrite_partitions` replaces exactly the partitions the DataFrame yields and
   leaves the others alone, so a rerun (or a restart after a failed run) leaves one
-  copy. Spark stages the files and swaps partitions at job commit, so a stopped run
-  changes nothing.
+  copy. Spark stages the files and swaps partitions at job commit. A run stopped before
+  that changes nothing; one stopped during the swap must be run again.
 * :func:`insert_year_partitioned` appends records to a table partitioned by the UTC
   calendar year of a timestamp column.
 
-Before writing, rows are rebalanced on the partition columns so each table partition
+Before other writes, rows are rebalanced on the partition columns so each table partition
 gets a few well-sized files instead of one file per task; adaptive execution splits a
 partition that is too large.
 """

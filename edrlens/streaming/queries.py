@@ -2,8 +2,9 @@
 
 EDR files land in a folder; :func:`edr_stream` reads them as a stream with the declared
 schema, a bounded number of files per micro-batch. Every writer takes a checkpoint
-location: a query stopped at any point and started again with the same checkpoint
-neither loses nor repeats rows.
+location: a query stopped between batches and started again with the same checkpoint
+neither loses nor repeats rows. :mod:`edrlens.streaming.upsert` says what a stop during a
+report table's overwrite can lose.
 
 * :func:`ingest_edr` appends raw records to a table partitioned by UTC event date
   (file sink, exactly once through its commit log).

@@ -2,10 +2,11 @@
 
 A streaming aggregation in ``update`` mode emits, per micro-batch, only the groups whose
 value changed, each with its full new value. :func:`merge_updates` folds such rows into
-a table partitioned by a prefix of the group key: it reads only the partitions the batch
-touches, replaces the changed groups, optionally recomputes partition-local columns,
-and overwrites just those partitions. Replaying a batch after a failure recomputes the
-same updates from the restored state, so the table ends the same: exactly once.
+a table partitioned by a prefix of the group key: it reads the table, keeps the partitions
+the batch touches, replaces the changed groups, optionally recomputes partition-local
+columns, and overwrites just those partitions. Replaying a batch after a failure computes
+the same updates from the restored state. A stop in the moment in which a partition's old
+files are gone and the new ones not yet in place loses the partition's unchanged groups.
 """
 
 from __future__ import annotations
