@@ -317,6 +317,11 @@ def tonnage_per_gateway_by_date(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def gateway_busy_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC date and gateway, the 60 minutes that carried the most bytes."""
+    return usage.gateway_busy_hour(load_edr(spark, data_dir), load_gateway_map(spark, data_dir))
+
+
 def tonnage_per_domain_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-domain report keyed also by UTC event date."""
     return reports.tonnage_per_domain_by_date(load_edr(spark, data_dir))

@@ -34,6 +34,29 @@ def tonnage_per_minute(edr: DataFrame) -> DataFrame:
     return records_and_tonnage_by(rows, list(TIME_KEYS))
 
 
+def gateway_busy_hour(edr: DataFrame, gateways: DataFrame) -> DataFrame:
+    """Per UTC date and gateway, the 60 minutes that carried the most bytes.
+
+    A period may start at any minute with traffic and ends at midnight at the latest; of equally
+    busy ones the earliest counts. Bytes are summed per minute first, so a gateway's day is
+    at most 1,440 rows, however much traffic it has. Records without an event time are left out.
+    """
+    minute = F.floor(F.unix_micros(S.EVENT_TIME) / F.lit(60_000_000))
+    rows = edr.where(F.col(S.EVENT_TIME).isNotNull()).select(
+        S.GGSN_IP, utc_date().alias("event_date"), minute.alias("_minute"), F.coalesce(total_bytes(), F.lit(0)).alias(S.TOTAL)
+    )
+    keys = ["event_date", S.GGSN_NAME]
+    per_minute = join_gateway(rows, gateways).groupBy(*keys, "_minute").agg(F.sum(S.TOTAL).alias(S.TONNAGE))
+    next_hour = Window.partitionBy(*keys).orderBy("_minute").rangeBetween(0, 59)
+    periods = per_minute.withColumn("_period", F.sum(S.TONNAGE).over(next_hour))
+    busiest = F.min_by("_minute", F.struct(-F.col("_period"), "_minute"))
+    return periods.groupBy(*keys).agg(
+        F.timestamp_seconds(busiest * 60).alias("busy_start"),
+        F.max("_period").alias("busy_tonnage"),
+        F.sum(S.TONNAGE).alias("day_tonnage"),
+    )
+
+
 def subscriber_download_rank(edr: DataFrame, keys: tuple[str, ...] = (S.HOUR,)) -> DataFrame:
     """Every subscriber's dense rank per hour by downloaded bytes, largest first, NULL last.
 
