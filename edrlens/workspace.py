@@ -3,7 +3,7 @@
 Everything goes under the shared folder the cluster names in ``spark.checkpoint.dir``
 (or the context's checkpoint directory). Only when neither is set, as in a local
 session, the session's warehouse folder is used and registered as checkpoint
-directory. Each run gets a fresh sub-folder, so reruns never collide.
+directory. On a cluster, a warehouse on the driver's own disk is refused. Each run gets a fresh sub-folder, so reruns never collide.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ def shared_dir(spark: SparkSession) -> str:
     if current:
         return current.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if context is not None and not context.master.startswith("local") and warehouse.startswith(("file:", "/")):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     fallback = f"{warehouse}/_edrlens_checkpoints"
     if context is not None:
         context.setCheckpointDir(fallback)
