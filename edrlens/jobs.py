@@ -497,7 +497,7 @@ def streaming_tonnage_per_domain(spark: SparkSession, data_dir: str) -> DataFram
     db, ck = _stream_run(spark, "streaming_tonnage_per_domain")
     table = f"{db}.edr_tonnage_per_domain_table"
     _await(streaming.tonnage_per_domain(streaming.edr_stream(spark, data_dir), table, ck))
-    return spark.table(table).select(S.HOUR, S.MINUTE, S.DOMAIN, S.TONNAGE, S.HITS)
+    return streaming.current_tonnage_per_domain(spark.table(table)).select(S.HOUR, S.MINUTE, S.DOMAIN, S.TONNAGE, S.HITS)
 
 
 STREAMING_TONNAGE_PER_DOMAIN_SQL = reports.TONNAGE_PER_DOMAIN_SQL
@@ -509,7 +509,7 @@ def streaming_tonnage_per_gateway(spark: SparkSession, data_dir: str) -> DataFra
     table = f"{db}.edr_tonnage_per_ggsn_table"
     stream = streaming.edr_stream(spark, data_dir)
     _await(streaming.tonnage_per_gateway(stream, load_gateway_map(spark, data_dir), table, ck))
-    return spark.table(table).select(S.HOUR, S.MINUTE, S.GGSN_NAME, S.TONNAGE)
+    return streaming.current_tonnage_per_gateway(spark.table(table)).select(S.HOUR, S.MINUTE, S.GGSN_NAME, S.TONNAGE)
 
 
 STREAMING_TONNAGE_PER_GATEWAY_SQL = reports.TONNAGE_PER_GATEWAY_SQL
@@ -521,7 +521,7 @@ def streaming_content_type_share(spark: SparkSession, data_dir: str) -> DataFram
     table = f"{db}.edr_tonnage_per_content_table"
     stream = streaming.edr_stream(spark, data_dir)
     _await(streaming.content_type_share(stream, load_lookup(spark, data_dir), table, ck))
-    return spark.table(table).select(
+    return streaming.current_content_type_share(spark.table(table)).select(
         S.HOUR, S.MINUTE, S.DOMAIN, S.CONTENT_TYPE, S.TONNAGE, S.PERCENT
     )
 
@@ -534,8 +534,8 @@ def streaming_top_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     db, ck = _stream_run(spark, "streaming_top_subscribers")
     table = f"{db}.edr_top_subs_table"
     stream = streaming.edr_stream(spark, data_dir)
-    _await(streaming.top_subscribers(stream, f"{db}.subscriber_usage", table, ck))
-    return spark.table(table).select(S.HOUR, *reports.SET_COLUMNS)
+    _await(streaming.top_subscribers(stream, table, ck))
+    return streaming.current_top_subscribers(spark.table(table)).select(S.HOUR, *reports.SET_COLUMNS)
 
 
 STREAMING_TOP_SUBSCRIBERS_SQL = reports.TOP_SUBSCRIBERS_SQL
@@ -548,10 +548,10 @@ def streaming_top_content_types(spark: SparkSession, data_dir: str) -> DataFrame
     stream = streaming.edr_stream(spark, data_dir)
     _await(
         streaming.top_content_types(
-            stream, load_lookup(spark, data_dir), f"{db}.category_usage", table, ck
+            stream, load_lookup(spark, data_dir), table, ck
         )
     )
-    return spark.table(table).select(S.HOUR, S.MINUTE, S.SUBSCRIBER, *reports.SET_COLUMNS)
+    return streaming.current_top_content_types(spark.table(table)).select(S.HOUR, S.MINUTE, S.SUBSCRIBER, *reports.SET_COLUMNS)
 
 
 STREAMING_TOP_CONTENT_TYPES_SQL = reports.TOP_CONTENT_TYPES_LOOKUP_DEDUPE_SQL

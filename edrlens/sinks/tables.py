@@ -11,27 +11,28 @@
 
 Before other writes, rows are rebalanced on the partition columns so each table partition
 gets a few well-sized files instead of one file per task; adaptive execution splits a
-partition that is too large.
+partition that is too large. Both return the number of rows they wrote.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from edrlens.functions import year_of
 
 
-def _exists(df: DataFrame, table: str) -> bool:
-    return df.sparkSession.catalog.tableExists(table)
+def _insert(df: DataFrame, table: str, rebalance_on: Sequence[str], overwrite: bool) -> int:
+    """Insert ``df`` and count its rows on the way, in the tasks that write them."""
+    rows = df.hint("rebalance", *rebalance_on) if rebalance_on else df
+    written = Observation()
+    rows.observe(written, F.count(F.lit(1)).alias("rows")).write.insertInto(table, overwrite=overwrite)
+    return written.get.get("rows") or 0
 
 
-def _rebalanced(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
-    return df.hint("rebalance", *partition_cols) if partition_cols else df
-
-
-def _create(df: DataFrame, table: str, partition_cols: Sequence[str], fmt: str) -> list[str]:
+def create_table(df: DataFrame, table: str, partition_cols: Sequence[str], fmt: str = "parquet") -> list[str]:
     """Create the empty table unless it exists; returns its columns in order.
 
     Creating it before any row is written means that a stopped first write leaves a table that
@@ -49,13 +50,15 @@ def append_partitioned(
     table: str,
     partition_cols: Sequence[str],
     fmt: str = "parquet",
-) -> None:
+    rebalance: bool = True,
+) -> int:
     """Create ``table`` partitioned by ``partition_cols`` in format ``fmt``, or append to it.
 
-    Partition columns move to the end of the table's columns.
+    Partition columns move to the end of the table's columns. With ``rebalance=False`` rows are
+    written by the tasks that hold them.
     """
-    columns = _create(df, table, partition_cols, fmt)
-    _rebalanced(df.select(*columns), partition_cols).write.insertInto(table)
+    columns = create_table(df, table, partition_cols, fmt)
+    return _insert(df.select(*columns), table, partition_cols if rebalance else (), overwrite=False)
 
 
 def overwrite_partitions(
@@ -63,7 +66,8 @@ def overwrite_partitions(
     table: str,
     partition_cols: Sequence[str],
     fmt: str = "parquet",
-) -> None:
+    rebalance: bool = True,
+) -> int:
     """Replace only the partitions of ``table`` that ``df`` yields (creating the table if needed).
 
     The insert runs with dynamic partition overwrite; the session's own setting is
@@ -71,15 +75,12 @@ def overwrite_partitions(
     moment.
     """
     spark = df.sparkSession
-    if not _exists(df, table):
-        append_partitioned(df, table, partition_cols, fmt)
-        return
-    columns = spark.table(table).columns
+    columns = create_table(df, table, partition_cols, fmt)
     key = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
     try:
-        _rebalanced(df.select(*columns), partition_cols).write.insertInto(table, overwrite=True)
+        return _insert(df.select(*columns), table, partition_cols if rebalance else (), overwrite=True)
     finally:
         spark.conf.set(key, before)
 
@@ -97,7 +98,7 @@ def insert_year_partitioned(
     DataFrame that was written.
     """
     out = df.withColumn(year_col, year_of(ts_col))
-    columns = _create(out, table, [year_col], fmt)
+    columns = create_table(out, table, [year_col], fmt)
     if columns != out.columns:
         raise ValueError(f"{table} has columns {columns}, not {out.columns}")
     out.write.insertInto(table)

@@ -2,48 +2,50 @@
 
 EDR files land in a folder; :func:`edr_stream` reads them as a stream with the declared
 schema, a bounded number of files per micro-batch. Every writer takes a checkpoint
-location: a query stopped between batches and started again with the same checkpoint
-neither loses nor repeats rows. :mod:`edrlens.streaming.upsert` says what a stop during a
-report table's overwrite can lose.
+location: a query stopped at any point and started again with the same checkpoint neither
+loses nor repeats rows.
 
 * :func:`ingest_edr` appends raw records to a table partitioned by UTC event date
   (file sink, exactly once through its commit log).
 * :func:`dedup_edr` appends each ``edr_id`` once, from its earliest delivery.
-* The report streams keep a streaming aggregation's state and, per micro-batch, fold
-  the changed groups into the partitioned report table (:mod:`edrlens.streaming.upsert`).
-  No watermark is set, so late rows still update their (hour, minute) group.
+* The report streams keep a streaming aggregation's state and, per micro-batch, write the
+  changed groups to a table (:mod:`edrlens.streaming.changes`). The ``current_*`` functions
+  turn that table into the report; percents and rankings are computed there. No watermark is
+  set, so late rows still update their (hour, minute) group.
 * :func:`windowed_gateway_tonnage` aggregates one-minute event-time windows behind a
   ten-minute watermark and drops records later than that.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from edrlens import schemas as S
 from edrlens import sinks
-from edrlens import workspace
 from edrlens.functions import is_successful_reply, total_bytes, url_domain, utc_date
 from edrlens.operators import (
     join_gateway,
     row_count_at_most,
     join_mime_lookup,
+    sum_by,
+    top_n_members_fused,
     top_n_members_stacked,
     with_mime_type,
     with_percent_of_group,
 )
 from edrlens.plans import reports
 from edrlens.plans.audits import earliest_delivery
-from edrlens.streaming.upsert import merge_updates
+from edrlens.streaming.changes import BATCH, latest_rows, write_changes
 
 TIME_KEYS = [S.HOUR, S.MINUTE]
-# Result tables of the report streams are partitioned by hour: a micro-batch rewrites
-# the few hours it touched, and a day of results is 24 folders rather than 1,440.
-RESULT_PARTITIONS = [S.HOUR]
+DOMAIN_KEYS = [*TIME_KEYS, S.DOMAIN]
+CATEGORY_KEYS = [*DOMAIN_KEYS, S.CONTENT_TYPE]
+GATEWAY_KEYS = [*TIME_KEYS, S.GGSN_NAME]
+SUBSCRIBER_KEYS = [*TIME_KEYS, S.SUBSCRIBER]
+# Partition column of the clean table that the dedup stream writes.
+ID_RANGE = "id_range"
 
 
 def edr_stream(
@@ -98,65 +100,63 @@ def dedup_edr(
     table: str,
     checkpoint: str,
     available_now: bool = True,
+    ids_per_range: int = 100_000_000,
     max_batch_ids: int = 5_000_000,
+    max_batch_ranges: int = 1_000,
 ) -> StreamingQuery:
     """Append each ``edr_id`` once to ``table``, taken from its earliest delivery.
 
-    Per micro-batch, each id's earliest delivery is chosen with a partial aggregation.
-    The batch's ids (at most ``max_batch_ids``, checked, so the micro-batch size must be
-    bounded by the source options) are broadcast to find which of them the clean table
-    already holds: only the stored ids within the batch's id range are read (the range
-    filter reaches the Parquet scan) and the table is never shuffled. Those ids are
-    removed and the rest is appended. The new rows are checkpointed before the append,
-    so the table is never read and written by one plan; a replayed batch finds its ids
-    already written.
+    The table is partitioned by ranges of ``ids_per_range`` ids. Each micro-batch reads the stored
+    ids of the ranges in which it has ids itself, so one very old redelivery adds a single range.
+    Ids in no order touch every range. The batch's ids are broadcast if there are at most
+    ``max_batch_ids``, and the stored ones are not shuffled then. A batch with more than
+    ``max_batch_ranges`` ranges reads them all, with the same result.
+
+    A stopped batch may have written some of its files. Partitions are looked up again at the
+    start, so the replayed batch finds those ids and adds the rest.
     """
+    id_range = F.floor(F.col(S.EDR_ID) / F.lit(ids_per_range)).cast("long")
+    sinks.create_table(stream.withColumn(ID_RANGE, id_range), table, [ID_RANGE])
+    stream.sparkSession.catalog.recoverPartitions(table)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        workspace.shared_dir(spark)
-        first = earliest_delivery(batch).checkpoint()
-        if spark.catalog.tableExists(table):
-            ids = first.select(F.col(S.EDR_ID).alias("_id"))
-            low, high = first.agg(F.min(S.EDR_ID), F.max(S.EDR_ID)).first()
-            if row_count_at_most(ids, max_batch_ids):
-                ids = F.broadcast(ids)
-            # Only stored ids inside the batch's id range can match; the range filter is
-            # pushed into the scan, so row groups outside it are skipped.
-            stored = (
-                spark.table(table)
-                .where(F.col(S.EDR_ID).between(low, high))
-                .select(F.col(S.EDR_ID).alias("_seen"))
-            )
-            seen = stored.join(ids, F.col("_seen") == F.col("_id"), "left_semi")
-            first = first.join(seen, F.col(S.EDR_ID) == F.col("_seen"), "left_anti").checkpoint()
-        sinks.write_table(first, table)
+        first = earliest_delivery(batch).withColumn(ID_RANGE, id_range).persist()
+        stored = batch.sparkSession.table(table)
+        ranges = [r[0] for r in first.select(ID_RANGE).distinct().limit(max_batch_ranges + 1).collect()]
+        if len(ranges) <= max_batch_ranges:
+            stored = stored.where(F.col(ID_RANGE).isin(ranges))
+        ids = first.select(F.col(S.EDR_ID).alias("_id"))
+        if row_count_at_most(ids, max_batch_ids):
+            ids = F.broadcast(ids)
+        seen = stored.select(F.col(S.EDR_ID).alias("_seen")).join(ids, F.col("_seen") == F.col("_id"), "left_semi")
+        new = first.join(seen, F.col(S.EDR_ID) == F.col("_seen"), "left_anti")
+        sinks.append_partitioned(new, table, [ID_RANGE])
+        first.unpersist()
 
     return _start(stream.writeStream.foreachBatch(write_batch), checkpoint, available_now)
 
 
 # ------------------------------------------------------------------ report streams
 
-def _upserting(table: str, keys, partition_cols, finish=None):
-    def write_batch(updates: DataFrame, batch_id: int) -> None:
-        workspace.shared_dir(updates.sparkSession)
-        merge_updates(updates.checkpoint(), table, keys, partition_cols, finish)
-
-    return write_batch
+def _start_report(groups: DataFrame, keys: list[str], table: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = groups.writeStream.outputMode("update").foreachBatch(write_changes(groups, table, keys))
+    return _start(writer, checkpoint, available_now)
 
 
 def tonnage_per_domain(
     stream: DataFrame, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep the per-domain bytes and hits report current in ``table`` (partitioned by hour)."""
+    """Write the changes of the per-domain bytes and hits report to ``table``."""
     kept = stream.where(is_successful_reply(S.REPLY_CODE) & F.col(S.URL).isNotNull())
-    agg = kept.groupBy(*TIME_KEYS, url_domain(S.URL).alias(S.DOMAIN)).agg(
+    groups = kept.groupBy(*TIME_KEYS, url_domain(S.URL).alias(S.DOMAIN)).agg(
         F.sum(total_bytes()).alias(S.TONNAGE), F.count(F.lit(1)).alias(S.HITS)
     )
-    writer = agg.writeStream.outputMode("update").foreachBatch(
-        _upserting(table, [*TIME_KEYS, S.DOMAIN], RESULT_PARTITIONS)
-    )
-    return _start(writer, checkpoint, available_now)
+    return _start_report(groups, DOMAIN_KEYS, table, checkpoint, available_now)
+
+
+def current_tonnage_per_domain(changes: DataFrame) -> DataFrame:
+    """The per-domain report as of the last finished batch."""
+    return latest_rows(changes, DOMAIN_KEYS).drop(BATCH)
 
 
 def tonnage_per_gateway(
@@ -166,13 +166,15 @@ def tonnage_per_gateway(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep the per-gateway bytes report current in ``table`` (partitioned by hour)."""
+    """Write the changes of the per-gateway bytes report to ``table``."""
     rows = join_gateway(stream.select(*TIME_KEYS, S.GGSN_IP, total_bytes().alias(S.TOTAL)), gateways)
-    agg = rows.groupBy(*TIME_KEYS, S.GGSN_NAME).agg(F.sum(S.TOTAL).alias(S.TONNAGE))
-    writer = agg.writeStream.outputMode("update").foreachBatch(
-        _upserting(table, [*TIME_KEYS, S.GGSN_NAME], RESULT_PARTITIONS)
-    )
-    return _start(writer, checkpoint, available_now)
+    groups = rows.groupBy(*GATEWAY_KEYS).agg(F.sum(S.TOTAL).alias(S.TONNAGE))
+    return _start_report(groups, GATEWAY_KEYS, table, checkpoint, available_now)
+
+
+def current_tonnage_per_gateway(changes: DataFrame) -> DataFrame:
+    """The per-gateway report as of the last finished batch."""
+    return latest_rows(changes, GATEWAY_KEYS).drop(BATCH)
 
 
 def content_type_share(
@@ -182,110 +184,69 @@ def content_type_share(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep the content-category share report current in ``table``.
+    """Write the changed bytes per domain-minute and content category to ``table``.
 
     Every record counts and only repeated lookup rows collapse (the batch report's
     ``dedupe="lookup"``): collapsing equal records across an unbounded stream would keep
-    every record ever seen in the state store. Percents are recomputed for the minutes
-    each batch touches.
+    every record ever seen in the state store.
     """
     typed = with_mime_type(stream.where(F.col(S.URL).isNotNull())).select(
         *TIME_KEYS, url_domain(S.URL).alias(S.DOMAIN), "mime_type", total_bytes().alias(S.TOTAL)
     )
     joined = join_mime_lookup(typed, lookup.select("mime", "category").distinct())
-    agg = joined.groupBy(*TIME_KEYS, S.DOMAIN, F.col("category").alias(S.CONTENT_TYPE)).agg(
+    groups = joined.groupBy(*DOMAIN_KEYS, F.col("category").alias(S.CONTENT_TYPE)).agg(
         F.sum(S.TOTAL).alias(S.TONNAGE)
     )
-
-    def finish(rows: DataFrame) -> DataFrame:
-        return with_percent_of_group(rows, S.TONNAGE, [*TIME_KEYS, S.DOMAIN], S.PERCENT)
-
-    writer = agg.writeStream.outputMode("update").foreachBatch(
-        _upserting(table, [*TIME_KEYS, S.DOMAIN, S.CONTENT_TYPE], RESULT_PARTITIONS, finish)
-    )
-    return _start(writer, checkpoint, available_now)
+    return _start_report(groups, CATEGORY_KEYS, table, checkpoint, available_now)
 
 
-def _ranked_stream(
-    usage_table: str,
-    table: str,
-    keys: list[str],
-    member: str,
-    group_keys: list[str],
-    partition_cols: list[str],
-    n: int,
-) -> Callable[[DataFrame, int], None]:
-    """foreachBatch body: fold usage updates, then re-rank only the touched groups."""
-
-    def write_batch(updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        workspace.shared_dir(spark)
-        updates = updates.checkpoint()
-        merge_updates(updates, usage_table, keys, partition_cols)
-        touched = updates.select(*group_keys).distinct()
-        for k in group_keys:
-            touched = touched.where(F.col(k).isNotNull())
-        usage = spark.table(usage_table).join(touched, group_keys, "left_semi")
-        ranked = top_n_members_stacked(usage, group_keys, member, reports.SUM_MEASURES, n)
-        merge_updates(ranked, table, group_keys, partition_cols)
-
-    return write_batch
+def current_content_type_share(changes: DataFrame) -> DataFrame:
+    """The content-category share report as of the last finished batch."""
+    rows = latest_rows(changes, CATEGORY_KEYS).drop(BATCH)
+    return with_percent_of_group(rows, S.TONNAGE, DOMAIN_KEYS, S.PERCENT)
 
 
 def top_subscribers(
-    stream: DataFrame,
-    usage_table: str,
-    table: str,
-    checkpoint: str,
-    n: int = 10,
-    available_now: bool = True,
+    stream: DataFrame, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep the per-hour top-``n`` subscriber sets current in ``table`` (partitioned by hour).
-
-    The stream keeps per (hour, subscriber) sums; each batch folds the changed sums into
-    ``usage_table`` and re-ranks only the hours it touched.
-    """
+    """Write the changed byte sums per hour and subscriber to ``table``."""
     rows = stream.select(S.HOUR, S.SUBSCRIBER, S.DOWNLINK, S.UPLINK, total_bytes().alias(S.TOTAL))
-    agg = rows.groupBy(S.HOUR, S.SUBSCRIBER).agg(
-        *[F.sum(m).alias(f"sum_{m}") for m in reports.MEASURES]
-    )
-    body = _ranked_stream(
-        usage_table, table, [S.HOUR, S.SUBSCRIBER], S.SUBSCRIBER, [S.HOUR], [S.HOUR], n
-    )
-    return _start(agg.writeStream.outputMode("update").foreachBatch(body), checkpoint, available_now)
+    groups = sum_by(rows, [S.HOUR, S.SUBSCRIBER], reports.MEASURES)
+    return _start_report(groups, [S.HOUR, S.SUBSCRIBER], table, checkpoint, available_now)
+
+
+def current_top_subscribers(changes: DataFrame, n: int = 10) -> DataFrame:
+    """The per-hour top-``n`` subscriber sets as of the last finished batch."""
+    usage = latest_rows(changes.where(F.col(S.HOUR).isNotNull()), [S.HOUR, S.SUBSCRIBER])
+    return top_n_members_stacked(usage, [S.HOUR], S.SUBSCRIBER, reports.SUM_MEASURES, n)
 
 
 def top_content_types(
     stream: DataFrame,
     lookup: DataFrame,
-    usage_table: str,
     table: str,
     checkpoint: str,
-    n: int = 5,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep the top-``n`` content categories per hour, minute and subscriber current.
+    """Write the changed byte sums per subscriber-minute and content category to ``table``.
 
-    As in :func:`content_type_share`, every record counts and only the lookup is
-    deduplicated. Each batch re-ranks the (hour, minute, subscriber) groups it touched.
+    As in :func:`content_type_share`, every record counts and only the lookup is deduplicated.
     """
-    keys = [*TIME_KEYS, S.SUBSCRIBER]
-    kept = stream
-    for k in keys:
-        kept = kept.where(F.col(k).isNotNull())
-    typed = with_mime_type(kept).select(*keys, S.DOWNLINK, S.UPLINK, "mime_type")
+    kept = stream.dropna(subset=SUBSCRIBER_KEYS)
+    typed = with_mime_type(kept).select(*SUBSCRIBER_KEYS, S.DOWNLINK, S.UPLINK, "mime_type")
     joined = join_mime_lookup(typed, lookup.select("mime", "category").distinct())
     rows = joined.select(
-        *keys, F.col("category").alias(S.CONTENT_TYPE), S.DOWNLINK, S.UPLINK,
+        *SUBSCRIBER_KEYS, F.col("category").alias(S.CONTENT_TYPE), S.DOWNLINK, S.UPLINK,
         total_bytes().alias(S.TOTAL),
     )
-    agg = rows.groupBy(*keys, S.CONTENT_TYPE).agg(
-        *[F.sum(m).alias(f"sum_{m}") for m in reports.MEASURES]
-    )
-    body = _ranked_stream(
-        usage_table, table, [*keys, S.CONTENT_TYPE], S.CONTENT_TYPE, keys, RESULT_PARTITIONS, n
-    )
-    return _start(agg.writeStream.outputMode("update").foreachBatch(body), checkpoint, available_now)
+    keys = [*SUBSCRIBER_KEYS, S.CONTENT_TYPE]
+    return _start_report(sum_by(rows, keys, reports.MEASURES), keys, table, checkpoint, available_now)
+
+
+def current_top_content_types(changes: DataFrame, n: int = 5) -> DataFrame:
+    """The top-``n`` content categories per hour, minute and subscriber as of the last finished batch."""
+    usage = latest_rows(changes, [*SUBSCRIBER_KEYS, S.CONTENT_TYPE])
+    return top_n_members_fused(usage, SUBSCRIBER_KEYS, S.CONTENT_TYPE, reports.SUM_MEASURES, n)
 
 
 def windowed_gateway_tonnage(

@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from edrlens import jobs, workspace
+from edrlens import jobs, sinks, workspace
 from edrlens.plans import reports
+from edrlens.streaming import changes
 from edrlens.streaming import queries as streaming
 
 
@@ -46,7 +48,7 @@ def test_restarted_domain_stream_equals_batch_report(spark, sf0001):
         move_piece(piece, landing, f"edr-{i}.parquet")
         q = streaming.tonnage_per_domain(streaming.edr_stream(spark, landing), table, ck)
         q.awaitTermination()
-    got = spark.table(table).select("hour", "minute", "domain_name", "tonnage", "url_hits_count")
+    got = streaming.current_tonnage_per_domain(spark.table(table))
     assert sorted_rows(got) == sorted_rows(reports.tonnage_per_domain(jobs.load_edr(spark, sf0001)))
 
 
@@ -75,9 +77,9 @@ def test_restarted_top_subscribers_stream_equals_batch_report(spark, sf0001):
     for i, piece in enumerate(pieces):
         move_piece(piece, landing, f"edr-{i}.parquet")
         streaming.top_subscribers(
-            streaming.edr_stream(spark, landing), f"{db}.usage", f"{db}.top", ck
+            streaming.edr_stream(spark, landing), f"{db}.top", ck
         ).awaitTermination()
-    got = spark.table(f"{db}.top").select("hour", *reports.SET_COLUMNS)
+    got = streaming.current_top_subscribers(spark.table(f"{db}.top")).select("hour", *reports.SET_COLUMNS)
     assert sorted_rows(got) == sorted_rows(reports.top_subscribers(jobs.load_edr(spark, sf0001)))
 
 
@@ -105,9 +107,9 @@ def test_restarted_top_content_types_stream_equals_batch_report(spark, sf0001):
     for i, piece in enumerate(pieces):
         move_piece(piece, landing, f"edr-{i}.parquet")
         streaming.top_content_types(
-            streaming.edr_stream(spark, landing), lookup, f"{db}.usage", f"{db}.top", ck
+            streaming.edr_stream(spark, landing), lookup, f"{db}.top", ck
         ).awaitTermination()
-    got = spark.table(f"{db}.top").select("hour", "minute", "radius_user_name", *reports.SET_COLUMNS)
+    got = streaming.current_top_content_types(spark.table(f"{db}.top")).select("hour", "minute", "radius_user_name", *reports.SET_COLUMNS)
     want = reports.top_content_types(jobs.load_edr(spark, sf0001), lookup, dedupe=DEDUPE_LOOKUP)
     assert sorted_rows(got) == sorted_rows(want)
 
@@ -126,7 +128,7 @@ def test_restarted_content_share_stream_equals_batch_report(spark, sf0001):
             streaming.edr_stream(spark, landing), lookup, f"{db}.share", ck
         ).awaitTermination()
     cols = ["hour", "minute", "domain_name", "http_content_type", "tonnage", "percent_tonnage"]
-    got = spark.table(f"{db}.share").select(*cols)
+    got = streaming.current_content_type_share(spark.table(f"{db}.share")).select(*cols)
     want = reports.content_type_share(jobs.load_edr(spark, sf0001), lookup, DEDUPE_LOOKUP)
     rounded = [(*r[:5], None if r[5] is None else round(r[5], 9)) for r in sorted_rows(got)]
     expected = [(*r[:5], None if r[5] is None else round(r[5], 9)) for r in sorted_rows(want)]
@@ -164,3 +166,75 @@ def test_windowed_gateway_stream_drops_rows_behind_the_watermark(spark):
     assert got["10:05"] == 100
     assert got["10:25"] == 1
     assert got["10:30"] == 10
+
+
+def made_up_records(spark, rows, path):
+    """Write made-up records (id, domain, bytes) of one minute as one EDR file."""
+    import datetime
+
+    from edrlens import schemas as S
+
+    t = datetime.datetime(2026, 11, 2, 10, 0, tzinfo=datetime.timezone.utc)
+    full = [(i, t, t, 10, 0, None, None, "s1", None, f"http://{d}/", None, "200", b, 0) for i, d, b in rows]
+    spark.createDataFrame(full, S.EDR_SCHEMA).coalesce(1).write.parquet(path)
+
+
+@pytest.mark.parametrize("moment", ["before the write", "while partitions are swapped", "after the write"])
+def test_a_stopped_batch_is_replayed_without_loss(spark, tmp_path, monkeypatch, moment):
+    landing, table = str(tmp_path), f"{workspace.run_database(spark, 'stopped')}.changes"
+    ck = workspace.new_run_dir(spark, "ck")
+
+    def run():
+        streaming.tonnage_per_domain(streaming.edr_stream(spark, landing), table, ck).awaitTermination()
+
+    made_up_records(spark, [(1, "a", 1), (2, "b", 2), (3, "c", 4)], f"{landing}/edr-0.parquet")
+    if moment != "before the write":
+        run()
+        made_up_records(spark, [(4, "a", 8)], f"{landing}/edr-1.parquet")
+    insert = sinks.overwrite_partitions
+
+    def stopping(rows, name, *args, **kwargs):
+        if moment != "before the write":
+            insert(rows, name, *args, **kwargs)
+        if moment == "while partitions are swapped":
+            spark.sql(f"ALTER TABLE {name} DROP PARTITION (part = 'batch-1')")
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(sinks, "overwrite_partitions", stopping)
+    with pytest.raises(Exception, match="stopped"):
+        run()
+    monkeypatch.undo()
+    run()
+    got = {r.domain_name: (r.tonnage, r.url_hits_count) for r in streaming.current_tonnage_per_domain(spark.table(table)).collect()}
+    assert got == {"a": (1, 1) if moment == "before the write" else (9, 2), "b": (2, 1), "c": (4, 1)}
+
+
+def test_folded_batches_keep_the_newest_rows(spark):
+    table = f"{workspace.run_database(spark, 'folded')}.changes"
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [(None, 3)], [("b", 4)], [("a", None)]]
+    frames = [spark.createDataFrame(rows, "k string, v long") for rows in batches]
+    write = changes.write_changes(frames[0], table, ["k"], fold_after=2)
+    for i, frame in enumerate(frames):
+        write(frame, i)
+    rows = spark.table(table)
+    assert {(r.k, r.v, r.batch) for r in changes.latest_rows(rows, ["k"]).collect()} == {("a", None, 4), ("b", 4, 3), (None, 3, 2)}
+    assert rows.select("part").distinct().count() == 2
+
+
+def test_an_old_redelivery_adds_one_range_to_what_is_read(spark, tmp_path, monkeypatch):
+    landing, table = str(tmp_path), f"{workspace.run_database(spark, 'ranges')}.clean"
+    ck = workspace.new_run_dir(spark, "ck")
+    read = []
+    insert = sinks.append_partitioned
+
+    def watched(rows, *args):
+        read.append({f.split("id_range=")[1].split("/")[0] for f in rows.inputFiles() if "id_range=" in f})
+        return insert(rows, *args)
+
+    monkeypatch.setattr(sinks, "append_partitioned", watched)
+    for n, ids in enumerate([range(0, 10), range(10, 20), range(20, 30), [3, 29, 30], [3, 38]]):
+        made_up_records(spark, [(i, "a", 1) for i in ids], f"{landing}/edr-{n}.parquet")
+        streaming.dedup_edr(streaming.edr_stream(spark, landing), table, ck, ids_per_range=10).awaitTermination()
+    assert sorted(r.edr_id for r in spark.table(table).collect()) == [*range(31), 38]
+    plans = [r for r in read if r]
+    assert plans[-1] == {"0", "3"}
