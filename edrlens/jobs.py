@@ -58,41 +58,46 @@ def load_gateway_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _write_and_read_back(
-    report: DataFrame, job: str, table: str, partition_cols: list[str], fmt: str = "parquet"
+    report: DataFrame,
+    job: str,
+    table: str,
+    partition_cols: list[str],
+    database: str | None = None,
+    fmt: str = "parquet",
 ) -> DataFrame:
     spark = report.sparkSession
-    name = f"{workspace.run_database(spark, job)}.{table}"
+    name = f"{workspace.run_database(spark, job, database)}.{table}"
     sinks.append_partitioned(report, name, partition_cols, fmt)
     return spark.table(name).select(*report.columns)
 
 
 # ------------------------------------------------------------------ the five reports
 
-def tonnage_per_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+def tonnage_per_domain(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Bytes and successful hits per hour, minute and URL domain, appended to a report table."""
     report = reports.tonnage_per_domain(load_edr(spark, data_dir))
     return _write_and_read_back(
-        report, "tonnage_per_domain", "edr_tonnage_per_domain_table", [S.HOUR, S.MINUTE]
+        report, "tonnage_per_domain", "edr_tonnage_per_domain_table", [S.HOUR, S.MINUTE], database
     )
 
 
-def tonnage_per_gateway(spark: SparkSession, data_dir: str) -> DataFrame:
+def tonnage_per_gateway(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Bytes per hour, minute and gateway name, appended to a report table."""
     report = reports.tonnage_per_gateway(
         load_edr(spark, data_dir), load_gateway_map(spark, data_dir)
     )
     return _write_and_read_back(
-        report, "tonnage_per_gateway", "edr_tonnage_per_ggsn_table", [S.HOUR, S.MINUTE]
+        report, "tonnage_per_gateway", "edr_tonnage_per_ggsn_table", [S.HOUR, S.MINUTE], database
     )
 
 
-def content_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def content_type_share(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Bytes and percent share per content category within a domain-minute (records deduplicated)."""
     report = reports.content_type_share(
         load_edr(spark, data_dir), load_lookup(spark, data_dir), DEDUPE_RECORDS
     )
     return _write_and_read_back(
-        report, "content_type_share", "edr_tonnage_per_content_table", [S.HOUR, S.MINUTE]
+        report, "content_type_share", "edr_tonnage_per_content_table", [S.HOUR, S.MINUTE], database
     )
 
 
@@ -103,19 +108,19 @@ def content_type_share_lookup_dedupe(spark: SparkSession, data_dir: str) -> Data
     )
 
 
-def top_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_subscribers(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Top-10 subscriber sets per hour by downloaded, uploaded and total bytes."""
     report = reports.top_subscribers(load_edr(spark, data_dir))
-    return _write_and_read_back(report, "top_subscribers", "edr_top_subs_table", [S.HOUR])
+    return _write_and_read_back(report, "top_subscribers", "edr_top_subs_table", [S.HOUR], database)
 
 
-def top_content_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_content_types(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Top-5 content category sets per hour, minute and subscriber (records deduplicated)."""
     report = reports.top_content_types(
         load_edr(spark, data_dir), load_lookup(spark, data_dir), dedupe=DEDUPE_RECORDS
     )
     return _write_and_read_back(
-        report, "top_content_types", "edr_top_content_type_table", [S.HOUR, S.MINUTE]
+        report, "top_content_types", "edr_top_content_type_table", [S.HOUR, S.MINUTE], database
     )
 
 
@@ -165,13 +170,13 @@ def scan_xml_gateways(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_gateway_elements(elements, "xml")
 
 
-def edr_partitioned_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def edr_partitioned_append(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Append the report columns to a table partitioned by hour and minute; read it back."""
     rows = load_edr(spark, data_dir).select(
         S.SUBSCRIBER, S.DOWNLINK, S.UPLINK, S.REPLY_CODE, S.URL, S.CONTENT_TYPE, S.GGSN_IP,
         S.HOUR, S.MINUTE,
     )
-    return _write_and_read_back(rows, "edr_partitioned_append", "edr_report_columns", [S.HOUR, S.MINUTE])
+    return _write_and_read_back(rows, "edr_partitioned_append", "edr_report_columns", [S.HOUR, S.MINUTE], database)
 
 
 EDR_PARTITIONED_APPEND_SQL = """
@@ -181,10 +186,10 @@ FROM edr
 """
 
 
-def edr_year_partitioned_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def edr_year_partitioned_store(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Insert the EDRs plus their UTC event year into a year-partitioned table; read it back."""
     edr = load_edr(spark, data_dir)
-    table = f"{workspace.run_database(spark, 'edr_year_partitioned_store')}.edr_by_year"
+    table = f"{workspace.run_database(spark, 'edr_year_partitioned_store', database)}.edr_by_year"
     written = sinks.insert_year_partitioned(edr, table, S.EVENT_TIME)
     return spark.table(table).select(*written.columns)
 
@@ -194,14 +199,14 @@ SELECT *, CAST(year(timezone('UTC', event_time)) AS INTEGER) AS year FROM edr
 """
 
 
-def tonnage_per_domain_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+def tonnage_per_domain_rerun(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Run the per-domain report twice into one table, replacing the partitions it writes.
 
     The second run stands for a restart after a stop or a repeated run: because only
     the hour-minute partitions the report yields are replaced, the table ends with
     exactly one copy.
     """
-    table = f"{workspace.run_database(spark, 'tonnage_per_domain_rerun')}.edr_tonnage_per_domain_table"
+    table = f"{workspace.run_database(spark, 'tonnage_per_domain_rerun', database)}.edr_tonnage_per_domain_table"
     for _ in range(2):
         report = reports.tonnage_per_domain(load_edr(spark, data_dir))
         sinks.overwrite_partitions(report, table, [S.HOUR, S.MINUTE])
@@ -415,6 +420,28 @@ def edr_redelivery_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table)
 
 
+def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, the bytes of all traffic and those that three of the reports account for."""
+    return audits.report_reconciliation(
+        load_edr(spark, data_dir), load_lookup(spark, data_dir), load_gateway_map(spark, data_dir)
+    )
+
+
+def edr_enriched_store(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Store each transaction once with its domain, categories and gateways, by event date.
+
+    Deliveries of an id that contradict each other go to ``edr_contradictory``. Running the job
+    again over the same input leaves one copy in both tables.
+    """
+    clean, contradictory = records.enriched_transactions(
+        load_edr(spark, data_dir), load_lookup(spark, data_dir), load_gateway_map(spark, data_dir)
+    )
+    db = workspace.run_database(spark, "edr_enriched_store", database)
+    sinks.overwrite_partitions(contradictory, f"{db}.edr_contradictory", ["event_date"])
+    sinks.overwrite_partitions(clean, f"{db}.edr_enriched", ["event_date"])
+    return spark.table(f"{db}.edr_enriched").select(*clean.columns)
+
+
 # ---------------------------------------------------------- approximate summaries
 
 def approx_distinct_subscribers_per_domain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -454,7 +481,7 @@ def subscriber_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gateway_traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gateway-minutes whose bytes depart from the gateway's usual level."""
+    """Gateway-minutes whose bytes depart from the gateway's usual level at that hour."""
     return learn.gateway_traffic_anomalies(load_edr(spark, data_dir), load_gateway_map(spark, data_dir))
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from edrlens import schemas as S
 from edrlens.functions import total_bytes, url_domain
-from edrlens.operators import join_gateway
+from edrlens.operators import join_gateway, tonnage_by
+from edrlens.workspace import shared_dir
 
 # Relative standard deviation of the HyperLogLog++ distinct counts.
 DISTINCT_RSD = 0.02
@@ -59,20 +60,15 @@ def approx_heavy_subscribers(edr: DataFrame, threshold: float = 0.01) -> DataFra
 
     Per-subscriber bytes are summed with partial aggregation (each task combines its
     rows of a hot subscriber before the shuffle), so the estimate is the exact sum at
-    the cost of one aggregation. The hour totals are one row per hour; adaptive
-    execution broadcasts them into the join with the per-subscriber sums. Hours whose
-    bytes are NULL or zero give no rows.
+    the cost of one aggregation. The sums are stored once, and the hour totals are taken from
+    them. Hours whose bytes are NULL or zero give no rows.
     """
-    rows = edr.where(F.col(S.HOUR).isNotNull()).select(
-        S.HOUR, S.SUBSCRIBER, total_bytes().alias(S.TOTAL)
-    )
-    per_sub = (
-        rows.where(F.col(S.SUBSCRIBER).isNotNull())
-        .groupBy(S.HOUR, S.SUBSCRIBER)
-        .agg(F.sum(S.TOTAL).alias("_bytes"))
-    )
-    per_hour = rows.groupBy(S.HOUR).agg(F.sum(S.TOTAL).alias("_hour_bytes"))
+    rows = edr.where(F.col(S.HOUR).isNotNull()).select(S.HOUR, S.SUBSCRIBER, total_bytes().alias(S.TOTAL))
+    shared_dir(edr.sparkSession)
+    per_sub = tonnage_by(rows, [S.HOUR, S.SUBSCRIBER]).checkpoint()
+    per_hour = per_sub.groupBy(S.HOUR).agg(F.sum(S.TONNAGE).alias("_hour_bytes"))
     joined = per_sub.join(per_hour.where(F.col("_hour_bytes") > 0), S.HOUR)
-    cutoff = F.col("_hour_bytes") * F.lit(threshold)
-    heavy = joined.where(F.col("_bytes") >= cutoff)
-    return heavy.select(S.HOUR, S.SUBSCRIBER, F.col("_bytes").cast("long").alias("estimated_tonnage"))
+    heavy = joined.where(
+        F.col(S.SUBSCRIBER).isNotNull() & (F.col(S.TONNAGE) >= F.col("_hour_bytes") * F.lit(threshold))
+    )
+    return heavy.select(S.HOUR, S.SUBSCRIBER, F.col(S.TONNAGE).alias("estimated_tonnage"))

@@ -6,13 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edrlens import schemas as S
-from edrlens.functions import is_valid_int, parse_text_time, total_bytes
+from edrlens.functions import is_successful_reply, is_valid_int, parse_text_time, total_bytes
 from edrlens.operators import (
     broadcast_if_bounded,
     collect_members,
     records_and_tonnage_by,
     with_mime_type,
 )
+from edrlens.plans.reports import (
+    CONTENT_TYPE_SHARE_SQL,
+    GATEWAY_MAP_SQL,
+    TONNAGE_PER_DOMAIN_SQL,
+    classified_domain_rows,
+)
 
 # Names of the validation checks, in the order they are reported.
 CHECKS = (
@@ -105,6 +111,54 @@ def earliest_delivery(edr: DataFrame) -> DataFrame:
     )
 
 
+def report_reconciliation(edr: DataFrame, lookup: DataFrame, gateways: DataFrame) -> DataFrame:
+    """Per hour: ``tonnage`` of all traffic beside the bytes in the domain, gateway and content reports.
+
+    A report that shows less than all traffic misses records (failed replies, no URL, unlisted
+    gateways or types); one that shows more counts some twice (an IP listed twice, a type with two
+    categories). An hour without bytes has 0.
+    """
+    listings = broadcast_if_bounded(
+        gateways.where(F.col(S.GGSN_IP).isNotNull())
+        .groupBy(F.col(S.GGSN_IP).alias("_ip"))
+        .agg(F.count(F.lit(1)).alias("_listings"))
+    )
+    in_domains = is_successful_reply(S.REPLY_CODE) & F.col(S.URL).isNotNull()
+    traffic = (
+        edr.select(S.HOUR, S.GGSN_IP, total_bytes().alias(S.TOTAL), in_domains.alias("_in_domains"))
+        .join(listings, F.col(S.GGSN_IP) == F.col("_ip"), "left")
+        .select(
+            S.HOUR,
+            F.col(S.TOTAL).alias("tonnage"),
+            F.when(F.col("_in_domains"), F.col(S.TOTAL)).alias("domain_tonnage"),
+            (F.col(S.TOTAL) * F.col("_listings")).alias("gateway_tonnage"),
+            F.lit(None).cast("long").alias("content_tonnage"),
+        )
+    )
+    content = classified_domain_rows(edr, lookup).select(S.HOUR, F.col(S.TOTAL).alias("content_tonnage"))
+    names = traffic.columns[1:]
+    return (
+        traffic.unionByName(content, allowMissingColumns=True)
+        .groupBy(S.HOUR)
+        .agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in names])
+    )
+
+
+REPORT_RECONCILIATION_SQL = f"""
+WITH listed AS ({GATEWAY_MAP_SQL}),
+hours AS (SELECT DISTINCT hour FROM edr),
+a AS (SELECT hour, SUM(transaction_downlink_bytes + transaction_uplink_bytes) AS t FROM edr GROUP BY 1),
+d AS (SELECT hour, SUM(tonnage) AS t FROM ({TONNAGE_PER_DOMAIN_SQL}) GROUP BY 1),
+g AS (SELECT hour, SUM(transaction_downlink_bytes + transaction_uplink_bytes) AS t
+      FROM edr JOIN listed USING (ggsn_ip) GROUP BY 1),
+c AS (SELECT hour, SUM(tonnage) AS t FROM ({CONTENT_TYPE_SHARE_SQL}) GROUP BY 1)
+SELECT h.hour, CAST(COALESCE(a.t, 0) AS BIGINT) AS tonnage, CAST(COALESCE(d.t, 0) AS BIGINT) AS domain_tonnage,
+       CAST(COALESCE(g.t, 0) AS BIGINT) AS gateway_tonnage, CAST(COALESCE(c.t, 0) AS BIGINT) AS content_tonnage
+FROM hours h
+LEFT JOIN a ON h.hour IS NOT DISTINCT FROM a.hour LEFT JOIN d ON h.hour IS NOT DISTINCT FROM d.hour
+LEFT JOIN g ON h.hour IS NOT DISTINCT FROM g.hour LEFT JOIN c ON h.hour IS NOT DISTINCT FROM c.hour
+"""
+
 UNKNOWN_MIME_TYPES_SQL = """
 WITH t AS (SELECT regexp_replace(regexp_replace(split_part(lower(http_content_type), ';', 1),
                                                 '^"', ''), '"$', '') AS mime_type,

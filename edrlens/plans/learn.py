@@ -13,14 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edrlens import schemas as S
-from edrlens.functions import total_bytes
+from edrlens.functions import normalize_mime, total_bytes, utc_date, utc_hour
 from edrlens.operators import (
     broadcast_if_bounded,
-    classify_content,
     join_gateway,
+    join_mime_lookup,
+    records_and_tonnage_by,
+    tonnage_by,
     with_mime_type,
 )
-from edrlens.operators.enrich import DEDUPE_LOOKUP
 from edrlens.workspace import shared_dir
 
 # ------------------------------------------------------------ category classifier
@@ -97,14 +98,18 @@ def subscriber_usage_clusters(
     ``slots`` features, so a lookup may have any number of them. Returns
     ``radius_user_name``, ``cluster``, ``records``, ``tonnage`` and ``top_category``.
     """
-    subs = edr.where(F.col(S.SUBSCRIBER).isNotNull())
-    volume = subs.groupBy(S.SUBSCRIBER).agg(
-        F.count(F.lit(1)).alias("records"), F.sum(total_bytes()).alias(S.TONNAGE)
+    shared_dir(edr.sparkSession)
+    rows = edr.where(F.col(S.SUBSCRIBER).isNotNull()).select(
+        S.SUBSCRIBER, normalize_mime(S.CONTENT_TYPE).alias("mime_type"), total_bytes().alias(S.TOTAL)
+    )
+    # The only pass over the records; everything else starts from these sums.
+    per_type = records_and_tonnage_by(rows, [S.SUBSCRIBER, "mime_type"]).checkpoint()
+    volume = per_type.groupBy(S.SUBSCRIBER).agg(
+        F.sum("records").alias("records"), F.sum(S.TONNAGE).alias(S.TONNAGE)
     )
-    classified = classify_content(subs, lookup, keep=(S.SUBSCRIBER,), dedupe=DEDUPE_LOOKUP)
-    per_category = (
-        classified.withColumn(S.TOTAL, F.coalesce(total_bytes(), F.lit(0)))
-        .groupBy(S.SUBSCRIBER, S.CONTENT_TYPE).agg(F.sum(S.TOTAL).alias("_bytes"))
+    classified = join_mime_lookup(per_type, lookup.select("mime", "category").distinct())
+    per_category = classified.groupBy(S.SUBSCRIBER, F.col("category").alias(S.CONTENT_TYPE)).agg(
+        F.coalesce(F.sum(S.TONNAGE), F.lit(0)).alias("_bytes")
     )
     cat_cols = [f"_c{i}" for i in range(slots)]
     slot = F.pmod(F.hash(S.CONTENT_TYPE), F.lit(slots))
@@ -125,7 +130,6 @@ def subscriber_usage_clusters(
         F.log1p(F.col("records").cast("double")).alias("log_records"),
         top.alias("top_category"),
     )
-    shared_dir(edr.sparkSession)
     features = features.checkpoint()  # scaling, clustering and the result all read them
     inputs = [f"share{c}" for c in cat_cols] + ["log_bytes", "log_records"]
     pipeline = Pipeline(
@@ -144,36 +148,65 @@ def subscriber_usage_clusters(
 # -------------------------------------------------------------- gateway anomalies
 
 def gateway_traffic_anomalies(
-    edr: DataFrame, gateways: DataFrame, threshold: float = 3.5
+    edr: DataFrame, gateways: DataFrame, threshold: float = 3.5, min_minutes: int = 30
 ) -> DataFrame:
-    """Flag gateway-minutes whose bytes depart from the gateway's usual level.
-
-    Minutes are event-time minutes (days kept apart). Each gateway's usual level is the
-    median of its per-minute bytes and its spread the median absolute deviation (MAD),
-    both approximate quantiles; ``robust_z = 0.6745 * (bytes - median) / MAD`` and a
-    minute is an anomaly when ``|robust_z| > threshold``. A gateway with zero MAD uses
-    the mean absolute deviation instead, so a flat gateway still flags outliers.
+    """Flag gateway-minutes whose bytes depart from what the gateway usually carries at that hour.
+
+    Minutes are event-time minutes (days kept apart). Between a gateway's first and last minute
+    of a UTC day, minutes without records count as 0 bytes, so an outage shows. The usual level is
+    the median of the minutes in the same UTC hour of all days, and the spread the median absolute
+    deviation (MAD), both approximate quantiles; ``robust_z = 0.6745 * (bytes - median) / MAD``
+    and a minute is an anomaly when ``|robust_z| > threshold``. Where the MAD is zero, the mean
+    absolute deviation is used instead, so a flat gateway still flags outliers. Where a gateway is
+    silent in most minutes of an hour, silence is usual: such minutes are left out there.
+    Hours with fewer than ``min_minutes`` minutes to compare are taken together. Traffic of
+    gateways without a name is left out.
     """
     rows = edr.select(
         F.date_trunc("minute", S.EVENT_TIME).alias("minute_start"),
         S.GGSN_IP,
         total_bytes().alias(S.TOTAL),
     )
-    per_minute = join_gateway(rows, gateways).groupBy(S.GGSN_NAME, "minute_start").agg(
-        F.sum(S.TOTAL).alias(S.TONNAGE)
+    shared_dir(edr.sparkSession)
+    active = tonnage_by(join_gateway(rows, gateways), [S.GGSN_NAME, "minute_start"]).checkpoint()
+    active = active.withColumn("_active", F.lit(True))
+    whole_days = active.groupBy(S.GGSN_NAME, utc_date("minute_start")).agg(
+        F.sequence(F.min("minute_start"), F.max("minute_start"), F.expr("INTERVAL 1 MINUTE")).alias("_minutes")
+    )
+    silent = whole_days.select(S.GGSN_NAME, F.explode("_minutes").alias("minute_start")).select(
+        S.GGSN_NAME, "minute_start", F.lit(0).cast("long").alias(S.TONNAGE), F.lit(False).alias("_active")
+    )
+    per_minute = (
+        active.unionByName(silent)
+        .groupBy(S.GGSN_NAME, "minute_start")
+        .agg(F.max("_active").alias("_active"), F.max_by(S.TONNAGE, "_active").alias(S.TONNAGE))
+        .where(F.col(S.TONNAGE).isNotNull())
+        .withColumn("_hour", utc_hour("minute_start"))
+    )
+    hours = per_minute.groupBy(S.GGSN_NAME, "_hour").agg(
+        F.count(F.lit(1)).alias("_minutes"), F.count_if("_active").alias("_active_minutes")
+    )
+    silence_counts = F.col("_active_minutes") * 2 > F.col("_minutes")
+    known = F.when(silence_counts, F.col("_minutes")).otherwise(F.col("_active_minutes"))
+    hours = hours.select(
+        S.GGSN_NAME,
+        "_hour",
+        silence_counts.alias("_silence_counts"),
+        F.when(known >= min_minutes, F.col("_hour")).otherwise(-1).alias("_level"),
     )
-    per_minute = per_minute.where(F.col(S.TONNAGE).isNotNull())
-    centre = per_minute.groupBy(S.GGSN_NAME).agg(
+    keys = [S.GGSN_NAME, "_level"]
+    compared = per_minute.join(hours, [S.GGSN_NAME, "_hour"]).where(F.col("_active") | F.col("_silence_counts"))
+    centre = compared.groupBy(*keys).agg(
         F.percentile_approx(S.TONNAGE, 0.5, 10_000).alias("median_tonnage")
     )
-    dev = per_minute.join(centre, S.GGSN_NAME).withColumn(
+    dev = compared.join(centre, keys).withColumn(
         "_abs_dev", F.abs(F.col(S.TONNAGE) - F.col("median_tonnage"))
     )
-    spread = dev.groupBy(S.GGSN_NAME).agg(
+    spread = dev.groupBy(*keys).agg(
         F.percentile_approx("_abs_dev", 0.5, 10_000).alias("_mad"),
         F.avg("_abs_dev").alias("_meanad"),
     )
-    scored = dev.join(spread, S.GGSN_NAME)
+    scored = dev.join(spread, keys)
     scale = F.when(F.col("_mad") > 0, F.col("_mad") / F.lit(0.6745)).otherwise(
         F.col("_meanad") * F.lit(1.2533)
     )

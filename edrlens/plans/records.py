@@ -9,6 +9,7 @@ otherwise, and none shuffles.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from edrlens import schemas as S
 from edrlens.functions import (
@@ -17,11 +18,20 @@ from edrlens.functions import (
     is_valid_int,
     mime_base,
     parse_text_time,
+    normalize_mime,
     strip_quotes,
     total_bytes,
     url_domain,
+    utc_date,
 )
-from edrlens.operators import join_gateway, join_mime_lookup, with_mime_type
+from edrlens.operators import (
+    broadcast_if_bounded,
+    collect_members,
+    join_gateway,
+    join_mime_lookup,
+    with_mime_type,
+)
+from edrlens.workspace import shared_dir
 
 
 def edr_url_domain(edr: DataFrame) -> DataFrame:
@@ -72,6 +82,88 @@ def edr_mime_join(edr: DataFrame, lookup: DataFrame) -> DataFrame:
     return join_mime_lookup(typed, lookup).select(S.EDR_ID, "mime_type", "category")
 
 
+def one_delivery_of_each(edr: DataFrame) -> DataFrame:
+    """The earliest delivery of every ``edr_id``, and whether it is ``contradictory``.
+
+    It is when several rows share the earliest ``ingest_time`` but differ in any column. Of those
+    rows each task keeps the smallest and the largest, so an id with very many copies gathers
+    nowhere; the two are equal if all are.
+    """
+    others = F.struct(*[c for c in edr.columns if c not in (S.EDR_ID, S.INGEST_TIME)])
+    found = edr.groupBy(S.EDR_ID).agg(
+        F.min(F.struct(F.col(S.INGEST_TIME), others.alias("row"))).alias("_low"),
+        F.max(F.struct(-F.unix_micros(S.INGEST_TIME), others.alias("row"))).alias("_high"),
+    )
+    return found.select(
+        S.EDR_ID,
+        F.col(f"_low.{S.INGEST_TIME}").alias(S.INGEST_TIME),
+        "_low.row.*",
+        (~F.col("_low.row").eqNullSafe(F.col("_high.row"))).alias("contradictory"),
+    )
+
+
+def enriched_transactions(
+    edr: DataFrame, lookup: DataFrame, gateways: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Each transaction once, with its domain, content categories and gateways; and the rest.
+
+    The first result has a row for every ``edr_id`` whose earliest delivery is unambiguous. A
+    transaction without a matching category or gateway has an empty list. The second one holds all
+    deliveries of the other ids. Both carry ``event_date`` (UTC).
+    """
+    shared_dir(edr.sparkSession)
+    first = one_delivery_of_each(edr).checkpoint()  # both results start from it
+    categories = broadcast_if_bounded(
+        lookup.where(F.col("mime").isNotNull()).groupBy(F.col("mime").alias("_mime"))
+        .agg(collect_members("category").alias("_categories"))
+    )
+    names = broadcast_if_bounded(
+        gateways.where(F.col(S.GGSN_IP).isNotNull()).groupBy(F.col(S.GGSN_IP).alias("_ip"))
+        .agg(collect_members(S.GGSN_NAME).alias("_names"))
+    )
+    none = F.array().cast("array<string>")
+    clean = (
+        first.where(~F.col("contradictory"))
+        .join(categories, normalize_mime(S.CONTENT_TYPE) == F.col("_mime"), "left")
+        .join(names, F.col(S.GGSN_IP) == F.col("_ip"), "left")
+        .select(
+            S.EDR_ID, S.EVENT_TIME, S.HOUR, S.MINUTE, S.SUBSCRIBER,
+            url_domain(S.URL).alias(S.DOMAIN),
+            F.coalesce(is_successful_reply(S.REPLY_CODE), F.lit(False)).alias("successful"),
+            F.coalesce("_categories", none).alias("categories"),
+            F.coalesce("_names", none).alias("ggsn_names"),
+            S.DOWNLINK, S.UPLINK,
+            utc_date(S.EVENT_TIME).alias("event_date"),
+        )
+    )
+    ids = broadcast_if_bounded(first.where("contradictory").select(F.col(S.EDR_ID).alias("_id")))
+    contradictory = edr.join(ids, F.col(S.EDR_ID) == F.col("_id"), "left_semi")
+    return clean, contradictory.withColumn("event_date", utc_date(S.EVENT_TIME))
+
+
+ENRICHED_TRANSACTIONS_SQL = r"""
+WITH e AS (SELECT *, RANK() OVER (PARTITION BY edr_id ORDER BY ingest_time) AS delivery FROM edr),
+f AS (SELECT DISTINCT * FROM e WHERE delivery = 1),
+u AS (SELECT *, COUNT(*) OVER (PARTITION BY edr_id) AS versions,
+             regexp_replace(regexp_replace(split_part(lower(http_content_type), ';', 1), '^"', ''), '"$', '') AS mime
+      FROM f),
+l AS (SELECT mime, list_sort(list_distinct(list(category) FILTER (category IS NOT NULL))) AS categories
+      FROM mime_lookup WHERE mime IS NOT NULL GROUP BY 1),
+c AS (SELECT prefix_name, unnest(r.condition) AS cond
+      FROM (SELECT prefix_name, unnest(rule) AS r FROM ggsn_rules)),
+g AS (SELECT cond.prefix_value AS ggsn_ip,
+             list_sort(list_distinct(list(prefix_name) FILTER (prefix_name IS NOT NULL))) AS ggsn_names
+      FROM c WHERE cond.prefix_value IS NOT NULL GROUP BY 1)
+SELECT edr_id, event_time, hour, minute, radius_user_name, split_part(http_url, '/', 3) AS domain_name,
+       COALESCE(regexp_full_match(http_reply_code, '2[0-9][0-9]'), FALSE) AS successful,
+       COALESCE(categories, []) AS categories, COALESCE(ggsn_names, []) AS ggsn_names,
+       transaction_downlink_bytes, transaction_uplink_bytes,
+       CAST(timezone('UTC', event_time) AS DATE) AS event_date
+FROM u LEFT JOIN l USING (mime) LEFT JOIN g USING (ggsn_ip)
+WHERE versions = 1
+"""
+
+
 def edr_gateway_join(edr: DataFrame, gateways: DataFrame) -> DataFrame:
     """Records with the name of every gateway listing their IP (exact match)."""
     rows = edr.select(S.EDR_ID, S.HOUR, S.MINUTE, S.GGSN_IP, S.DOWNLINK, S.UPLINK)

@@ -6,6 +6,7 @@ package on ``--py-files``, or ``python -m edrlens`` locally)::
     --edr-table raw.edr --lookup /ref/http_content_types.csv \\
         --gateways /ref/ggsn.xml --database reports --mode replace
 
+All five reports are written unless ``--reports`` names some of them.
 ``--mode append`` adds every run's rows to the tables; ``--mode replace`` replaces only
 the partitions a run yields, so a rerun or a restart after a failure leaves one copy.
 """
@@ -36,7 +37,10 @@ REPORT_TABLES = {
 def build_reports(
     edr: DataFrame, lookup: DataFrame, gateways: DataFrame, dedupe: str = DEDUPE_RECORDS
 ) -> dict[str, DataFrame]:
-    """The five reports, keyed by their table names (nothing is evaluated yet)."""
+    """The five reports, keyed by their table names (nothing is evaluated yet).
+
+    ``edr`` needs the nine columns of :data:`edrlens.schemas.REPORT_COLUMNS` and no others.
+    """
     return {
         "edr_tonnage_per_domain_table": reports.tonnage_per_domain(edr),
         "edr_tonnage_per_ggsn_table": reports.tonnage_per_gateway(edr, gateways),
@@ -48,23 +52,18 @@ def build_reports(
 
 def write_reports(
     built: dict[str, DataFrame], database: str, mode: str = "append", fmt: str = "parquet"
-) -> list[str]:
-    """Write each report to ``database.<table>``; returns the table names written."""
+) -> dict[str, int]:
+    """Write each report to ``database.<table>``; returns how many rows each table was given."""
     if mode not in ("append", "replace"):
         raise ValueError(f"mode must be 'append' or 'replace', got {mode!r}")
-    written = []
-    for table, report in built.items():
-        name = f"{database}.{table}"
-        if mode == "append":
-            sinks.append_partitioned(report, name, REPORT_TABLES[table], fmt)
-        else:
-            sinks.overwrite_partitions(report, name, REPORT_TABLES[table], fmt)
-        written.append(name)
-    return written
-
-
-def run(spark: SparkSession, argv: Sequence[str] | None = None) -> list[str]:
-    """Parse command-line arguments, build the reports and write them."""
+    write = sinks.append_partitioned if mode == "append" else sinks.overwrite_partitions
+    return {
+        table: write(report, f"{database}.{table}", REPORT_TABLES[table], fmt) for table, report in built.items()
+    }
+
+
+def run(spark: SparkSession, argv: Sequence[str] | None = None) -> dict[str, int]:
+    """Parse command-line arguments and write the chosen reports; returns the rows of each table."""
     parser = argparse.ArgumentParser(prog="edrlens", description=__doc__.splitlines()[0])
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--edr-table", help="catalog table holding the EDRs")
@@ -73,17 +72,20 @@ def run(spark: SparkSession, argv: Sequence[str] | None = None) -> list[str]:
     parser.add_argument("--lookup", required=True, help="headerless MIME lookup CSV")
     parser.add_argument("--gateways", required=True, help="gateway rule XML file")
     parser.add_argument("--database", required=True, help="database of the report tables")
+    parser.add_argument("--reports", nargs="+", choices=list(REPORT_TABLES), default=list(REPORT_TABLES),
+                        help="tables to write; all by default")
     parser.add_argument("--mode", choices=["append", "replace"], default="append")
     parser.add_argument("--format", default="parquet", help="table format, e.g. parquet or orc")
     parser.add_argument("--dedupe", choices=["records", "lookup"], default=DEDUPE_RECORDS)
     args = parser.parse_args(argv)
 
     if args.edr_table:
-        edr = scan_table(spark, args.edr_table, S.EDR_COLUMNS)
+        edr = scan_table(spark, args.edr_table)
     else:
         edr = read_edr(spark, args.edr_path, args.edr_format)
     lookup = read_lookup_csv(spark, args.lookup)
     gateways = gateway_map(read_gateway_xml(spark, args.gateways))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {args.database}")
     built = build_reports(edr, lookup, gateways, args.dedupe)
+    built = {table: built[table] for table in args.reports}
     return write_reports(built, args.database, args.mode, args.format)

@@ -45,8 +45,15 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/edrlens-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def run_database(spark: SparkSession, name: str) -> str:
-    """Create a database for one run of job ``name``, stored in a fresh run folder."""
+def run_database(spark: SparkSession, name: str, database: str | None = None) -> str:
+    """The database that a run of job ``name`` writes to.
+
+    That is ``database``, created if need be, so that later runs find its tables; by default it is
+    a new one, stored in a fresh run folder.
+    """
+    if database is not None:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        return database
     safe = re.sub(r"[^a-z0-9_]", "_", name.lower())
     db = f"edrlens_{safe}_{uuid.uuid4().hex[:12]}"
     location = new_run_dir(spark, name)

@@ -85,6 +85,8 @@ CASES = {
     "unmapped_gateway_ips": (jobs.unmapped_gateway_ips, audits.UNMAPPED_GATEWAY_IPS_SQL),
     "mime_lookup_conflicts": (jobs.mime_lookup_conflicts, audits.MIME_LOOKUP_CONFLICTS_SQL),
     "duplicate_ip_gateways": (jobs.duplicate_ip_gateways, audits.DUPLICATE_IP_GATEWAYS_SQL),
+    "edr_enriched_store": (jobs.edr_enriched_store, records.ENRICHED_TRANSACTIONS_SQL),
+    "report_reconciliation": (jobs.report_reconciliation, audits.REPORT_RECONCILIATION_SQL),
     "edr_validation_quarantine": (
         jobs.edr_validation_quarantine,
         audits.EDR_VALIDATION_QUARANTINE_SQL,

@@ -5,12 +5,13 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from edrlens import jobs, schemas as S
 from edrlens.functions import total_bytes, url_domain
 from edrlens.operators import gateway_map
-from edrlens.plans import graph, learn, usage
+from edrlens.plans import approx, graph, learn, usage
 
 
 def test_gateway_components_match_a_direct_search(spark):
@@ -165,3 +166,38 @@ def test_anomalies_flag_an_injected_spike(spark, sf0001):
     spike = edr.where(F.col(S.GGSN_IP) == ip).limit(1).withColumn(S.DOWNLINK, F.lit(10**12))
     flagged = learn.gateway_traffic_anomalies(edr.unionByName(spike), gateways).where("is_anomaly")
     assert flagged.where(f"tonnage >= {10**12}").count() >= 1
+
+
+def test_an_outage_is_flagged_and_usual_silence_is_not(spark):
+    import datetime
+
+    # Made-up traffic: gateway A carries about 1,000 bytes in every minute but for five in which it
+    # is down; gateway B sends only every tenth minute.
+    start = datetime.datetime(2026, 11, 2, 10, 0, tzinfo=datetime.timezone.utc)
+    rows = [(start + datetime.timedelta(minutes=m), "a", 1000 + m % 7, 0) for m in range(120) if not 80 <= m < 85]
+    rows += [(start + datetime.timedelta(minutes=m), "b", 500 + m % 3, 0) for m in range(0, 120, 10)]
+    edr = spark.createDataFrame(
+        rows, "event_time timestamp, ggsn_ip string, transaction_downlink_bytes long, transaction_uplink_bytes long"
+    )
+    gateways = spark.createDataFrame([("A", "a"), ("B", "b")], "ggsn_name string, ggsn_ip string")
+    found = learn.gateway_traffic_anomalies(edr, gateways)
+    flagged = found.where("is_anomaly").select("ggsn_name", "tonnage", F.unix_timestamp("minute_start").alias("t")).collect()
+    down = [int(start.timestamp()) + 60 * m for m in range(80, 85)]
+    assert sorted((r.ggsn_name, r.tonnage, r.t) for r in flagged) == [("A", 0, t) for t in down]
+
+
+@pytest.mark.parametrize("plan", ["heavy subscribers", "clusters"])
+def test_the_records_are_read_once(spark, sf0001, plan):
+    edr, reads = jobs.load_edr(spark, sf0001), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    counted = edr.mapInArrow(count, edr.schema)
+    if plan == "clusters":
+        learn.subscriber_usage_clusters(counted, jobs.load_lookup(spark, sf0001)).collect()
+    else:
+        approx.approx_heavy_subscribers(counted).collect()
+    assert reads.value == edr.count()
