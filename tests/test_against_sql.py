@@ -131,7 +131,8 @@ def test_query_matches_sql(spark, sf0001, name):
         "unmapped_gateway_ips", "mime_lookup_conflicts", "duplicate_ip_gateways",
         "edr_validation_quarantine", "scan_csv_lookup", "hourly_traffic_summary",
         "late_edr_report", "reply_classes_per_minute", "top_domains_per_gateway",
-        "content_type_overall_share", "gateway_share_of_minute",
+        "content_type_overall_share", "gateway_share_of_minute", "edr_enriched_store",
+        "report_reconciliation",
     ],
 )
 def test_query_matches_sql_on_odd_rows(spark, odd_dir, name):
