@@ -32,6 +32,7 @@ from edrlens.llm.byte_bpe import read_tokenizer, shared_encoder
 BLOCK = 2048
 _SLOTS = 2048
 _LENGTHS = 32  # ids have fewer than 32 bits
+_ROWS = np.arange(_LENGTHS + 1, dtype=np.uint8)[:, None]
 _U = np.uint64
 _TOP, _BOTTOM = _U(1 << 48), _U(1 << 32)
 
@@ -39,13 +40,15 @@ _TOP, _BOTTOM = _U(1 << 48), _U(1 << 32)
 class _Models:
     """What each of the blocks has learned so far."""
 
-    def __init__(self, blocks: int):
+    def __init__(self, blocks: int, block: int):
         self.lane = np.arange(blocks) * _SLOTS
         self.after_two = np.full(blocks * _SLOTS, -1, np.int32)
         self.after_one = np.full(blocks * _SLOTS, -1, np.int32)
         self.trust_two = np.full(blocks, 1024, np.int64)  # of 4096
         self.trust_one = np.full(blocks, 1024, np.int64)
-        self.lengths = np.ones((blocks, _LENGTHS), np.int64)
+        # How often ids of each length or a shorter one came, from none up; blocks lie side by side.
+        counts = np.arange(_LENGTHS + 1, dtype=np.min_scalar_type(16 * block + _LENGTHS))
+        self.up_to = np.repeat(counts[:, None], blocks, axis=1)
         self.one = np.zeros(blocks, np.int64)
         self.two = np.zeros(blocks, np.int64)
 
@@ -67,8 +70,9 @@ class _Models:
         self.trust_one[:live] += np.where(asked, (np.where(hit_one[:live], 3968, 64) - self.trust_one[:live]) >> 4, 0)
         self.after_two[self.slot_two[:live]] = ids[:live]
         self.after_one[self.slot_one[:live]] = ids[:live]
-        coded = np.flatnonzero(~hit_two[:live] & ~hit_one[:live])
-        self.lengths[coded, length[coded]] += 16
+        first = np.where(hit_two | hit_one, _LENGTHS, length).astype(np.uint8)
+        first[live:] = _LENGTHS
+        self.up_to += (_ROWS > first).view(np.uint8) << np.uint8(4)
         self.two, self.one = self.one, ids.astype(np.int64)
 
 
@@ -93,7 +97,7 @@ def compress(ids: np.ndarray, block: int = BLOCK) -> tuple[bytes, np.ndarray]:
     grid = np.zeros((blocks, block), np.int32)
     grid.ravel()[: len(ids)] = ids
     grid = np.ascontiguousarray(grid.T)
-    models = _Models(blocks)
+    models = _Models(blocks, block)
     low, width = np.zeros(blocks, _U), np.full(blocks, (1 << 64) - 1, _U)
     out, used = np.zeros((blocks, 3 * block + 8), np.uint16), np.zeros(blocks, np.int64)
 
@@ -123,11 +127,11 @@ def compress(ids: np.ndarray, block: int = BLOCK) -> tuple[bytes, np.ndarray]:
         width[:live] = (part * size.astype(_U))[:live]
         rest = np.flatnonzero(coded)
         if len(rest):
-            sums = np.cumsum(models.lengths[rest], axis=1)
-            chosen, seen = length[rest], models.lengths[rest, length[rest]]
-            unit = width[rest] // sums[:, -1].astype(_U)
-            low[rest] += unit * (sums[np.arange(len(rest)), chosen] - seen).astype(_U)
-            width[rest] = unit * seen.astype(_U)
+            chosen = length[rest]
+            below, up_to = models.up_to[chosen, rest], models.up_to[chosen + 1, rest]
+            unit = width[rest] // models.up_to[-1, rest].astype(_U)
+            low[rest] += unit * below.astype(_U)
+            width[rest] = unit * (up_to - below).astype(_U)
         move_on()
         if len(rest):
             bits = np.maximum(length[rest] - 1, 0)
@@ -150,7 +154,7 @@ def decompress(data: bytes, sizes: np.ndarray, count: int, block: int = BLOCK) -
         return np.zeros(0, np.int32)
     words = np.r_[np.frombuffer(data, "<u2").astype(_U), np.zeros(4, _U)]
     place = (np.cumsum(sizes) - sizes) // 2
-    models = _Models(blocks)
+    models = _Models(blocks, block)
     low, width, code = np.zeros(blocks, _U), np.full(blocks, (1 << 64) - 1, _U), np.zeros(blocks, _U)
     for _ in range(4):
         code = (code << _U(16)) | words[place]
@@ -184,13 +188,13 @@ def decompress(data: bytes, sizes: np.ndarray, count: int, block: int = BLOCK) -
         length = np.zeros(blocks, np.int64)
         rest = np.flatnonzero(coded)
         if len(rest):
-            sums = np.cumsum(models.lengths[rest], axis=1)
-            unit = width[rest] // sums[:, -1].astype(_U)
-            spot = ((code[rest] - low[rest]) // unit).astype(np.int64)
-            chosen = (sums <= spot[:, None]).sum(axis=1)
-            seen = models.lengths[rest, chosen]
-            low[rest] += unit * (sums[np.arange(len(rest)), chosen] - seen).astype(_U)
-            width[rest] = unit * seen.astype(_U)
+            unit = width[rest] // models.up_to[-1, rest].astype(_U)
+            spot = np.zeros(blocks, models.up_to.dtype)
+            spot[rest] = (code[rest] - low[rest]) // unit
+            chosen = (models.up_to[1:] <= spot).view(np.uint8).sum(axis=0, dtype=np.uint8)[rest].astype(np.int64)
+            below, up_to = models.up_to[chosen, rest], models.up_to[chosen + 1, rest]
+            low[rest] += unit * below.astype(_U)
+            width[rest] = unit * (up_to - below).astype(_U)
             length[rest] = chosen
         move_on()
         if len(rest):
