@@ -11,9 +11,6 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from edrlens.llm import text_arrays
 
-#: Holds the text while a batch is processed, so that kept columns may have any name.
-_TEXT = "__text_to_scan"
-
 
 def map_texts(
     documents: DataFrame,
@@ -37,7 +34,7 @@ def map_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
         for batch in batches:
-            texts = batch.column(batch.schema.get_field_index(_TEXT))
+            texts = batch.column(len(kept))
             _, offsets = text_arrays.utf8_column(texts)
             for first, last in text_arrays.slices(offsets, slice_bytes):
                 made = compute(texts.slice(first, last - first))
@@ -47,5 +44,6 @@ def map_texts(
                 ]
                 yield pa.RecordBatch.from_arrays(columns, names=[*kept, *added])
 
-    source = documents.select(*(documents[f"`{c}`"] for c in kept), documents[f"`{text}`"].cast("string").alias(_TEXT))
-    return source.mapInArrow(run, schema)
+    # Columns go by their place, so that their names may be anything.
+    columns = [*(documents[f"`{c}`"] for c in kept), documents[f"`{text}`"].cast("string")]
+    return documents.select(*(c.alias(f"c{i}") for i, c in enumerate(columns))).mapInArrow(run, schema)

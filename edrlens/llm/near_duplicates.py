@@ -13,11 +13,9 @@ spreads over many tasks. Equal texts are one text from the start and cost nothin
 
 from __future__ import annotations
 
-from hashlib import blake2b
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,12 +49,10 @@ def _prefixes(texts: pa.Array, words: int, trees: int, length: int) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.cumsum(counts, dtype=np.int32)), pa.array(found.ravel().view(np.int64)))
 
 
-def _text_key(texts: pa.Array) -> list[int | None]:
-    """A 64-bit digest of each text; NULL for NULL."""
-    return [
-        None if t is None else int.from_bytes(blake2b(t.encode(), digest_size=8).digest(), "little", signed=True)
-        for t in texts.to_pylist()
-    ]
+def _text_key(text: str) -> Column:
+    """A 64-bit digest of the text; NULL for NULL."""
+    value = F.col(f"`{text}`").cast("string")
+    return F.when(value.isNotNull(), F.xxhash64(value))
 
 
 def _grams(texts: pa.Array, words: int) -> list[bytes]:
@@ -118,34 +114,22 @@ def _verify_block(threshold: float):
     return verify
 
 
-def join_similar_texts(
-    documents: DataFrame,
-    words: int = 5,
-    threshold: float = 0.8,
-    recall: float = 0.999,
-    trees: int = 14,
-    block: int = 64,
-    doc_id: str = "doc_id",
-    text: str = "text",
+def _classify(
+    documents: DataFrame, words: int, threshold: float, recall: float, trees: int, block: int, doc_id: str, text: str
 ) -> DataFrame:
-    """One row per document: ``class_id``, ``n_links`` and ``n_copies``.
+    """Per row: its ``id`` and text key ``node``, its class and counts, and whether it stands for its class.
 
-    Two different texts are linked if the Jaccard similarity of their sets of ``words``-word
-    runs is at least ``threshold``; a text with fewer words counts as one run. ``n_links`` is
-    the number of different texts linked to the document's text, ``n_copies`` the number of
-    rows with exactly its text. Links join texts into classes, named after their smallest
-    ``doc_id``. Texts without words link to nothing, but equal ones share a class. A NULL text
-    is a class of its own with no links and no copies.
+    Rows that repeat both id and text stand for it together. NULL ids come last.
     """
     spark = documents.sparkSession
     length = prefix_length(threshold, recall, trees)
-    added = {"node": T.LongType(), "prefixes": T.ArrayType(T.LongType())}
+    source = documents.select(F.col(f"`{doc_id}`").alias("id"), _text_key(text).alias("node"), F.col(f"`{text}`").alias("text"))
 
     def sign():
-        return lambda texts: {"node": _text_key(texts), "prefixes": _prefixes(texts, words, trees, length)}
+        return lambda texts: {"prefixes": _prefixes(texts, words, trees, length)}
 
     path = new_run_dir(spark, "near-duplicates")
-    map_texts(documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text")), sign, added, ["id"]).write.parquet(path)
+    map_texts(source, sign, {"prefixes": T.ArrayType(T.LongType())}, ["id", "node"]).write.parquet(path)
     signed = spark.read.parquet(path)
     texts = signed.where("node is not null").groupBy("node").agg(
         F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n_copies"), F.first("prefixes").alias("prefixes")
@@ -158,15 +142,13 @@ def join_similar_texts(
     placed = (
         candidates.join(sizes, "component").join(texts.select("node", "first_id"), "node")
         .withColumn("blocks", F.ceil(F.col("n") / block).cast("int"))
-        .select("node", "component", "blocks", F.col("first_id").alias("id"), F.pmod(F.hash("node"), F.col("blocks")).alias("at"))
+        .select(F.col("node").alias("own"), "component", "blocks", "first_id", F.pmod(F.hash("node"), F.col("blocks")).alias("at"))
     )
-    source = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(placed, "id")
-    keep = ["node", "component", "blocks", "at"]
-    # Ids may repeat with other texts, so the text's own key decides.
+    # Of each text, only the rows with its first id are read again.
+    chosen = source.join(placed, (F.col("node") == F.col("own")) & F.col("id").eqNullSafe(F.col("first_id")))
     whole = map_texts(
-        source, lambda: lambda t: {"grams": _grams(t, words), "own": _text_key(t)},
-        {"grams": T.BinaryType(), "own": T.LongType()}, keep,
-    ).where("own = node").dropDuplicates(["node"])
+        chosen, lambda: lambda t: {"grams": _grams(t, words)}, {"grams": T.BinaryType()}, ["node", "component", "blocks", "at"]
+    ).dropDuplicates(["node"])
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     paired = whole.select("node", "component", "at", "grams", other.alias("other")).select(
         "node", "component", "grams", F.least("at", "other").alias("left"), F.greatest("at", "other").alias("right"), (F.col("at") > F.col("other")).alias("second")
@@ -184,22 +166,64 @@ def join_similar_texts(
         texts.select("node", "first_id", "n_copies").join(joined, "node", "left").join(links, "node", "left")
         .withColumn("class", F.coalesce("class", "node"))
     )
-    smallest = named.groupBy("class").agg(F.min("first_id").alias("class_id"))
-    classes = named.join(smallest, "class").select("node", "class_id", "n_links", "n_copies")
+    order = F.struct(F.col("first_id").isNull(), F.col("first_id").alias("id"), F.col("node").alias("node"))
+    heads = named.groupBy("class").agg(F.min(order).alias("head"))
+    classes = named.join(heads, "class").select("node", "first_id", "head", "n_links", "n_copies")
+    stands = (F.col("node") == F.col("head.node")) & F.col("id").eqNullSafe(F.col("first_id"))
     return signed.select("id", "node").join(classes, "node", "left").select(
-        F.col("id").alias(doc_id),
-        F.coalesce("class_id", "id").alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        F.coalesce("n_copies", F.lit(0)).alias("n_copies"),
+        "id", "node", F.coalesce("head.id", "id").alias("class_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("n_copies", F.lit(0)).alias("n_copies"), stands.alias("stands"),
     )
 
 
-def keep_one_per_class(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
+def join_similar_texts(
+    documents: DataFrame,
+    words: int = 5,
+    threshold: float = 0.8,
+    recall: float = 0.999,
+    trees: int = 14,
+    block: int = 64,
+    doc_id: str = "doc_id",
+    text: str = "text",
+) -> DataFrame:
+    """One row per document: ``class_id``, ``n_links`` and ``n_copies``.
+
+    Two different texts are linked if the Jaccard similarity of their sets of ``words``-word
+    runs is at least ``threshold``; a text with fewer words counts as one run. ``n_links`` is
+    the number of different texts linked to the document's text, ``n_copies`` the number of
+    rows with exactly its text. Links join texts into classes, named after their smallest
+    ``doc_id``, NULL if all are. Texts without words link to nothing, but equal ones share a class. A NULL text
+    is a class of its own with no links and no copies.
+    """
+    found = _classify(documents, words, threshold, recall, trees, block, doc_id, text)
+    return found.select(F.col("id").alias(doc_id), "class_id", "n_links", "n_copies")
+
+
+def keep_one_per_class(
+    documents: DataFrame,
+    words: int = 5,
+    threshold: float = 0.8,
+    recall: float = 0.999,
+    trees: int = 14,
+    block: int = 64,
+    doc_id: str = "doc_id",
+    text: str = "text",
+) -> DataFrame:
     """``documents`` with one row for each class of near duplicates: the one with the smallest id.
 
-    Ids must be unique; of rows that repeat an id, one stays. Rows with a NULL text all stay.
-    Columns stay as they are. ``options`` go to :func:`join_similar_texts`.
+    Rows that repeat an id with another text are documents of their own. Of rows that repeat
+    both, one stays. A row with a NULL id stays only if its class has no other. Rows with a
+    NULL text all stay. Columns stay as they are. See :func:`join_similar_texts` for the options.
     """
-    classes = join_similar_texts(documents, doc_id=doc_id, text=text, **options)
-    gone = classes.where(F.col(doc_id) != F.col("class_id")).select(F.col(doc_id).alias("__gone")).distinct()
-    return documents.join(gone, F.col(f"`{doc_id}`") == F.col("__gone"), "left_anti")
+    spark, path = documents.sparkSession, new_run_dir(documents.sparkSession, "near-duplicates")
+    found = _classify(documents, words, threshold, recall, trees, block, doc_id, text).where("node is not null")
+    rows = found.groupBy("id", "node").agg(F.first("stands").alias("__stands"), F.count(F.lit(1)).alias("n"))
+    surplus = rows.where("n > 1 or not __stands").select(F.col("id").alias("__id"), F.col("node").alias("__node"), "__stands")
+    surplus.write.parquet(path)
+    surplus = spark.read.parquet(path)
+    same = F.col(f"`{doc_id}`").eqNullSafe(F.col("__id")) & (_text_key(text) == F.col("__node"))
+    kept = documents.join(surplus, same, "left_anti")
+    repeated = surplus.where("__stands")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(documents.join(repeated, same, "left_semi").dropDuplicates([doc_id, text]))

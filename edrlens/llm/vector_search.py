@@ -97,9 +97,12 @@ def top_k(
 
     Both tables have ``vec_id`` and ``vector`` (doubles that hold whole numbers, so scores are
     exact up to 2**53). A query does not find its own id. Ties go to the smaller ``vec_id``. A
-    query with fewer than ``k`` others gets all of them. Empty tables give no rows.
+    query with fewer than ``k`` others gets all of them. Rows with a NULL ``vec_id`` or vector
+    take no part, and a query row that comes twice counts once. Empty tables give no rows.
     """
     spark, result = vectors.sparkSession, "query_id long, vec_id long, score double"
+    vectors = vectors.dropna(subset=["vec_id", "vector"])
+    queries = queries.dropna(subset=["vec_id", "vector"]).dropDuplicates(["vec_id", "vector"])
     same = Window.partitionBy("vector").orderBy("vec_id")
     kept_path, index_path = new_run_dir(spark, "vectors"), new_run_dir(spark, "vector-index")
     vectors.withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1).drop("copy").write.parquet(kept_path)
@@ -155,7 +158,7 @@ def top_k(
                 least = np.partition(scores, scores.shape[1] - k, axis=1)[:, -k] if scores.shape[1] >= k else np.full(len(ids), -np.inf)
                 yield pa.RecordBatch.from_pylist([{"block": int(ids[0]), "query_ids": ids.tobytes(), "points": points.tobytes(), "least": least.tobytes()}], _QUERIES)
 
-    blocks = queries.select("vec_id", "vector").where("vec_id is not null").mapInArrow(pack, "block long, query_ids binary, points binary, least binary")
+    blocks = queries.select("vec_id", "vector").mapInArrow(pack, "block long, query_ids binary, points binary, least binary")
     # The query set against all rows: each part of the queries meets each shard of the index once.
     parts = -(-queries.count() // queries_at_once)
     meetings = blocks.withColumn("part", F.pmod(F.hash("block"), F.lit(max(parts, 1)))).crossJoin(index.select(F.col("shard").alias("meets")).distinct())
