@@ -30,7 +30,7 @@ from edrlens.llm.byte_bpe import read_tokenizer, shared_encoder
 
 #: Ids per block.
 BLOCK = 2048
-_SLOTS = 2048
+_SLOTS = 2048  # a power of two
 _LENGTHS = 32  # ids have fewer than 32 bits
 _ROWS = np.arange(_LENGTHS + 1, dtype=np.uint8)[:, None]
 _U = np.uint64
@@ -54,8 +54,8 @@ class _Models:
 
     def predict(self):
         """Predicted ids of order 2 and 1, and the code space of each of 4096 parts."""
-        self.slot_one = self.lane + ((self.one * 40503) >> 4) % _SLOTS
-        self.slot_two = self.lane + ((self.one * 40503 + self.two * 30011) >> 3) % _SLOTS
+        self.slot_one = self.lane + (((self.one * 40503) >> 4) & (_SLOTS - 1))
+        self.slot_two = self.lane + (((self.one * 40503 + self.two * 30011) >> 3) & (_SLOTS - 1))
         two, one = self.after_two[self.slot_two], self.after_one[self.slot_one]
         space_two = np.where(two >= 0, self.trust_two, 0)
         space_one = np.where((one >= 0) & (one != two), ((4096 - space_two) * self.trust_one) >> 12, 0)
