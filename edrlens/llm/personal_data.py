@@ -7,9 +7,11 @@ entity e and a term t the corpus gives, in documents, how often each occurs and
 t stands near e. The disclosure of t is its pointwise mutual information with e as a share
 of the information in e itself::
 
-    log2(n(e,t) * N / (n(e) * n(t))) / log2(N / n(e))
+    log2(m * N / (n(e) * n(t))) / log2(N / n(e)),  m = n(e,t) * (1 - 2 ** -n(e,t))
 
-It is 1 where t occurs only near e. Terms at or above ``remove_at`` are to be removed, those
+It nears 1 where t occurs only near e. The factor allows for small counts: one meeting may as
+well be chance and counts half, and each further one halves that doubt. Most personal data
+occurs in one or two documents, so no number of meetings is too small to count. Terms at or above ``remove_at`` are to be removed, those
 at or above ``generalise_at`` to be replaced by something more general.
 """
 
@@ -141,15 +143,14 @@ def scan_personal_data(
     context: int = 5,
     generalise_at: float = 0.8,
     remove_at: float = 0.95,
-    min_documents: int = 3,
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
     """Per document the ``spans`` of personal data: start, kind and end in characters.
 
-    A term counts as revealing only if it stands near the entity in ``min_documents``
-    documents or more, since one meeting says nothing about a corpus. NULL and empty texts
-    have an empty list. Rows stay apart even if ids repeat.
+    A term beside an entity of a single document can be revealing too, once the corpus is large
+    enough to show that both are rare. NULL and empty texts have an empty list. Rows stay apart
+    even if ids repeat.
     """
     spark = documents.sparkSession
 
@@ -175,9 +176,9 @@ def scan_personal_data(
     pairs = (
         near.groupBy("entity", "term", "row_key").agg(F.lit(1).alias("one"))
         .groupBy("entity", "term").agg(F.count("one").alias("n_pair"))
-        .where(F.col("n_pair") >= min_documents)
     )
-    shared = F.log2(F.col("n_pair") * F.lit(float(total)) / (F.col("n_entity") * F.col("n_term")))
+    met = F.col("n_pair") * (1 - F.pow(F.lit(2.0), -F.col("n_pair")))
+    shared = F.log2(met * F.lit(float(total)) / (F.col("n_entity") * F.col("n_term")))
     disclosure = shared / F.log2(F.lit(float(total)) / F.col("n_entity"))
     revealing = (
         pairs.join(entities, "entity").join(_term_counts(documents, text), "term")
