@@ -91,24 +91,15 @@ def _near_terms(text: str, spans, context: int) -> list[dict]:
     or of fewer than three characters.
     """
     terms = []
-    reach = 32 * context
+    # The whole text is cut into words, since any number of other characters may stand between them.
+    raw, offsets = text_arrays.utf8_column(pa.array([text], pa.string()))
+    words = text_arrays.find_words(raw, offsets)
+    lengths = np.r_[0, np.cumsum((raw & 0xC0) != 0x80)]  # characters before each byte
+    begins, ends = lengths[words.start], lengths[words.end]
     for start, _, end in spans:
-        # Only the neighbourhood is cut into words; it starts and ends at a word's edge.
-        low, high = max(0, start - reach), min(len(text), end + reach)
-        around = text[low:high]
-        data = pa.array([around], pa.string())
-        raw, offsets = text_arrays.utf8_column(data)
-        words = text_arrays.find_words(raw, offsets)
-        if not len(words.hash):
-            continue
-        lengths = np.cumsum((raw & 0xC0) != 0x80)  # characters up to each byte
-        begins = np.where(words.start > 0, lengths[np.maximum(words.start - 1, 0)], 0) + low
-        ends = lengths[words.end - 1] + low
-        whole = ((begins > low) | (low == 0)) & ((ends < high) | (high == len(text)))
-        before = np.flatnonzero(whole & (ends <= start))[-context:]
-        after = np.flatnonzero(whole & (begins >= end))[:context]
+        before, after = int(np.searchsorted(ends, start, "right")), int(np.searchsorted(begins, end))
         entity = _entity(text, start, end)
-        for i in [*before.tolist(), *after.tolist()]:
+        for i in [*range(max(0, before - context), before), *range(after, min(after + context, len(begins)))]:
             a, b = int(begins[i]), int(ends[i])
             if b - a >= 3 and text[a:b].isalpha() and not any(a < e and b > s for s, _, e in spans):
                 terms.append({"entity": entity, "term": int(words.hash[i].view(np.int64)), "start": a, "end": b})
