@@ -103,9 +103,11 @@ def top_k(
     spark, result = vectors.sparkSession, "query_id long, vec_id long, score double"
     vectors = vectors.dropna(subset=["vec_id", "vector"])
     queries = queries.dropna(subset=["vec_id", "vector"]).dropDuplicates(["vec_id", "vector"])
-    same = Window.partitionBy("vector").orderBy("vec_id")
+    # Of equal vectors a result can hold the k + 1 smallest ids, one of them the query's own, and k rows of each.
+    same, again = Window.partitionBy("vector").orderBy("vec_id"), Window.partitionBy("vector", "vec_id").orderBy("vec_id")
     kept_path, index_path = new_run_dir(spark, "vectors"), new_run_dir(spark, "vector-index")
-    vectors.withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1).drop("copy").write.parquet(kept_path)
+    first_ids = vectors.withColumn("copy", F.dense_rank().over(same)).where(F.col("copy") <= k + 1)
+    first_ids.withColumn("copy", F.row_number().over(again)).where(F.col("copy") <= k).drop("copy").write.parquet(kept_path)
     kept = spark.read.parquet(kept_path)
     square = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)
     facts = kept.agg(F.max(square).alias("square"), F.max(F.size("vector")).alias("width")).first()

@@ -73,6 +73,12 @@ def test_top_vectors_match_all_scores(spark):
     assert [tuple(r) for r in found.orderBy("query_id", "rank").collect()] == want
 
 
+def test_equal_vectors_with_repeated_ids_all_count(spark):
+    vectors = spark.createDataFrame([(i, [1.0, 2.0]) for i in (1, 1, 2, 2, 3, 4, 5)] + [(9, [0.0, 1.0])], "vec_id long, vector array<double>")
+    found = vector_search.top_k(vectors, vectors.where("vec_id = 1"), k=5).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(2, 5), (2, 5), (3, 5), (4, 5), (5, 5)]
+
+
 def test_few_and_no_vectors(spark):
     table = spark.createDataFrame([(0, [1.0, 0.5]), (1, [0.5, 0.5])], "vec_id long, embedding array<float>")
     vectors = vector_search.whole_vectors(table)
