@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from edrlens.llm import text_arrays
 from edrlens.llm.columns import map_texts
+from edrlens.workspace import new_run_dir
 
 _TABLE_BITS = 24
 _PAIR = np.uint64(0xD6E8FEB86659FD93)
@@ -214,14 +215,83 @@ def find_passages(texts: pa.Array, automaton: ItemAutomaton) -> list[Found]:
     return found
 
 
-def _automaton(benchmark: DataFrame, window: int, item_id: str, text: str, max_bytes: int):
-    """Build the automaton from a benchmark of proven size and send it to the tasks."""
+def _item_groups(benchmark: DataFrame, item_id: str, text: str, pass_bytes: int, max_bytes: int | None) -> list | Iterator[list]:
+    """The items in groups of up to ``pass_bytes``, one group at a time; a longer item has its own."""
     items = benchmark.select(F.col(item_id).alias("item"), F.col(text).cast("string").alias("text"))
     size = items.agg(F.sum(F.octet_length("text") + F.lit(8))).first()[0] or 0
-    if size > max_bytes:
-        raise ValueError(f"the test items hold {size} bytes, more than {max_bytes}; decontaminate in several passes")
-    rows = [(r.item, r.text) for r in items.toLocalIterator()]
-    return benchmark.sparkSession.sparkContext.broadcast(ItemAutomaton(rows, window))
+    if max_bytes is not None and size > max_bytes:
+        raise ValueError(f"the test items hold {size} bytes, more than {max_bytes}; without this limit they take several passes")
+    rows = ((r.item, r.text) for r in items.dropna(subset=["text"]).toLocalIterator())
+    return [list(rows)] if size <= pass_bytes else _grouped(rows, pass_bytes)
+
+
+def _grouped(rows: Iterable[tuple[object, str]], pass_bytes: int) -> Iterator[list[tuple[object, str]]]:
+    group, size = [], 0
+    for item, text in rows:
+        own = len(text.encode()) + 8
+        if group and size + own > pass_bytes:
+            yield group
+            group, size = [], 0
+        group.append((item, text))
+        size += own
+    yield group
+
+
+_HIT = T.StructType([T.StructField(c, T.LongType()) for c in ("start", "end", "first_byte", "last_byte")])
+
+
+@F.udf(T.ArrayType(_HIT))
+def _merge(hits):
+    """Hit ranges of several passes in order, with those that touch or overlap made one."""
+    merged = []
+    for start, end, first, last in sorted(map(tuple, hits or ())):
+        if merged and start <= merged[-1][1]:
+            merged[-1] = (merged[-1][0], max(end, merged[-1][1]), merged[-1][2], max(last, merged[-1][3]))
+        else:
+            merged.append((start, end, first, last))
+    return merged
+
+
+def _scan_in_passes(documents: DataFrame, groups: Iterable[list], window: int, text: str, item_type: T.DataType) -> DataFrame:
+    """``documents`` with ``__n_words``, ``__hits`` and ``__items`` of all groups of test items.
+
+    Each pass is written before the next begins, so tasks hold the automaton of one group only.
+    """
+    spark = documents.sparkSession
+    context, path, paths = spark.sparkContext, new_run_dir(spark, "documents"), []
+    documents.withColumn("__row", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    added = {"__n_words": T.LongType(), "__hits": T.ArrayType(_HIT), "__items": T.ArrayType(item_type)}
+
+    def scan(shared):
+        def compute(texts):
+            found = find_passages(texts, shared.value)
+            hits = [[dict(zip(_HIT.names, r + b, strict=True)) for r, b in zip(f.ranges, f.bytes, strict=True)] for f in found]
+            return {"__n_words": [f.n_words for f in found], "__hits": hits, "__items": [list(f.items) for f in found]}
+
+        return compute
+
+    for number, group in enumerate(groups):
+        shared = context.broadcast(ItemAutomaton(group, window))
+        found = map_texts(numbered, lambda shared=shared: scan(shared), added, ["__row"], text)
+        paths.append(new_run_dir(spark, "benchmark-hits"))
+        # The first pass also counts the words of documents without a hit.
+        (found if number == 0 else found.where(F.size("__hits") > 0)).write.parquet(paths[-1])
+        shared.destroy()
+    hits = spark.read.parquet(*paths).groupBy("__row").agg(
+        F.max("__n_words").alias("__n_words"), _merge(F.flatten(F.collect_list("__hits"))).alias("__hits"),
+        F.array_distinct(F.flatten(F.collect_list("__items"))).alias("__items"),
+    )
+    return numbered.join(hits, "__row").drop("__row")
+
+
+def _cut(value: str, spans: Iterable[tuple[int, int]]) -> str:
+    """The text without these ranges of its bytes."""
+    raw, at, parts = value.encode(), 0, []
+    for a, b in spans:
+        parts.append(raw[at:a])
+        at = b
+    return b"".join([*parts, raw[at:]]).decode()
 
 
 def scan_for_benchmark(
@@ -232,16 +302,23 @@ def scan_for_benchmark(
     text: str = "text",
     item_id: str = "item_id",
     item_text: str = "text",
-    max_benchmark_bytes: int = 64 << 20,
+    max_benchmark_bytes: int | None = None,
+    pass_bytes: int = 64 << 20,
 ) -> DataFrame:
     """Per document: ``n_words``, the hit word ``ranges`` and the ``items`` they come from.
 
     NULL and empty texts have no words. NULL, empty and repeated items are fine; an item
     without words never hits, and repeated items each count. Without items nothing is hit.
-    A benchmark over ``max_benchmark_bytes`` is an error, not a silent cut.
+    A benchmark of more than ``pass_bytes`` takes several passes over the documents; one over
+    ``max_benchmark_bytes``, if given, is an error.
     """
-    shared = _automaton(benchmark, window, item_id, item_text, max_benchmark_bytes)
+    groups = _item_groups(benchmark, item_id, item_text, pass_bytes, max_benchmark_bytes)
     item_type = benchmark.schema[item_id].dataType
+    if not isinstance(groups, list):
+        found = _scan_in_passes(documents.select(f"`{doc_id}`", f"`{text}`"), groups, window, text, item_type)
+        ranges = F.transform("__hits", lambda r: F.struct(r["start"].alias("start"), r["end"].alias("end")))
+        return found.select(f"`{doc_id}`", F.col("__n_words").alias("n_words"), ranges.alias("ranges"), F.col("__items").alias("items"))
+    shared = documents.sparkSession.sparkContext.broadcast(ItemAutomaton(groups[0], window))
     span = T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
 
     def start():
@@ -267,15 +344,23 @@ def remove_benchmark_passages(
     text: str = "text",
     item_id: str = "item_id",
     item_text: str = "text",
-    max_benchmark_bytes: int = 64 << 20,
+    max_benchmark_bytes: int | None = None,
+    pass_bytes: int = 64 << 20,
 ) -> DataFrame:
     """``documents`` without passages of test items; columns stay as they are.
 
     Hit passages are cut out of the text. A document of which more than ``max_coverage`` of
     the words are hit goes altogether. Documents without a hit stay unchanged, also those
-    whose text is NULL or empty.
+    whose text is NULL or empty. The size of the benchmark counts as in :func:`scan_for_benchmark`.
     """
-    shared = _automaton(benchmark, window, item_id, item_text, max_benchmark_bytes)
+    groups = _item_groups(benchmark, item_id, item_text, pass_bytes, max_benchmark_bytes)
+    if not isinstance(groups, list):
+        found = _scan_in_passes(documents, groups, window, text, benchmark.schema[item_id].dataType)
+        hit = F.aggregate("__hits", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
+        cut = F.udf(lambda value, hits: _cut(value, [(h.first_byte, h.last_byte) for h in hits]) if hits else value, T.StringType())
+        kept = found.where(hit <= max_coverage * F.col("__n_words"))
+        return kept.withColumn(text, cut(F.col(f"`{text}`").cast("string"), "__hits")).select(*(f"`{c}`" for c in documents.columns))
+    shared = documents.sparkSession.sparkContext.broadcast(ItemAutomaton(groups[0], window))
     dropped = "__mostly_benchmark"
 
     def start():
@@ -284,13 +369,7 @@ def remove_benchmark_passages(
             for value, found in zip(texts.to_pylist(), find_passages(texts, shared.value), strict=True):
                 hit = sum(b - a for a, b in found.ranges)
                 gone.append(hit > max_coverage * found.n_words)
-                if hit:
-                    raw, at, parts = value.encode(), 0, []
-                    for a, b in found.bytes:
-                        parts.append(raw[at:a])
-                        at = b
-                    value = b"".join([*parts, raw[at:]]).decode()
-                out.append(value)
+                out.append(_cut(value, found.bytes) if hit else value)
             return {text: out, dropped: gone}
 
         return compute
