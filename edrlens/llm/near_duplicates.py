@@ -1,9 +1,9 @@
 """Join texts whose word n-grams overlap: near duplicates by Jaccard similarity.
 
-Candidates come from an LSH forest. MinHash values of a text's n-grams form one label per
-tree; the labels of a tree, seen as a sorted prefix trie, put similar texts under common
-prefixes. Long prefixes find only very similar texts, so the matched prefix is shortened
-step by step until the forest reaches the target recall at the similarity threshold.
+Candidates come from LSH banding. MinHash values of a text's n-grams form one label per tree,
+and texts whose labels begin with the same prefix in any tree are candidates. Long prefixes find
+only very similar texts, so all trees use the longest prefix at which, by formula, they reach
+the target recall at the similarity threshold.
 
 Texts under a common prefix are linked through the prefix, never pair by pair, and what hangs
 together is then verified exactly: candidate sets are cut into blocks, and each task
