@@ -19,12 +19,13 @@ def map_texts(
     keep: Sequence[str],
     text: str = "text",
     slice_bytes: int = 4 << 20,
+    slice_rows: int | None = None,
 ) -> DataFrame:
     """``documents`` with the columns ``keep`` and those that a function makes of the text.
 
     ``start`` runs once per task and returns that function; it gets a string array of whole
-    texts, about ``slice_bytes`` at a time, and returns one value per row for each name in
-    ``added``. A name that is also in ``keep`` replaces that column. Rows keep their place.
+    texts, about ``slice_bytes`` and at most ``slice_rows`` at a time, and returns one value per row for
+    each name in ``added``. A name that is also in ``keep`` replaces that column. Rows keep their place.
     """
     kept = [c for c in keep if c not in added]
     fields = [documents.schema[c] for c in kept]
@@ -36,7 +37,7 @@ def map_texts(
         for batch in batches:
             texts = batch.column(len(kept))
             _, offsets = text_arrays.utf8_column(texts)
-            for first, last in text_arrays.slices(offsets, slice_bytes):
+            for first, last in text_arrays.slices(offsets, slice_bytes, slice_rows):
                 made = compute(texts.slice(first, last - first))
                 columns = [batch.column(i).slice(first, last - first) for i in range(len(kept))]
                 columns += [

@@ -24,6 +24,8 @@ from edrlens.llm import text_arrays
 from edrlens.llm.columns import map_texts
 
 SLOTS = 4096
+#: Texts counted at once. Each takes a row of all slots, however short it is.
+_ROWS = 256
 _BANDS = 12
 UNKNOWN = "und"
 
@@ -135,7 +137,7 @@ def fit_languages(
         total, rows = np.zeros(SLOTS, np.int64), 0
         for batch in batches:
             texts = batch.column(0)
-            for first, last in text_arrays.slices(text_arrays.utf8_column(texts)[1], 1 << 20):
+            for first, last in text_arrays.slices(text_arrays.utf8_column(texts)[1], 1 << 20, _ROWS):
                 total += (count_groups(texts.slice(first, last - first)) > 0).sum(axis=0)
                 rows += last - first
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(SLOTS + 1)), pa.array(np.r_[total, rows])], ["slot", "n"])
@@ -155,7 +157,7 @@ def fit_languages(
     def fit(table: pa.Table) -> pa.Table:
         texts = table.column("text").combine_chunks()
         texts = pa.concat_arrays(texts.chunks) if isinstance(texts, pa.ChunkedArray) else texts
-        parts = text_arrays.slices(text_arrays.utf8_column(texts)[1], 1 << 20)
+        parts = text_arrays.slices(text_arrays.utf8_column(texts)[1], 1 << 20, _ROWS)
         counts = np.concatenate([count_groups(texts.slice(a, b - a)) for a, b in parts])
         vectors = _vectors(counts, weights)
         centroids = cluster(vectors, clusters).astype(np.float32)
@@ -189,7 +191,7 @@ def identify_languages(
         return lambda texts: dict(zip(names, shared.value.predict(texts), strict=True))
 
     added = dict(zip(names, (T.StringType(), T.DoubleType(), T.BooleanType()), strict=True))
-    return map_texts(documents, start, added, documents.columns if keep is None else keep, text, slice_bytes=1 << 20)
+    return map_texts(documents, start, added, documents.columns if keep is None else keep, text, 1 << 20, _ROWS)
 
 
 def keep_known_languages(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

@@ -46,12 +46,12 @@ def utf8_column(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
     return raw[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def slices(offsets: np.ndarray, max_bytes: int = 4 << 20) -> Iterator[tuple[int, int]]:
-    """Row ranges of about ``max_bytes`` of text each; a longer text has a range of its own."""
+def slices(offsets: np.ndarray, max_bytes: int = 4 << 20, max_rows: int | None = None) -> Iterator[tuple[int, int]]:
+    """Row ranges of about ``max_bytes`` of text and at most ``max_rows`` rows; a longer text has a range of its own."""
     first, rows = 0, len(offsets) - 1
     while first < rows:
         last = int(np.searchsorted(offsets, offsets[first] + max_bytes, "right")) - 1
-        last = min(max(last, first + 1), rows)
+        last = min(max(last, first + 1), rows, first + (max_rows or rows))
         yield first, last
         first = last
 
