@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from edrlens.llm import text_arrays
 from edrlens.llm.columns import map_texts
+from edrlens.llm.key_filter import split_by_key
 from edrlens.operators.components import connected_components
 from edrlens.workspace import new_run_dir
 
@@ -144,8 +145,12 @@ def _classify(
         .withColumn("blocks", F.ceil(F.col("n") / block).cast("int"))
         .select(F.col("node").alias("own"), "component", "blocks", "first_id", F.pmod(F.hash("node"), F.col("blocks")).alias("at"))
     )
-    # Of each text, only the rows with its first id are read again.
-    chosen = source.join(placed, (F.col("node") == F.col("own")) & F.col("id").eqNullSafe(F.col("first_id")))
+    placed_path = new_run_dir(spark, "near-duplicates")
+    placed.write.parquet(placed_path)
+    placed = spark.read.parquet(placed_path)
+    # Of each text, only the rows with its first id are read again; most texts have no candidate and stay where they are.
+    possible, _ = split_by_key(source, F.col("node"), placed.select("own"))
+    chosen = possible.join(placed, (F.col("node") == F.col("own")) & F.col("id").eqNullSafe(F.col("first_id")))
     whole = map_texts(
         chosen, lambda: lambda t: {"grams": _grams(t, words)}, {"grams": T.BinaryType()}, ["node", "component", "blocks", "at"]
     ).dropDuplicates(["node"])
@@ -222,8 +227,9 @@ def keep_one_per_class(
     surplus.write.parquet(path)
     surplus = spark.read.parquet(path)
     same = F.col(f"`{doc_id}`").eqNullSafe(F.col("__id")) & (_text_key(text) == F.col("__node"))
-    kept = documents.join(surplus, same, "left_anti")
+    possible, others = split_by_key(documents, _text_key(text), surplus.select("__node"))
+    kept = others.union(possible.join(surplus, same, "left_anti"))
     repeated = surplus.where("__stands")
     if repeated.isEmpty():
         return kept
-    return kept.union(documents.join(repeated, same, "left_semi").dropDuplicates([doc_id, text]))
+    return kept.union(possible.join(repeated, same, "left_semi").dropDuplicates([doc_id, text]))

@@ -9,7 +9,7 @@ from hashlib import sha1
 
 import numpy as np
 
-from edrlens.llm import near_duplicates, vector_search, warc
+from edrlens.llm import key_filter, near_duplicates, vector_search, warc
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -52,6 +52,22 @@ def test_similar_texts_match_all_pairs(spark):
     assert near_duplicates.join_similar_texts(documents.limit(0)).count() == 0
 
 
+def test_rows_without_a_wanted_key_are_told_apart_before_a_join(spark):
+    rows = spark.range(-3000, 3000).selectExpr("xxhash64(id) as key", "id as `a.b`").union(spark.sql("select null, 7L"))
+    wanted = rows.where("`a.b` % 50 = 0").select("key")
+    for bits in (1 << 28, 4096):
+        possible, others = key_filter.split_by_key(rows, rows.key, wanted, bits)
+        assert possible.columns == others.columns == rows.columns
+        found = {r[1] for r in possible.where("key is not null").collect()}
+        assert found >= set(range(-3000, 3000, 50))
+        assert possible.count() + others.count() == 6001
+        assert others.where("key is null").count() == 1
+        if bits > 4096:
+            assert len(found) < 150
+    plan = others._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_prefixes_shorten_until_the_recall_is_reached():
     length = near_duplicates.prefix_length(0.8, 0.999, 14)
     assert 1 - (1 - 0.8**length) ** 14 >= 0.999 > 1 - (1 - 0.8 ** (length + 1)) ** 14
