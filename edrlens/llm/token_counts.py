@@ -26,18 +26,22 @@ def _ends(row: dict, dtype: np.dtype, end_id: int) -> np.ndarray:
     return np.flatnonzero(np.frombuffer(data, dtype) == end_id) + row["first"] + 1
 
 
-def count_document_tokens(
-    spark: SparkSession, folder: str, end_id: int, dtype: str = "<u2", block_tokens: int = 8 << 20
-) -> DataFrame:
-    """Per document of the ``.bin`` files in ``folder``: ``path``, ``document``, ``start``, ``n_tokens``, ``ended``.
+def list_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``path`` and ``length`` in bytes of all ``.bin`` files in a folder."""
+    return spark.read.format("binaryFile").option("pathGlobFilter", "*.bin").load(folder).select("path", "length")
 
+
+def count_document_tokens(files: DataFrame, end_id: int, dtype: str = "<u2", block_tokens: int = 8 << 20) -> DataFrame:
+    """Per document of flat token files: ``path``, ``document``, ``start``, ``n_tokens``, ``ended``.
+
+    ``files`` has the ``path`` and ``length`` of each file that counts. A folder may hold more:
+    a task that ran twice leaves a second file, so its writer should list the valid ones.
     ``document`` numbers a file's documents from 0, ``start`` is its first token's place in the
     file, and ``n_tokens`` includes the end id. Tokens behind the last end id are a document
     that has not ended. Two end ids in a row enclose a document of one token. Empty files have
     no documents. A size that is no multiple of the id width is an error.
     """
     kind = np.dtype(dtype)
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.bin").load(folder).select("path", "length")
     whole = F.when(F.col("length") % kind.itemsize == 0, (F.col("length") / kind.itemsize).cast("long"))
     tokens = F.coalesce(whole, F.raise_error(F.concat("path", F.lit(" ends within a token"))).cast("long"))
     first = F.explode(F.sequence(F.lit(0).cast("long"), F.col("file_tokens") - 1, F.lit(block_tokens).cast("long")))

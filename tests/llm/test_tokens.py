@@ -98,7 +98,7 @@ def test_counts_do_not_depend_on_where_blocks_end(spark, tmp_path, block):
     }
     for name, ids in files.items():
         np.array(ids, "<u2").tofile(tmp_path / f"{name}.bin")
-    got = token_counts.count_document_tokens(spark, str(tmp_path), end, block_tokens=block).orderBy("path", "document").collect()
+    got = token_counts.count_document_tokens(token_counts.list_token_files(spark, str(tmp_path)), end, block_tokens=block).orderBy("path", "document").collect()
     want = []
     for name, ids in files.items():
         start = number = 0
@@ -112,4 +112,12 @@ def test_counts_do_not_depend_on_where_blocks_end(spark, tmp_path, block):
 def test_half_a_token_is_an_error(spark, tmp_path):
     (tmp_path / "x.bin").write_bytes(b"abc")
     with pytest.raises(Exception, match="ends within a token"):
-        token_counts.count_document_tokens(spark, str(tmp_path), 9).collect()
+        token_counts.count_document_tokens(token_counts.list_token_files(spark, str(tmp_path)), 9).collect()
+
+
+def test_only_listed_files_count(spark, tmp_path):
+    for name in ("kept", "left_by_another_attempt"):
+        np.array([1, 2, 9, 3, 9], "<u2").tofile(tmp_path / f"{name}.bin")
+    files = token_counts.list_token_files(spark, str(tmp_path)).where("path like '%kept.bin'")
+    found = token_counts.count_document_tokens(files, 9).orderBy("document").collect()
+    assert [(r.document, r.start, r.n_tokens) for r in found] == [(0, 0, 3), (1, 3, 2)]
