@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edrlens.llm import decontamination, language_id, near_duplicates, personal_data, secrets, sentence_pieces
-from edrlens.llm import token_codec, vector_search, warc
+from edrlens.llm import token_codec, toxicity, vector_search, warc
 from edrlens.workspace import new_run_dir
 
 
@@ -104,3 +104,12 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document."""
     return _span_digest(secrets.scan_secrets(_table(spark, data_dir, "documents")), ("assign", "access", "hex"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labels of three quarters of them; the rest is held out."""
+    documents, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    letters = toxicity.fit_letters(documents)
+    model = toxicity.fit_toxicity(documents.where(~_held_out()).select("doc_id", "text"), labels, letters)
+    found = toxicity.score_toxicity(documents, model, keep=["doc_id"])
+    return found.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -83,14 +83,10 @@ def mix(values: np.ndarray) -> np.ndarray:
     return x
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Words of the rows with ASCII letters compared in lower case.
-
-    A word's hash depends on its lower-cased bytes only. Different words share a hash with
-    a chance of about 2**-64 each; callers that need certainty compare the bytes.
-    """
+def find_runs(data: np.ndarray, offsets: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every run of bytes for which the 256 values of ``wanted`` hold, within rows."""
     inside = np.zeros(len(data) + 1, dtype=bool)
-    inside[:-1] = _IS_WORD[data]
+    inside[:-1] = wanted[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     ends = ~inside
@@ -102,12 +98,27 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     joined = cut[inside[cut] & inside[cut - 1]]
     begins[joined] = True
     ends[joined] = True
-    start, end = np.flatnonzero(begins), np.flatnonzero(ends)
+    return np.flatnonzero(begins), np.flatnonzero(ends)
+
+
+def find_words(data: np.ndarray, offsets: np.ndarray, wanted: np.ndarray = _IS_WORD) -> Words:
+    """Words of the rows with ASCII letters compared in lower case.
+
+    ``wanted`` says which bytes belong to words. A word's hash depends on its lower-cased bytes
+    only. Different words share a hash with a chance of about 2**-64 each; callers that need
+    certainty compare the bytes.
+    """
+    start, end = find_runs(data, offsets, wanted)
     row = np.searchsorted(offsets, start, "right") - 1
+    return Words(row, start, end, hash_ranges(data, start, end)[0])
+
+
+def hash_ranges(data: np.ndarray, start: np.ndarray, *ends: np.ndarray) -> list[np.ndarray]:
+    """Hashes of the lower-cased bytes from each ``start`` to the end in each of ``ends``."""
     weighted = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((_LOWER[data].astype(np.uint64) + np.uint64(1)) * powers(_BASE, len(data)), out=weighted[1:])
-    hashed = (weighted[end] - weighted[start]) * powers(_INVERSE, len(data) + 1)[start]
-    return Words(row, start, end, mix(hashed))
+    scale = powers(_INVERSE, len(data) + 1)[start]
+    return [mix((weighted[end] - weighted[start]) * scale) for end in ends]
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
