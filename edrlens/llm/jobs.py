@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edrlens.llm import decontamination, language_id, near_duplicates, personal_data, secrets, sentence_pieces
-from edrlens.llm import token_codec, toxicity, vector_search, warc
+from edrlens.llm import token_codec, toxicity, vector_search, warc, whitening
 from edrlens.workspace import new_run_dir
 
 
@@ -113,3 +113,13 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.fit_toxicity(documents.where(~_held_out()).select("doc_id", "text"), labels, letters)
     found = toxicity.score_toxicity(documents, model, keep=["doc_id"])
     return found.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings along their eight main components, scaled to equal variance: one row per vector and component."""
+    found = whitening.whiten(whitening.fixed_point(_table(spark, data_dir, "embeddings")), components=8)
+    explained = F.lit([float(v / found.total) if found.total else 0.0 for v in found.variances] or None).cast("array<double>")
+    return found.vectors.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(found.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("at")).alias("explained"), F.lit(found.identity_error).alias("identity_error"),
+    )
