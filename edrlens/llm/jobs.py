@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edrlens.llm import decontamination, language_id, near_duplicates, personal_data, secrets, sentence_pieces
+from edrlens.llm import decontamination, language_id, near_duplicates, personal_data, ranked_search, secrets, sentence_pieces
 from edrlens.llm import token_codec, toxicity, vector_search, warc, whitening
 from edrlens.workspace import new_run_dir
 
@@ -123,3 +123,8 @@ def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
         "vec_id", (F.col("at") + 1).alias("component"), F.lit(found.n).cast("long").alias("n"), "deviation", "whitened",
         F.get(explained, F.col("at")).alias("explained"), F.lit(found.identity_error).alias("identity_error"),
     )
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by its words."""
+    return ranked_search.rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), k=20)
