@@ -23,7 +23,7 @@ from edrlens import schemas as S
 from edrlens import sinks
 from edrlens import workspace
 from edrlens.operators import DEDUPE_LOOKUP, DEDUPE_RECORDS, enrich
-from edrlens.plans import approx, audits, graph, learn, records, reports, usage
+from edrlens.plans import approx, audits, graph, learn, records, reports, transactions, usage
 from edrlens.streaming import queries as streaming
 from edrlens.sources import (
     parse_gateway_elements,
@@ -485,6 +485,18 @@ def gateway_traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return learn.gateway_traffic_anomalies(load_edr(spark, data_dir), load_gateway_map(spark, data_dir))
 
 
+# ------------------------------------------------------- transactions side by side
+
+def gateway_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC date and gateway, the most transactions open at once, for capacity planning."""
+    return transactions.gateway_peak_concurrency(load_edr(spark, data_dir), load_gateway_map(spark, data_dir))
+
+
+def failure_after_success(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each failed transaction beside the subscriber's last successful one in the ten minutes before."""
+    return transactions.failure_after_success(load_edr(spark, data_dir))
+
+
 # --------------------------------------------------------------------- streaming
 
 def _stream_run(spark: SparkSession, job: str) -> tuple[str, str]:

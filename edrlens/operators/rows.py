@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edrlens import schemas as S
 from edrlens.functions import EDR_TEXT_TIME_FORMAT, parse_text_time
 
 
@@ -28,3 +29,16 @@ def parse_timestamps(
     columns are replaced in one projection.
     """
     return df.withColumns({c: parse_text_time(c, fmt) for c in columns})
+
+
+def distinct_transactions(edr: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The columns ``keep`` of every transaction, once for rows equal in every column but the arrival time.
+
+    Rows are compared by ``keep``, their id and a 64-bit digest of the other columns, so long URLs
+    don't cross the network.
+    """
+    columns = [c for c in edr.columns if c != S.INGEST_TIME]
+    # The hash skips NULLs, so it also takes in where they are.
+    digest = F.xxhash64(*columns, *(F.col(c).isNull() for c in columns))
+    compared = list(dict.fromkeys([S.EDR_ID, *keep]))
+    return edr.select(*compared, digest.alias("_digest")).distinct().select(*keep)

@@ -50,3 +50,10 @@ def assert_same(spark_df, duck_df: pd.DataFrame) -> None:
     a, b = rows(got), rows(duck_df)
     assert len(a) == len(b)
     assert a == b
+
+
+def assert_same_rows(spark_df, relation) -> None:
+    """As :func:`assert_same`, but without pandas, which rounds large integers beside NULLs."""
+    assert spark_df.columns == relation.columns
+    got, want = (sorted((tuple(cell(v) for v in r) for r in found), key=repr) for found in (spark_df.collect(), relation.fetchall()))
+    assert got == want
