@@ -25,6 +25,7 @@ from edrlens import workspace
 from edrlens.operators import DEDUPE_LOOKUP, DEDUPE_RECORDS, enrich
 from edrlens.plans import approx, audits, graph, learn, records, reports, transactions, usage
 from edrlens.streaming import queries as streaming
+from edrlens.streaming import timelines
 from edrlens.sources import (
     parse_gateway_elements,
     parse_lookup_lines,
@@ -605,3 +606,20 @@ def streaming_windowed_gateway_tonnage(spark: SparkSession, data_dir: str) -> Da
         streaming.windowed_gateway_tonnage(stream, load_gateway_map(spark, data_dir), table, ck)
     )
     return spark.table(table)
+
+
+def streaming_subscriber_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subscriber's sessions, written from a stream as they close; those still open are not in it."""
+    db, ck = _stream_run(spark, "streaming_subscriber_sessions")
+    _await(timelines.subscriber_sessions(streaming.edr_stream(spark, data_dir), f"{db}.subscriber_sessions", ck))
+    return spark.table(f"{db}.subscriber_sessions").drop("event_date")
+
+
+def streaming_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed records that a success for the same subscriber and URL followed within five minutes, from a stream."""
+    db, ck = _stream_run(spark, "streaming_retries")
+    _await(timelines.mended_failures(streaming.edr_stream(spark, data_dir), f"{db}.mended_failures", ck))
+    return spark.table(f"{db}.mended_failures").drop("event_date")
+
+
+STREAMING_RETRIES_SQL = timelines.MENDED_FAILURES_SQL
