@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from edrlens import schemas as S
 from edrlens import sinks
 from edrlens import workspace
+from edrlens.functions import utc_date
 from edrlens.operators import DEDUPE_LOOKUP, DEDUPE_RECORDS, enrich
-from edrlens.plans import approx, audits, graph, learn, records, reports, transactions, usage
+from edrlens.plans import approx, audits, cube, domains, graph, learn, records, reports, retention, transactions, usage
 from edrlens.streaming import queries as streaming
 from edrlens.streaming import timelines
 from edrlens.sources import (
@@ -498,6 +499,31 @@ def failure_after_success(spark: SparkSession, data_dir: str) -> DataFrame:
     return transactions.failure_after_success(load_edr(spark, data_dir))
 
 
+# ------------------------------------------- returning subscribers, subtotals, domains
+
+def subscriber_retention(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Per date on which subscribers were first seen, how many return after n days, from stored daily activity."""
+    edr, db = load_edr(spark, data_dir), workspace.run_database(spark, "subscriber_retention", database)
+    for row in edr.select(utc_date(S.EVENT_TIME).alias("date")).dropna().distinct().orderBy("date").collect():
+        retention.add_date(edr, row.date, db)
+    return retention.subscriber_retention(spark.table(f"{db}.{retention.ACTIVITY}"))
+
+
+def traffic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and bytes by every combination of date, hour, gateway and content category, with all subtotals."""
+    return cube.traffic_cube(load_edr(spark, data_dir), load_lookup(spark, data_dir), load_gateway_map(spark, data_dir))
+
+
+def domain_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of domains that subscribers often use within the same hour."""
+    return domains.domain_baskets(load_edr(spark, data_dir))
+
+
+def domain_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Domains by how often subscribers' ways lead to them."""
+    return domains.domain_importance(load_edr(spark, data_dir))
+
+
 # --------------------------------------------------------------------- streaming
 
 def _stream_run(spark: SparkSession, job: str) -> tuple[str, str]:
