@@ -18,7 +18,7 @@ def map_texts(
     added: Mapping[str, T.DataType],
     keep: Sequence[str],
     text: str = "text",
-    slice_bytes: int = 4 << 20,
+    slice_bytes: int = 1 << 20,
     slice_rows: int | None = None,
 ) -> DataFrame:
     """``documents`` with the columns ``keep`` and those that a function makes of the text.
