@@ -79,7 +79,7 @@ class PieceEncoder:
         plain = [i for i, is_plain in enumerate(vocabulary.plain) if is_plain]
         self.characters = {vocabulary.pieces[i] for i in plain if len(vocabulary.pieces[i]) == 1}
         self.unknown_score = min(vocabulary.scores[i] for i in plain) - _UNKNOWN_PENALTY
-        self.units = UnitEncoder(self._encode)
+        self.units = UnitEncoder(self._encode, limit=400_000)
 
     def cut(self, text: str) -> list[int]:
         """Ids of a text whose blanks are already written as visible characters."""
