@@ -16,6 +16,8 @@ result DataFrame unevaluated.
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ from edrlens import sinks
 from edrlens import workspace
 from edrlens.functions import utc_date
 from edrlens.operators import DEDUPE_LOOKUP, DEDUPE_RECORDS, enrich
-from edrlens.plans import approx, audits, cube, domains, graph, learn, records, reports, retention, transactions, usage
+from edrlens.plans import approx, audits, cube, domains, graph, learn, records, releases, reports, retention, transactions, usage
 from edrlens.streaming import queries as streaming
 from edrlens.streaming import timelines
 from edrlens.sources import (
@@ -499,6 +501,34 @@ def failure_after_success(spark: SparkSession, data_dir: str) -> DataFrame:
     return transactions.failure_after_success(load_edr(spark, data_dir))
 
 
+# ---------------------------------------------------- published and released figures
+
+def daily_load_restatement(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """How each day's arrivals changed the published daily bytes per gateway, load by load."""
+    edr, gateways = load_edr(spark, data_dir), load_gateway_map(spark, data_dir)
+    db = workspace.run_database(spark, "daily_load_restatement", database)
+    loads = [r.date for r in edr.select(utc_date(S.INGEST_TIME).alias("date")).dropna().distinct().orderBy("date").collect()]
+    for date in loads:
+        releases.restate_daily_load(edr, gateways, date, db)
+    columns = "load_date date, event_date date, ggsn_name string, records bigint, tonnage_before bigint, tonnage_after bigint"
+    found = spark.table(f"{db}.{releases.CHANGES}") if loads else spark.createDataFrame([], columns)
+    return found.select("load_date", "event_date", S.GGSN_NAME, "records", "tonnage_before", "tonnage_after")
+
+
+def anonymized_traffic_export(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    """Traffic records for outside analysts, without subscriber names, credentials or rarely used domains.
+
+    Without a ``secret`` a new one is made and forgotten, so keys of two exports don't match.
+    """
+    released = releases.anonymous_records(load_edr(spark, data_dir), secret or token_hex(32))
+    return _write_and_read_back(released, "anonymized_traffic_export", "traffic_export", [])
+
+
+def gateway_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bytes that each gateway is expected to carry in every hour of the next day."""
+    return usage.gateway_load_forecast(load_edr(spark, data_dir), load_gateway_map(spark, data_dir))
+
+
 # ------------------------------------------- returning subscribers, subtotals, domains
 
 def subscriber_retention(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:

@@ -57,6 +57,28 @@ def gateway_busy_hour(edr: DataFrame, gateways: DataFrame) -> DataFrame:
     )
 
 
+def gateway_load_forecast(edr: DataFrame, gateways: DataFrame, weight: float = 0.3) -> DataFrame:
+    """The bytes that each gateway is expected to carry in every hour of the day after the last one.
+
+    Each hour of the day is a series of its own over the dates, smoothed exponentially: ``weight``
+    is that of the newest date. Hours without traffic count as 0. The last date should be complete.
+    Sums come first, so a series has one value for each date, however much traffic there is.
+    """
+    rows = edr.where(F.col(S.EVENT_TIME).isNotNull()).groupBy(S.GGSN_IP, utc_date().alias("_date"), utc_hour().alias("event_hour")).agg(
+        F.sum(F.coalesce(total_bytes(), F.lit(0))).alias(S.TOTAL)
+    )
+    hourly = join_gateway(rows, gateways).groupBy(S.GGSN_NAME, "_date", "event_hour").agg(F.sum(S.TOTAL).alias(S.TONNAGE))
+    first, last = hourly.agg(F.min("_date"), F.max("_date")).first()
+    dates = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    names = hourly.select(S.GGSN_NAME).distinct().select(S.GGSN_NAME, F.explode(F.sequence(F.lit(0), F.lit(23))).alias("event_hour"))
+    known = hourly.groupBy(S.GGSN_NAME, "event_hour").agg(F.map_from_entries(F.collect_list(F.struct("_date", S.TONNAGE))).alias("_by_date"))
+    series = F.transform(dates, lambda d: F.coalesce(F.try_element_at("_by_date", d), F.lit(0)).cast("double"))
+    smoothed = F.aggregate(series, F.element_at(series, 1), lambda level, x: level + weight * (x - level))
+    return names.join(known, [S.GGSN_NAME, "event_hour"], "left").select(
+        F.date_add(F.lit(last).cast("date"), 1).alias("event_date"), "event_hour", S.GGSN_NAME, F.round(smoothed).cast("long").alias("expected_tonnage")
+    )
+
+
 def subscriber_download_rank(edr: DataFrame, keys: tuple[str, ...] = (S.HOUR,)) -> DataFrame:
     """Every subscriber's dense rank per hour by downloaded bytes, largest first, NULL last.
 
