@@ -44,6 +44,9 @@ def map_texts(
                     made[c] if isinstance(made[c], pa.Array) else pa.array(made[c], arrow[c]) for c in added
                 ]
                 yield pa.RecordBatch.from_arrays(columns, names=[*kept, *added])
+            # The process outlives this task, beside others on its machine, so it hands unused memory back.
+            del texts
+            pa.default_memory_pool().release_unused()
 
     # Columns go by their place, so that their names may be anything.
     columns = [*(documents[f"`{c}`"] for c in kept), documents[f"`{text}`"].cast("string")]
