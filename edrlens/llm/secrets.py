@@ -39,9 +39,7 @@ ENDPOINT = re.compile(r"(?a)\b(?:https?|postgres(?:ql)?|mysql|mongodb|redis|amqp
 #: Random-looking strings that could be a secret key, a session token or a part of a signed one.
 WEAK = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}+={0,2}(?![A-Za-z0-9+/_=-])")
 #: What stands before a file embedded in a text, as in ``data:image/png;base64,``.
-_EMBEDS = ";base64,"
-#: An embedded text up to this long could as well be a key.
-_LONGEST_UNSURE = 128
+_EMBEDS = re.compile(r"(?ai)data:[a-z0-9.+-]+/[a-z0-9.+-]+(?:;[a-z0-9.+_-]+=[^;,\s]*)*;base64,")
 
 KINDS = ("assign", "access", "hex", "linked")
 
@@ -70,9 +68,12 @@ def _looks_random(value: str) -> bool:
     return -sum(n / len(value) * log2(n / len(value)) for n in Counter(value).values()) >= 3.5
 
 
-def _is_file(text: str, start: int, end: int) -> bool:
-    """Whether a random-looking string is the content of an embedded file."""
-    return end - start > _LONGEST_UNSURE and text[max(0, start - len(_EMBEDS)) : start].lower() == _EMBEDS
+def _is_file(text: str, start: int) -> bool:
+    """Whether a random-looking string is the content of an embedded file: that of a ``data:`` address with a media type."""
+    if text[max(0, start - 8) : start].lower() != ";base64,":
+        return False
+    address = text.rfind("data:", 0, start)
+    return address >= 0 and _EMBEDS.fullmatch(text, address, start) is not None
 
 
 class _Intervals:
@@ -101,7 +102,7 @@ def linked_secrets(text: str, strong: list[Span], scope: int) -> list[Span]:
     if not parts:
         return []
     near, taken = _Intervals(parts), _Intervals([*parts, *((s.start, s.end) for s in strong)])
-    weak = (Span("linked", *m.span()) for m in WEAK.finditer(text) if not _is_file(text, *m.span()) and _looks_random(m[0]))
+    weak = (Span("linked", *m.span()) for m in WEAK.finditer(text) if not _is_file(text, m.start()) and _looks_random(m[0]))
     return [w for w in weak if near.overlap(w.start - scope, w.end + scope) and not taken.overlap(w.start, w.end)]
 
 
