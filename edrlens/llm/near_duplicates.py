@@ -1,9 +1,11 @@
 """Join texts whose word n-grams overlap: near duplicates by Jaccard similarity.
 
-Candidates come from LSH banding. MinHash values of a text's n-grams form one label per tree,
-and texts whose labels begin with the same prefix in any tree are candidates. Long prefixes find
-only very similar texts, so all trees use the longest prefix at which, by formula, they reach
-the target recall at the similarity threshold.
+Candidates come from an LSH forest. MinHash values of a text's n-grams form one label per tree.
+A tree is its sorted labels: neighbours share the longest prefixes, and every prefix is a run of
+neighbours, as in a trie. Texts whose labels begin with the same prefix in any tree are candidates.
+The search begins with whole labels, which only very similar texts share. The links found show how
+weak links are here. While links that weak would be missed more often than the target recall
+allows, prefixes are shortened, and only the sets of candidates that thereby grew are verified again.
 
 Texts under a common prefix are linked through the prefix, never pair by pair, and what hangs
 together is then verified exactly: candidate sets are cut into blocks, and each task
@@ -34,20 +36,42 @@ def prefix_length(threshold: float, recall: float, trees: int, longest: int = 16
     return length
 
 
-def _prefixes(texts: pa.Array, words: int, trees: int, length: int) -> pa.Array:
-    """For each text, a hash of its label's prefix in each tree; none for a text without words."""
+def _labels(texts: pa.Array, words: int, trees: int, length: int) -> pa.Array:
+    """For each text, its label in each tree: ``length`` values of 4 bytes; none for a text without words."""
     data, offsets = text_arrays.utf8_column(texts)
     grams, rows = text_arrays.shingles(text_arrays.find_words(data, offsets), words)
     first = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])[: len(rows)]
     odd = np.random.default_rng(20).integers(0, 1 << 63, trees * length, np.uint64) * np.uint64(2) + np.uint64(1)
-    found = np.zeros((len(first), trees), np.uint64)
+    found = np.zeros((len(first), trees * length), np.uint32)
     for k, factor in enumerate(odd):
         if len(first):
             least = np.minimum.reduceat((grams * factor) >> np.uint64(16), first)
-            found[:, k // length] = text_arrays.mix(found[:, k // length] * np.uint64(31) + least + np.uint64(k))
+            found[:, k] = text_arrays.mix(least) >> np.uint64(32)
     counts = np.zeros(len(texts) + 1, np.int32)
     counts[rows[first] + 1] = trees
-    return pa.ListArray.from_arrays(pa.array(np.cumsum(counts, dtype=np.int32)), pa.array(found.ravel().view(np.int64)))
+    ends = np.arange(len(first) * trees + 1, dtype=np.int32) * np.int32(4 * length)
+    labels = pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(found)])
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(counts, dtype=np.int32)), labels)
+
+
+def _mark_shared(length: int):
+    """Add to sorted leaves how many values of their label they share with a neighbour in their tree.
+
+    The neighbour of a batch's first or last leaf may be out of sight, so these two count as sharing all.
+    """
+
+    def mark(batches):
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            tree = batch.column("tree").to_numpy()
+            labels = np.frombuffer(b"".join(batch.column("label").to_pylist()), np.uint32).reshape(-1, length)
+            same = (labels[1:] == labels[:-1]) & (tree[1:] == tree[:-1])[:, None]
+            common = np.logical_and.accumulate(same, axis=1).sum(axis=1)
+            shared = np.maximum(np.r_[length, common], np.r_[common, length]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shared)], names=["tree", "label", "node", "shared"])
+
+    return mark
 
 
 def _text_key(text: str) -> Column:
@@ -64,8 +88,8 @@ def _grams(texts: pa.Array, words: int) -> list[bytes]:
     return [np.unique(grams[a:b]).tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
 
 
-def _similar(left: list[np.ndarray], right: list[np.ndarray], threshold: float) -> np.ndarray:
-    """Which sets of ``left`` and ``right`` have at least the given Jaccard similarity."""
+def _similarity(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """The Jaccard similarity of each set of ``left`` to each of ``right``; none is empty."""
     sizes = [np.array([len(x) for x in side]) for side in (left, right)]
     common, a_at, b_at = [], np.concatenate(left), np.concatenate(right)
     shared = np.intersect1d(a_at, b_at)
@@ -83,7 +107,7 @@ def _similar(left: list[np.ndarray], right: list[np.ndarray], threshold: float)
             dense.append(matrix)
         common += dense[0] @ dense[1].T
     union = sizes[0][:, None] + sizes[1][None, :] - common
-    return common >= threshold * union - 1e-6
+    return common / union
 
 
 def _verify_block(threshold: float):
@@ -95,13 +119,14 @@ def _verify_block(threshold: float):
         second = table.column("second").to_numpy(zero_copy_only=False)
         rows, columns = np.flatnonzero(~second), np.flatnonzero(second)
         n = len(nodes)
-        linked = np.zeros((n, n), bool)
+        similar = np.zeros((n, n))
         if len(columns) and len(rows):
-            linked[np.ix_(rows, columns)] = _similar([grams[i] for i in rows], [grams[i] for i in columns], threshold)
-            linked |= linked.T
+            similar[np.ix_(rows, columns)] = _similarity([grams[i] for i in rows], [grams[i] for i in columns])
+            similar = np.maximum(similar, similar.T)
         elif table.column("left")[0].as_py() == table.column("right")[0].as_py():
-            linked = _similar(grams, grams, threshold)
-        np.fill_diagonal(linked, False)
+            similar = _similarity(grams, grams)
+        np.fill_diagonal(similar, 0)
+        linked = similar >= threshold - 1e-9
         group = nodes.copy()
         while n:
             least = np.minimum(group, np.where(linked, group[None, :], np.iinfo(np.int64).max).min(axis=1))
@@ -110,44 +135,16 @@ def _verify_block(threshold: float):
             group = least
         links = linked.sum(axis=1)
         any_link = links > 0
-        return pa.table({"node": nodes[any_link], "group": group[any_link], "links": links[any_link].astype(np.int64)})
+        weakest = np.where(linked, similar, 1).min(axis=1, initial=1)
+        return pa.table({
+            "node": nodes[any_link], "group": group[any_link], "links": links[any_link].astype(np.int64), "weakest": weakest[any_link],
+        })
 
     return verify
 
 
-def _classify(
-    documents: DataFrame, words: int, threshold: float, recall: float, trees: int, block: int, doc_id: str, text: str
-) -> DataFrame:
-    """Per row: its ``id`` and text key ``node``, its class and counts, and whether it stands for its class.
-
-    Rows that repeat both id and text stand for it together. NULL ids come last.
-    """
-    spark = documents.sparkSession
-    length = prefix_length(threshold, recall, trees)
-    source = documents.select(F.col(f"`{doc_id}`").alias("id"), _text_key(text).alias("node"), F.col(f"`{text}`").alias("text"))
-
-    def sign():
-        return lambda texts: {"prefixes": _prefixes(texts, words, trees, length)}
-
-    path = new_run_dir(spark, "near-duplicates")
-    map_texts(source, sign, {"prefixes": T.ArrayType(T.LongType())}, ["id", "node"]).write.parquet(path)
-    signed = spark.read.parquet(path)
-    texts = signed.where("node is not null").groupBy("node").agg(
-        F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n_copies"), F.first("prefixes").alias("prefixes")
-    )
-
-    under = texts.select("node", F.posexplode("prefixes").alias("tree", "prefix")).withColumn("prefix", F.xxhash64("tree", "prefix"))
-    crowded = under.groupBy("prefix").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("prefix")
-    candidates = connected_components(under.join(crowded, "prefix"), "node", "prefix")
-    sizes = candidates.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
-    placed = (
-        candidates.join(sizes, "component").join(texts.select("node", "first_id"), "node")
-        .withColumn("blocks", F.ceil(F.col("n") / block).cast("int"))
-        .select(F.col("node").alias("own"), "component", "blocks", "first_id", F.pmod(F.hash("node"), F.col("blocks")).alias("at"))
-    )
-    placed_path = new_run_dir(spark, "near-duplicates")
-    placed.write.parquet(placed_path)
-    placed = spark.read.parquet(placed_path)
+def _verify(source: DataFrame, placed: DataFrame, words: int, threshold: float) -> DataFrame:
+    """Links among the texts of each set in ``placed``, which says in which block of its set a text is."""
     # Of each text, only the rows with its first id are read again; most texts have no candidate and stay where they are.
     possible, _ = split_by_key(source, F.col("node"), placed.select("own"))
     chosen = possible.join(placed, (F.col("node") == F.col("own")) & F.col("id").eqNullSafe(F.col("first_id")))
@@ -158,10 +155,90 @@ def _classify(
     paired = whole.select("node", "component", "at", "grams", other.alias("other")).select(
         "node", "component", "grams", F.least("at", "other").alias("left"), F.greatest("at", "other").alias("right"), (F.col("at") > F.col("other")).alias("second")
     )
-    verified = paired.groupBy("component", "left", "right").applyInArrow(_verify_block(threshold), "node long, `group` long, links long")
-    verified_path = new_run_dir(spark, "near-duplicates")
-    verified.write.parquet(verified_path)
-    verified = spark.read.parquet(verified_path)
+    return paired.groupBy("component", "left", "right").applyInArrow(
+        _verify_block(threshold), "node long, `group` long, links long, weakest double"
+    )
+
+
+def _written(rows: DataFrame) -> DataFrame:
+    """``rows`` as a table in the shared folder, so that they are computed once."""
+    path = new_run_dir(rows.sparkSession, "near-duplicates")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def sign_texts(
+    documents: DataFrame, words: int, trees: int, levels: int, doc_id: str, text: str
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All rows as ``id, node, text``; their signatures; and one row for each different text, with its labels."""
+    source = documents.select(F.col(f"`{doc_id}`").alias("id"), _text_key(text).alias("node"), F.col(f"`{text}`").alias("text"))
+
+    def start():
+        return lambda texts: {"labels": _labels(texts, words, trees, levels)}
+
+    signed = _written(map_texts(source, start, {"labels": T.ArrayType(T.BinaryType())}, ["id", "node"]))
+    texts = signed.where("node is not null").groupBy("node").agg(
+        F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n_copies"), F.first("labels").alias("labels")
+    )
+    return source, signed, texts
+
+
+def find_links(
+    source: DataFrame, texts: DataFrame, words: int, threshold: float, recall: float, trees: int, levels: int, block: int
+) -> tuple[DataFrame, int]:
+    """Verified links between ``texts``, and the length of the prefixes that found them.
+
+    ``source`` and ``texts`` come from :func:`sign_texts`. The links of a text may come in several rows: ``node``, the
+    ``group`` it belongs to, the number of ``links`` and the similarity of the ``weakest``.
+    """
+    shortest = prefix_length(threshold, recall, trees, levels)
+    leaves = texts.select("node", F.posexplode("labels").alias("tree", "label")).select("tree", "label", "node")
+    trie = leaves.repartitionByRange("tree", "label", "node").sortWithinPartitions("tree", "label", "node")
+    marked = trie.mapInArrow(_mark_shared(levels), "tree int, label binary, node long, shared int")
+    forest = _written(marked.where(F.col("shared") >= shortest))
+
+    length, weakest, placed, verified = levels, 1.0, None, None
+    while True:
+        prefix = F.xxhash64("tree", F.substring("label", 1, 4 * length)).alias("prefix")
+        candidates = connected_components(forest.where(F.col("shared") >= length).select("node", prefix), "node", "prefix")
+        sizes = candidates.groupBy("component").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        sets = (
+            candidates.join(sizes, "component").join(texts.select("node", "first_id"), "node")
+            .withColumn("blocks", F.ceil(F.col("n") / block).cast("int"))
+            .select(F.col("node").alias("own"), "component", "n", "blocks", "first_id", F.pmod(F.hash("node"), F.col("blocks")).alias("at"))
+        )
+        if placed is None:
+            placed = _written(sets)
+            verified = _written(_verify(source, placed, words, threshold))
+            found = verified
+        else:
+            # Shorter prefixes only add to sets, so one with as many texts as before is the same.
+            before = placed.select("component", "n").distinct()
+            placed = _written(sets)
+            grown = placed.join(before, ["component", "n"], "left_anti")
+            found = _written(_verify(source, grown, words, threshold))
+            verified = verified.join(grown.select(F.col("own").alias("node")), "node", "left_anti").unionByName(found)
+        # Without any link nothing shows how weak links are, so they may be as weak as the threshold.
+        least = found.agg(F.min("weakest")).first()[0]
+        if least is not None:
+            weakest = min(weakest, least)
+        elif length == levels:
+            weakest = threshold
+        needed = prefix_length(max(weakest, threshold), recall, trees, length)
+        if needed == length:
+            return verified, length
+        length = needed
+
+
+def _classify(
+    documents: DataFrame, words: int, threshold: float, recall: float, trees: int, levels: int, block: int, doc_id: str, text: str
+) -> DataFrame:
+    """Per row: its ``id`` and text key ``node``, its class and counts, and whether it stands for its class.
+
+    Rows that repeat both id and text stand for it together. NULL ids come last.
+    """
+    source, signed, texts = sign_texts(documents, words, trees, levels, doc_id, text)
+    verified, _ = find_links(source, texts, words, threshold, recall, trees, levels, block)
 
     links = verified.groupBy("node").agg(F.sum("links").alias("n_links"))
     joined = connected_components(
@@ -187,6 +264,7 @@ def join_similar_texts(
     threshold: float = 0.8,
     recall: float = 0.999,
     trees: int = 14,
+    levels: int = 6,
     block: int = 64,
     doc_id: str = "doc_id",
     text: str = "text",
@@ -199,8 +277,11 @@ def join_similar_texts(
     rows with exactly its text. Links join texts into classes, named after their smallest
     ``doc_id``, NULL if all are. Texts without words link to nothing, but equal ones share a class. A NULL text
     is a class of its own with no links and no copies.
+
+    ``trees`` labels of ``levels`` values find candidates; a pair as similar as the weakest link
+    found is among them with a chance of at least ``recall``, if ``trees`` are enough for that.
     """
-    found = _classify(documents, words, threshold, recall, trees, block, doc_id, text)
+    found = _classify(documents, words, threshold, recall, trees, levels, block, doc_id, text)
     return found.select(F.col("id").alias(doc_id), "class_id", "n_links", "n_copies")
 
 
@@ -210,6 +291,7 @@ def keep_one_per_class(
     threshold: float = 0.8,
     recall: float = 0.999,
     trees: int = 14,
+    levels: int = 6,
     block: int = 64,
     doc_id: str = "doc_id",
     text: str = "text",
@@ -221,7 +303,7 @@ def keep_one_per_class(
     NULL text all stay. Columns stay as they are. See :func:`join_similar_texts` for the options.
     """
     spark, path = documents.sparkSession, new_run_dir(documents.sparkSession, "near-duplicates")
-    found = _classify(documents, words, threshold, recall, trees, block, doc_id, text).where("node is not null")
+    found = _classify(documents, words, threshold, recall, trees, levels, block, doc_id, text).where("node is not null")
     rows = found.groupBy("id", "node").agg(F.first("stands").alias("__stands"), F.count(F.lit(1)).alias("n"))
     surplus = rows.where("n > 1 or not __stands").select(F.col("id").alias("__id"), F.col("node").alias("__node"), "__stands")
     surplus.write.parquet(path)

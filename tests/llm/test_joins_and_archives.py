@@ -73,6 +73,38 @@ def test_prefixes_shorten_until_the_recall_is_reached():
     assert 1 - (1 - 0.8**length) ** 14 >= 0.999 > 1 - (1 - 0.8 ** (length + 1)) ** 14
 
 
+def test_the_forest_shortens_prefixes_only_where_links_are_weak(spark):
+    random.seed(8)
+    base = [[f"w{random.randrange(5000)}" for _ in range(200)] for _ in range(60)]
+
+    def with_copies(changes):
+        """Each text beside one that differs in so many places, each of which breaks five runs of words."""
+        texts = []
+        for text in base:
+            other = list(text)
+            for at in range(changes):
+                other[10 + 20 * at] = "changed"
+            texts += [" ".join(text), " ".join(other)]
+        return spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    lengths = []
+    for changes in (1, 4):  # similarity 0.95 and 0.81
+        source, _, texts = near_duplicates.sign_texts(with_copies(changes), 5, 14, 6, "doc_id", "text")
+        links, length = near_duplicates.find_links(source, texts, 5, 0.8, 0.999, 14, 6, 64)
+        lengths.append(length)
+        assert links.groupBy("node").sum("links").where("`sum(links)` = 1").count() == 120
+    assert lengths == [6, 4]
+
+
+def test_similar_texts_of_a_corpus_are_found(spark, sf0001):
+    documents = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text")
+    texts = {r.text for r in documents.collect() if r.text}
+    sets = {t: grams(t) for t in texts}
+    links = {t: sum(len(s & o) >= 0.8 * len(s | o) for u, o in sets.items() if u != t and s and o) for t, s in sets.items()}
+    got = near_duplicates.join_similar_texts(documents).join(documents, "doc_id").collect()
+    assert all(r.n_links == links.get(r.text, 0) for r in got)
+
+
 def test_top_vectors_match_all_scores(spark):
     numbers = np.random.default_rng(5)
     rows = [(i, numbers.normal(size=8).round(3).tolist()) for i in range(600)]
