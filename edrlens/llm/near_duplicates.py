@@ -7,10 +7,11 @@ The search begins with whole labels, which only very similar texts share. The li
 weak links are here. While links that weak would be missed more often than the target recall
 allows, prefixes are shortened, and only the sets of candidates that thereby grew are verified again.
 
-Texts under a common prefix are linked through the prefix, never pair by pair, and what hangs
-together is then verified exactly: candidate sets are cut into blocks, and each task
-intersects the n-grams of two blocks as a matrix product. A large group of copies thus
-spreads over many tasks. Equal texts are one text from the start and cost nothing more.
+Texts under a common prefix are linked through the prefix, never pair by pair. What hangs
+together is cut into blocks of similar texts. Two blocks are compared only if some of their texts
+share a prefix; a task then intersects their n-grams as a matrix product. A large group of copies
+thus spreads over many tasks, and a long chain of weakly similar texts costs no more than its links.
+Equal texts are one text from the start and cost nothing more.
 """
 
 from __future__ import annotations
@@ -143,16 +144,33 @@ def _verify_block(threshold: float):
     return verify
 
 
+def place_in_blocks(candidates: DataFrame, shared: DataFrame, block: int) -> DataFrame:
+    """Cut sets of candidates into blocks, and name the blocks that each has to meet.
+
+    ``candidates`` has ``node``, its ``component``, the number ``n`` of nodes in that, and a ``label`` that similar nodes
+    have in common; ``shared`` has a row for each ``node`` and ``prefix`` of its labels. Adds ``at``, the node's block, and
+    ``others``, the blocks of its set with which its block shares a prefix, itself included. A set of up to ``block``
+    nodes is one block.
+    """
+    whole = candidates.where(F.col("n") <= block).withColumn("at", F.lit(0).cast("long"))
+    order = ["component", "label", "node"]
+    ordered = candidates.where(F.col("n") > block).repartitionByRange(*order).sortWithinPartitions(*order)
+    cut = _written(ordered.withColumn("at", F.floor(F.monotonically_increasing_id() / block)))
+    members = shared.join(cut.select("node", "component", "at"), "node").select("component", "prefix", "at").distinct()
+    meetings = members.join(members.withColumnRenamed("at", "other"), ["component", "prefix"])
+    others = meetings.groupBy("component", "at").agg(F.collect_set("other").alias("others"))
+    return whole.withColumn("others", F.array("at")).unionByName(cut.join(others, ["component", "at"])).drop("label")
+
+
 def _verify(source: DataFrame, placed: DataFrame, words: int, threshold: float) -> DataFrame:
-    """Links among the texts of each set in ``placed``, which says in which block of its set a text is."""
+    """Links among the texts of each set in ``placed``, within blocks and between those that meet."""
     # Of each text, only the rows with its first id are read again; most texts have no candidate and stay where they are.
     possible, _ = split_by_key(source, F.col("node"), placed.select("own"))
     chosen = possible.join(placed, (F.col("node") == F.col("own")) & F.col("id").eqNullSafe(F.col("first_id")))
     whole = map_texts(
-        chosen, lambda: lambda t: {"grams": _grams(t, words)}, {"grams": T.BinaryType()}, ["node", "component", "blocks", "at"]
+        chosen, lambda: lambda t: {"grams": _grams(t, words)}, {"grams": T.BinaryType()}, ["node", "component", "at", "others"]
     ).dropDuplicates(["node"])
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    paired = whole.select("node", "component", "at", "grams", other.alias("other")).select(
+    paired = whole.select("node", "component", "at", "grams", F.explode("others").alias("other")).select(
         "node", "component", "grams", F.least("at", "other").alias("left"), F.greatest("at", "other").alias("right"), (F.col("at") > F.col("other")).alias("second")
     )
     return paired.groupBy("component", "left", "right").applyInArrow(
@@ -200,20 +218,19 @@ def find_links(
     length, weakest, placed, verified = levels, 1.0, None, None
     while True:
         prefix = F.xxhash64("tree", F.substring("label", 1, 4 * length)).alias("prefix")
-        candidates = connected_components(forest.where(F.col("shared") >= length).select("node", prefix), "node", "prefix")
+        shared = forest.where(F.col("shared") >= length).select("node", prefix)
+        candidates = connected_components(shared, "node", "prefix")
         sizes = candidates.groupBy("component").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-        sets = (
-            candidates.join(sizes, "component").join(texts.select("node", "first_id"), "node")
-            .withColumn("blocks", F.ceil(F.col("n") / block).cast("int"))
-            .select(F.col("node").alias("own"), "component", "n", "blocks", "first_id", F.pmod(F.hash("node"), F.col("blocks")).alias("at"))
-        )
+        named = candidates.join(sizes, "component").join(texts.select("node", "first_id", F.get("labels", F.lit(0)).alias("label")), "node")
+        sets = place_in_blocks(named, shared, block).withColumnRenamed("node", "own")
         if placed is None:
             placed = _written(sets)
             verified = _written(_verify(source, placed, words, threshold))
             found = verified
         else:
-            # Shorter prefixes only add to sets, so one with as many texts as before is the same.
-            before = placed.select("component", "n").distinct()
+            # Shorter prefixes only add to sets, so one with as many texts as before is the same. If it is a single
+            # block, all its texts have met.
+            before = placed.where(F.col("n") <= block).select("component", "n").distinct()
             placed = _written(sets)
             grown = placed.join(before, ["component", "n"], "left_anti")
             found = _written(_verify(source, grown, words, threshold))

@@ -96,6 +96,22 @@ def test_the_forest_shortens_prefixes_only_where_links_are_weak(spark):
     assert lengths == [6, 4]
 
 
+def test_only_blocks_with_a_common_prefix_meet(spark):
+    # A chain: each node shares a prefix with the next one only. Beside it, a set that fits one block.
+    chain = [(i, f"{i + step}") for i in range(40) for step in (0, 1)]
+    shared = spark.createDataFrame([*chain, (100, "x"), (101, "x"), (102, "x")], "node long, prefix string")
+    nodes = [(i, 0, 40, f"{i:02}") for i in range(40)] + [(i, 100, 3, "same") for i in (100, 101, 102)]
+    candidates = spark.createDataFrame(nodes, "node long, component long, n long, label string")
+    rows = {r.node: r for r in near_duplicates.place_in_blocks(candidates, shared, 4).collect()}
+    assert len(rows) == 43
+    assert {(rows[i].at, tuple(rows[i].others)) for i in (100, 101, 102)} == {(0, (0,))}
+    for i in range(39):
+        assert rows[i + 1].at in rows[i].others and rows[i].at in rows[i + 1].others
+    blocks = {rows[i].at: rows[i].others for i in range(40)}
+    assert len(blocks) >= 10
+    assert max(len(others) for others in blocks.values()) == 3
+
+
 def test_similar_texts_of_a_corpus_are_found(spark, sf0001):
     documents = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text")
     texts = {r.text for r in documents.collect() if r.text}
