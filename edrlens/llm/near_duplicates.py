@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -144,22 +145,43 @@ def _verify_block(threshold: float):
     return verify
 
 
-def place_in_blocks(candidates: DataFrame, shared: DataFrame, block: int) -> DataFrame:
+def _number_blocks(most: int, most_bytes: int):
+    """Number the blocks of sorted rows: up to ``most`` texts of together ``most_bytes``; a longer text is one by itself."""
+
+    def number(batches):
+        at, count, filled = TaskContext.get().partitionId() << 32, 0, 0
+        for batch in batches:
+            blocks = []
+            for size in batch.column("size").to_pylist():
+                if count == most or (count and filled + size > most_bytes):
+                    at, count, filled = at + 1, 0, 0
+                count, filled = count + 1, filled + size
+                blocks.append(at)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(blocks, pa.int64())], names=[*batch.schema.names, "at"])
+
+    return number
+
+
+def place_in_blocks(candidates: DataFrame, shared: DataFrame, block: int, block_bytes: int = 8 << 20) -> DataFrame:
     """Cut sets of candidates into blocks, and name the blocks that each has to meet.
 
-    ``candidates`` has ``node``, its ``component``, the number ``n`` of nodes in that, and a ``label`` that similar nodes
-    have in common; ``shared`` has a row for each ``node`` and ``prefix`` of its labels. Adds ``at``, the node's block, and
-    ``others``, the blocks of its set with which its block shares a prefix, itself included. A set of up to ``block``
-    nodes is one block.
+    ``candidates`` has a ``node``, its ``component``, the ``size`` of its text and a ``label`` that similar nodes have in
+    common; ``shared`` has a row for each ``node`` and ``prefix`` of its labels. Nodes alone in their set are left out.
+    Adds ``n``, the number of nodes in the set, ``at``, the node's block, and ``others``, the blocks of its set with which
+    its block shares a prefix, itself included. Each text travels once for each of these, so blocks are as large as a
+    task can hold: up to ``block`` texts of together ``block_bytes``. A set within both is ``single``.
     """
-    whole = candidates.where(F.col("n") <= block).withColumn("at", F.lit(0).cast("long"))
+    sizes = candidates.groupBy("component").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("bytes")).where("n > 1")
+    sets = candidates.join(sizes, "component").withColumn("single", (F.col("n") <= block) & (F.col("bytes") <= block_bytes))
+    whole = sets.where("single").withColumn("at", F.lit(0).cast("long"))
     order = ["component", "label", "node"]
-    ordered = candidates.where(F.col("n") > block).repartitionByRange(*order).sortWithinPartitions(*order)
-    cut = _written(ordered.withColumn("at", F.floor(F.monotonically_increasing_id() / block)))
+    ordered = sets.where("not single").repartitionByRange(*order).sortWithinPartitions(*order)
+    cut = _written(ordered.mapInArrow(_number_blocks(block, block_bytes), T.StructType([*ordered.schema, T.StructField("at", T.LongType())])))
     members = shared.join(cut.select("node", "component", "at"), "node").select("component", "prefix", "at").distinct()
     meetings = members.join(members.withColumnRenamed("at", "other"), ["component", "prefix"])
     others = meetings.groupBy("component", "at").agg(F.collect_set("other").alias("others"))
-    return whole.withColumn("others", F.array("at")).unionByName(cut.join(others, ["component", "at"])).drop("label")
+    placed = whole.withColumn("others", F.array("at")).unionByName(cut.join(others, ["component", "at"]))
+    return placed.drop("label", "size", "bytes")
 
 
 def _verify(source: DataFrame, placed: DataFrame, words: int, threshold: float) -> DataFrame:
@@ -188,15 +210,16 @@ def _written(rows: DataFrame) -> DataFrame:
 def sign_texts(
     documents: DataFrame, words: int, trees: int, levels: int, doc_id: str, text: str
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """All rows as ``id, node, text``; their signatures; and one row for each different text, with its labels."""
+    """All rows as ``id, node, text, size``; their signatures; and one row for each different text, with its labels."""
     source = documents.select(F.col(f"`{doc_id}`").alias("id"), _text_key(text).alias("node"), F.col(f"`{text}`").alias("text"))
+    source = source.withColumn("size", F.octet_length(F.col("text").cast("string")))
 
     def start():
         return lambda texts: {"labels": _labels(texts, words, trees, levels)}
 
-    signed = _written(map_texts(source, start, {"labels": T.ArrayType(T.BinaryType())}, ["id", "node"]))
+    signed = _written(map_texts(source, start, {"labels": T.ArrayType(T.BinaryType())}, ["id", "node", "size"]))
     texts = signed.where("node is not null").groupBy("node").agg(
-        F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n_copies"), F.first("labels").alias("labels")
+        F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n_copies"), F.first("labels").alias("labels"), F.first("size").alias("size"),
     )
     return source, signed, texts
 
@@ -220,8 +243,7 @@ def find_links(
         prefix = F.xxhash64("tree", F.substring("label", 1, 4 * length)).alias("prefix")
         shared = forest.where(F.col("shared") >= length).select("node", prefix)
         candidates = connected_components(shared, "node", "prefix")
-        sizes = candidates.groupBy("component").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-        named = candidates.join(sizes, "component").join(texts.select("node", "first_id", F.get("labels", F.lit(0)).alias("label")), "node")
+        named = candidates.join(texts.select("node", "first_id", "size", F.get("labels", F.lit(0)).alias("label")), "node")
         sets = place_in_blocks(named, shared, block).withColumnRenamed("node", "own")
         if placed is None:
             placed = _written(sets)
@@ -230,7 +252,7 @@ def find_links(
         else:
             # Shorter prefixes only add to sets, so one with as many texts as before is the same. If it is a single
             # block, all its texts have met.
-            before = placed.where(F.col("n") <= block).select("component", "n").distinct()
+            before = placed.where("single").select("component", "n").distinct()
             placed = _written(sets)
             grown = placed.join(before, ["component", "n"], "left_anti")
             found = _written(_verify(source, grown, words, threshold))
@@ -282,7 +304,7 @@ def join_similar_texts(
     recall: float = 0.999,
     trees: int = 14,
     levels: int = 6,
-    block: int = 64,
+    block: int = 512,
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
@@ -309,7 +331,7 @@ def keep_one_per_class(
     recall: float = 0.999,
     trees: int = 14,
     levels: int = 6,
-    block: int = 64,
+    block: int = 512,
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:

@@ -100,8 +100,8 @@ def test_only_blocks_with_a_common_prefix_meet(spark):
     # A chain: each node shares a prefix with the next one only. Beside it, a set that fits one block.
     chain = [(i, f"{i + step}") for i in range(40) for step in (0, 1)]
     shared = spark.createDataFrame([*chain, (100, "x"), (101, "x"), (102, "x")], "node long, prefix string")
-    nodes = [(i, 0, 40, f"{i:02}") for i in range(40)] + [(i, 100, 3, "same") for i in (100, 101, 102)]
-    candidates = spark.createDataFrame(nodes, "node long, component long, n long, label string")
+    nodes = [(i, 0, 9, f"{i:02}") for i in range(40)] + [(i, 100, 9, "same") for i in (100, 101, 102)] + [(200, 200, 9, "alone")]
+    candidates = spark.createDataFrame(nodes, "node long, component long, size int, label string")
     rows = {r.node: r for r in near_duplicates.place_in_blocks(candidates, shared, 4).collect()}
     assert len(rows) == 43
     assert {(rows[i].at, tuple(rows[i].others)) for i in (100, 101, 102)} == {(0, (0,))}
@@ -110,6 +110,8 @@ def test_only_blocks_with_a_common_prefix_meet(spark):
     blocks = {rows[i].at: rows[i].others for i in range(40)}
     assert len(blocks) >= 10
     assert max(len(others) for others in blocks.values()) == 3
+    long_texts = near_duplicates.place_in_blocks(candidates, shared, 100, block_bytes=20)
+    assert long_texts.groupBy("component", "at").count().agg({"count": "max"}).first()[0] == 2
 
 
 def test_similar_texts_of_a_corpus_are_found(spark, sf0001):
