@@ -19,7 +19,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -145,21 +145,30 @@ def _verify_block(threshold: float):
     return verify
 
 
-def _number_blocks(most: int, most_bytes: int):
-    """Number the blocks of sorted rows: up to ``most`` texts of together ``most_bytes``; a longer text is one by itself."""
+def _count_before(batches):
+    """Add to each row its partition, and how many rows and bytes of text come before it there."""
+    part, count, filled = TaskContext.get().partitionId(), 0, 0
+    for batch in batches:
+        sizes, rows = batch.column("size").to_numpy().astype(np.int64), batch.num_rows
+        added = [np.full(rows, part, np.int64), count + np.arange(rows), filled + np.cumsum(sizes) - sizes]
+        count, filled = count + rows, filled + int(sizes.sum())
+        yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, added)], names=[*batch.schema.names, "part", "count", "filled"])
 
-    def number(batches):
-        at, count, filled = TaskContext.get().partitionId() << 32, 0, 0
-        for batch in batches:
-            blocks = []
-            for size in batch.column("size").to_pylist():
-                if count == most or (count and filled + size > most_bytes):
-                    at, count, filled = at + 1, 0, 0
-                count, filled = count + 1, filled + size
-                blocks.append(at)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(blocks, pa.int64())], names=[*batch.schema.names, "at"])
 
-    return number
+def _cut_in_order(rows: DataFrame, order: list[str], most: int, most_bytes: int) -> DataFrame:
+    """Add ``at``, the number of a block: a run of ``rows`` in ``order``, up to ``most``, that begin within ``most_bytes``.
+
+    However many partitions there are, blocks are full: rows are counted across them.
+    """
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    added = [T.StructField(c, T.LongType()) for c in ("part", "count", "filled")]
+    counted = _written(ordered.mapInArrow(_count_before, T.StructType([*ordered.schema, *added])))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row for each partition
+    totals = counted.groupBy("part").agg(F.count(F.lit(1)).alias("rows"), F.sum("size").alias("bytes"))
+    offsets = totals.select("part", *(F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in ("rows", "bytes")))
+    # Both quotients only grow, so their sum is a new number whenever either limit is reached.
+    at = F.floor((F.col("count") + F.col("rows_before")) / most) + F.floor((F.col("filled") + F.col("bytes_before")) / most_bytes)
+    return counted.join(offsets, "part").select(*rows.columns, at.alias("at"))
 
 
 def place_in_blocks(candidates: DataFrame, shared: DataFrame, block: int, block_bytes: int = 8 << 20) -> DataFrame:
@@ -169,14 +178,12 @@ def place_in_blocks(candidates: DataFrame, shared: DataFrame, block: int, block_
     common; ``shared`` has a row for each ``node`` and ``prefix`` of its labels. Nodes alone in their set are left out.
     Adds ``n``, the number of nodes in the set, ``at``, the node's block, and ``others``, the blocks of its set with which
     its block shares a prefix, itself included. Each text travels once for each of these, so blocks are as large as a
-    task can hold: up to ``block`` texts of together ``block_bytes``. A set within both is ``single``.
+    task can hold: up to ``block`` texts that begin within ``block_bytes``. A set within both limits is ``single``.
     """
     sizes = candidates.groupBy("component").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("bytes")).where("n > 1")
     sets = candidates.join(sizes, "component").withColumn("single", (F.col("n") <= block) & (F.col("bytes") <= block_bytes))
     whole = sets.where("single").withColumn("at", F.lit(0).cast("long"))
-    order = ["component", "label", "node"]
-    ordered = sets.where("not single").repartitionByRange(*order).sortWithinPartitions(*order)
-    cut = _written(ordered.mapInArrow(_number_blocks(block, block_bytes), T.StructType([*ordered.schema, T.StructField("at", T.LongType())])))
+    cut = _cut_in_order(sets.where("not single"), ["component", "label", "node"], block, block_bytes)
     members = shared.join(cut.select("node", "component", "at"), "node").select("component", "prefix", "at").distinct()
     meetings = members.join(members.withColumnRenamed("at", "other"), ["component", "prefix"])
     others = meetings.groupBy("component", "at").agg(F.collect_set("other").alias("others"))

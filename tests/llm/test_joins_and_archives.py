@@ -108,10 +108,10 @@ def test_only_blocks_with_a_common_prefix_meet(spark):
     for i in range(39):
         assert rows[i + 1].at in rows[i].others and rows[i].at in rows[i + 1].others
     blocks = {rows[i].at: rows[i].others for i in range(40)}
-    assert len(blocks) >= 10
+    assert len(blocks) == 10  # full ones, though the rows are sorted in more partitions than that would need
     assert max(len(others) for others in blocks.values()) == 3
     long_texts = near_duplicates.place_in_blocks(candidates, shared, 100, block_bytes=20)
-    assert long_texts.groupBy("component", "at").count().agg({"count": "max"}).first()[0] == 2
+    assert long_texts.groupBy("component", "at").count().agg({"count": "max"}).first()[0] == 3  # begin at 0, 9 and 18
 
 
 def test_similar_texts_of_a_corpus_are_found(spark, sf0001):
