@@ -41,6 +41,23 @@ def test_a_long_chain_settles_in_few_rounds(spark, monkeypatch):
     assert len(rounds) <= 15
 
 
+@pytest.mark.parametrize("kind", ["long", "string"])
+def test_plans_of_a_component_search_stay_short(spark, monkeypatch, kind):
+    joins = []
+    frame = type(spark.range(0))
+    save = frame.checkpoint
+
+    def checkpoint(self, *args):
+        joins.append(self._jdf.queryExecution().optimizedPlan().toString().count("Join "))
+        return save(self, *args)
+
+    monkeypatch.setattr(frame, "checkpoint", checkpoint)
+    chain = spark.range(100).selectExpr(f"cast(id as {kind}) as node", "explode(array(id, id + 1)) as link")
+    got = components.connected_components(chain, "node", "link")
+    assert [r.component for r in got.select("component").distinct().collect()] == [0 if kind == "long" else "0"]
+    assert max(joins) <= 3
+
+
 @pytest.mark.parametrize("categories", [1, 1200])
 def test_clusters_with_any_number_of_categories(spark, sf0001, categories):
     edr = spark.read.parquet(f"{sf0001}/edr.parquet")
