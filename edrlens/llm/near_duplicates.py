@@ -12,6 +12,9 @@ together is cut into blocks of similar texts. Two blocks are compared only if so
 share a prefix; a task then intersects their n-grams as a matrix product. A large group of copies
 thus spreads over many tasks, and a long chain of weakly similar texts costs no more than its links.
 Equal texts are one text from the start and cost nothing more.
+
+What a step finds is written before several others read it. This keeps every plan small: Spark's
+driver plans the rest of a query anew after each of its stages, so long plans take much of its memory.
 """
 
 from __future__ import annotations
@@ -181,14 +184,15 @@ def place_in_blocks(candidates: DataFrame, shared: DataFrame, block: int, block_
     task can hold: up to ``block`` texts that begin within ``block_bytes``. A set within both limits is ``single``.
     """
     sizes = candidates.groupBy("component").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("bytes")).where("n > 1")
-    sets = candidates.join(sizes, "component").withColumn("single", (F.col("n") <= block) & (F.col("bytes") <= block_bytes))
-    whole = sets.where("single").withColumn("at", F.lit(0).cast("long"))
-    cut = _cut_in_order(sets.where("not single"), ["component", "label", "node"], block, block_bytes)
+    sets = _written(candidates.join(sizes, "component").withColumn("single", (F.col("n") <= block) & (F.col("bytes") <= block_bytes)))
+    whole = sets.where("single").withColumn("at", F.lit(0).cast("long")).withColumn("others", F.array("at"))
+    if sets.where("not single").isEmpty():
+        return whole.drop("label", "size", "bytes")
+    cut = _written(_cut_in_order(sets.where("not single"), ["component", "label", "node"], block, block_bytes))
     members = shared.join(cut.select("node", "component", "at"), "node").select("component", "prefix", "at").distinct()
     meetings = members.join(members.withColumnRenamed("at", "other"), ["component", "prefix"])
     others = meetings.groupBy("component", "at").agg(F.collect_set("other").alias("others"))
-    placed = whole.withColumn("others", F.array("at")).unionByName(cut.join(others, ["component", "at"]))
-    return placed.drop("label", "size", "bytes")
+    return whole.unionByName(cut.join(others, ["component", "at"])).drop("label", "size", "bytes")
 
 
 def _verify(source: DataFrame, placed: DataFrame, words: int, threshold: float) -> DataFrame:
@@ -228,7 +232,7 @@ def sign_texts(
     texts = signed.where("node is not null").groupBy("node").agg(
         F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n_copies"), F.first("labels").alias("labels"), F.first("size").alias("size"),
     )
-    return source, signed, texts
+    return source, signed, _written(texts)
 
 
 def find_links(
@@ -261,9 +265,11 @@ def find_links(
             # block, all its texts have met.
             before = placed.where("single").select("component", "n").distinct()
             placed = _written(sets)
-            grown = placed.join(before, ["component", "n"], "left_anti")
-            found = _written(_verify(source, grown, words, threshold))
-            verified = verified.join(grown.select(F.col("own").alias("node")), "node", "left_anti").unionByName(found)
+            grown = _written(placed.join(before, ["component", "n"], "left_anti"))
+            found = verified.limit(0)
+            if not grown.isEmpty():
+                found = _written(_verify(source, grown, words, threshold))
+                verified = _written(verified.join(grown.select(F.col("own").alias("node")), "node", "left_anti").unionByName(found))
         # Without any link nothing shows how weak links are, so they may be as weak as the threshold.
         least = found.agg(F.min("weakest")).first()[0]
         if least is not None:
@@ -290,7 +296,7 @@ def _classify(
     joined = connected_components(
         verified.select("node", "group").union(verified.select("group", "group")), "node", "group", "class"
     )
-    named = (
+    named = _written(
         texts.select("node", "first_id", "n_copies").join(joined, "node", "left").join(links, "node", "left")
         .withColumn("class", F.coalesce("class", "node"))
     )

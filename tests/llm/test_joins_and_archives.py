@@ -96,6 +96,24 @@ def test_the_forest_shortens_prefixes_only_where_links_are_weak(spark):
     assert lengths == [6, 4]
 
 
+def test_plans_of_the_join_stay_short(spark, monkeypatch):
+    random.seed(3)
+    base = [[f"w{random.randrange(5000)}" for _ in range(100)] for _ in range(5)]
+    texts = [" ".join([*text[:at], "changed", *text[at + 1 :]]) for text in base for at in range(0, 100, 20)]
+    joins = []
+    save = near_duplicates._written
+
+    def written(rows):
+        joins.append(rows._jdf.queryExecution().optimizedPlan().toString().count("Join "))
+        return save(rows)
+
+    monkeypatch.setattr(near_duplicates, "_written", written)
+    found = near_duplicates.join_similar_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), block=4)
+    joins.append(found._jdf.queryExecution().optimizedPlan().toString().count("Join "))
+    assert found.select("class_id").distinct().count() == 5
+    assert max(joins) <= 6
+
+
 def test_only_blocks_with_a_common_prefix_meet(spark):
     # A chain: each node shares a prefix with the next one only. Beside it, a set that fits one block.
     chain = [(i, f"{i + step}") for i in range(40) for step in (0, 1)]
