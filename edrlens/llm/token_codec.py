@@ -1,21 +1,21 @@
 """Write token ids compressed by context mixing, and read them back.
 
 An id is predicted in three ways: as the id that last followed the two before it (order 2),
-the one before it (order 1), or by how long ids have been so far (order 0; common tokens have
-small ids). The share of the code space that each prediction gets follows how often it has
-been right. A range coder spends few bits on ids to which the mixed prediction gives much
-space.
+the one before it (order 1), or by how often each id comes in the page (order 0). The share of
+the code space that the first two get follows how often they have been right. A range coder
+spends few bits on ids to which the mixed prediction gives much space.
 
-Ids are cut into blocks that start with fresh models and have their own checksum, so a
-damaged block is noticed and spoils no other. A page holds the blocks of some whole
-documents. As blocks do not depend on each other, all blocks of a page are coded side by
-side, each numpy operation handling one id of every block.
+A page holds some whole documents. Its first block is the table of how often ids come. The ids
+follow in blocks that start with fresh models. Every block has its own checksum, so a damaged
+one is noticed, and one with ids spoils no other. As these do not depend on each other, all of
+a page are coded side by side, each numpy operation handling one id of every block.
 
 A token table is a Parquet table with one row per page, in the order of the documents.
 """
 
 from __future__ import annotations
 
+import zlib
 from typing import NamedTuple
 from zlib import crc32
 
@@ -31,62 +31,159 @@ from edrlens.llm.byte_bpe import read_tokenizer, shared_encoder
 #: Ids per block.
 BLOCK = 2048
 _SLOTS = 2048  # a power of two
-_LENGTHS = 32  # ids have fewer than 32 bits
-_ROWS = np.arange(_LENGTHS + 1, dtype=np.uint8)[:, None]
 _U = np.uint64
-_TOP, _BOTTOM = _U(1 << 48), _U(1 << 32)
+_WORD, _BOTTOM = _U(32), _U(1 << 32)
+#: The code space has 2**12 parts for the orders, and order 0 cuts each of its parts into 2**16.
+_CUTS = 16
+_SPACE = _U(12 + _CUTS)
+#: So many of a page's ids have a place of their own at order 0; rarer ones share one and are written out.
+#: Models hold places, not ids, so that they take half the memory.
+_PLACES = (1 << 15) - 1
+_ALL = slice(None)
+
+
+class _Frequencies:
+    """Order 0: the code space of each id by how often it comes in a page."""
+
+    def __init__(self, ids: np.ndarray, sizes: np.ndarray):
+        self.ids, self.sizes = ids, sizes.astype(np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        #: The place that stands for all ids without one, or -1.
+        self.rare = len(ids) - 1 if len(ids) and ids[-1] < 0 else -1
+
+    @classmethod
+    def count(cls, ids: np.ndarray) -> tuple[_Frequencies, np.ndarray]:
+        """The frequencies of some ids, and the place of each of them."""
+        if ids.max() < 1 << 20:
+            known, codes = np.arange(ids.max() + 1, dtype=np.int32), ids
+        else:
+            found = pa.array(ids).dictionary_encode()
+            known, codes = found.dictionary.to_numpy(), found.indices.to_numpy()
+        counts = np.bincount(codes, minlength=len(known))
+        order = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+        kept = np.sort(order[:_PLACES])
+        kept = kept[np.argsort(known[kept])]
+        places = np.full(len(known), len(kept), np.int16)
+        places[kept] = np.arange(len(kept))
+        known, counts = known[kept], counts[kept]
+        if len(kept) < len(order):
+            known, counts = np.r_[known, np.int32(-1)], np.r_[counts, len(ids) - counts.sum()]
+        sizes = 1 + counts * ((1 << _CUTS) - len(counts)) // len(ids)
+        sizes[np.argmax(sizes)] += (1 << _CUTS) - sizes.sum()
+        return cls(known, sizes), places[codes]
+
+    def to_bytes(self) -> bytes:
+        return zlib.compress(np.concatenate([np.diff(self.ids, prepend=0), self.sizes]).astype("<i4").tobytes())
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> _Frequencies:
+        steps, sizes = np.frombuffer(zlib.decompress(data), "<i4").reshape(2, -1)
+        return cls(np.cumsum(steps, dtype=np.int32), sizes)
 
 
 class _Models:
     """What each of the blocks has learned so far."""
 
-    def __init__(self, blocks: int, block: int):
+    def __init__(self, blocks: int):
         self.lane = np.arange(blocks) * _SLOTS
-        self.after_two = np.full(blocks * _SLOTS, -1, np.int32)
-        self.after_one = np.full(blocks * _SLOTS, -1, np.int32)
+        self.after_two = np.full(blocks * _SLOTS, -1, np.int16)
+        self.after_one = np.full(blocks * _SLOTS, -1, np.int16)
         self.trust_two = np.full(blocks, 1024, np.int64)  # of 4096
         self.trust_one = np.full(blocks, 1024, np.int64)
-        # How often ids of each length or a shorter one came, from none up; blocks lie side by side.
-        counts = np.arange(_LENGTHS + 1, dtype=np.min_scalar_type(16 * block + _LENGTHS))
-        self.up_to = np.repeat(counts[:, None], blocks, axis=1)
-        self.one = np.zeros(blocks, np.int64)
-        self.two = np.zeros(blocks, np.int64)
+        self.one = self.two = np.zeros(blocks, np.int64)
 
     def predict(self):
-        """Predicted ids of order 2 and 1, and the code space of each of 4096 parts."""
-        self.slot_one = self.lane + (((self.one * 40503) >> 4) & (_SLOTS - 1))
-        self.slot_two = self.lane + (((self.one * 40503 + self.two * 30011) >> 3) & (_SLOTS - 1))
-        two, one = self.after_two[self.slot_two], self.after_one[self.slot_one]
-        space_two = np.where(two >= 0, self.trust_two, 0)
-        space_one = np.where((one >= 0) & (one != two), ((4096 - space_two) * self.trust_one) >> 12, 0)
-        return two, one, space_two, space_one
-
-    def learn(self, ids, length, two, one, live) -> None:
-        """Take in the id that came in each of the first ``live`` blocks."""
-        hit_two, hit_one = ids == two, ids == one
-        known = two[:live] >= 0
-        self.trust_two[:live] += np.where(known, (np.where(hit_two[:live], 3968, 64) - self.trust_two[:live]) >> 4, 0)
-        asked = (one[:live] >= 0) & ~hit_two[:live]
-        self.trust_one[:live] += np.where(asked, (np.where(hit_one[:live], 3968, 64) - self.trust_one[:live]) >> 4, 0)
-        self.after_two[self.slot_two[:live]] = ids[:live]
-        self.after_one[self.slot_one[:live]] = ids[:live]
-        first = np.where(hit_two | hit_one, _LENGTHS, length).astype(np.uint8)
-        first[live:] = _LENGTHS
-        self.up_to += (_ROWS > first).view(np.uint8) << np.uint8(4)
-        self.two, self.one = self.one, ids.astype(np.int64)
-
-
-def _bit_lengths(ids: np.ndarray) -> np.ndarray:
-    return np.frexp(ids.astype(np.float64))[1].astype(np.int64)
-
-
-def _settled(low: np.ndarray, width: np.ndarray) -> np.ndarray:
-    """Which coders can move on by one 16-bit word; narrows the ones that would get stuck."""
-    same = (low ^ (low + width)) < _TOP
-    stuck = (width < _BOTTOM) & ~same
-    if stuck.any():
-        width[stuck] = (~low[stuck] + _U(1)) & (_BOTTOM - _U(1))
-    return np.flatnonzero(same | stuck)
+        """Predicted places of order 2 and 1, and how many of the 4096 parts order 2, 1 and 0 get."""
+        mixed = self.one * 40503
+        self.slot_one = self.lane + ((mixed >> 4) & (_SLOTS - 1))
+        self.slot_two = self.lane + (((mixed + self.two * 30011) >> 3) & (_SLOTS - 1))
+        two, one = self.after_two.take(self.slot_two), self.after_one.take(self.slot_one)
+        self.known_two, self.known_one = two >= 0, one >= 0
+        space_two = self.trust_two * self.known_two
+        left = 4096 - space_two
+        space_one = ((left * self.trust_one) >> 12) * (self.known_one & (one != two))
+        return two, one, space_two, space_one, left - space_one
+
+    def learn(self, places, hit_two, hit_one) -> None:
+        """Take in the place of the id that came in each block, and whether order 2 and 1 had predicted it."""
+        self.trust_two += ((hit_two * 3904 + 64 - self.trust_two) >> 4) * self.known_two
+        self.trust_one += ((hit_one * 3904 + 64 - self.trust_one) >> 4) * (self.known_one & ~hit_two)
+        self.after_two[self.slot_two] = places
+        self.after_one[self.slot_one] = places
+        self.two, self.one = self.one, places.astype(np.int64)
+
+
+def _share(hit_two, hit_one, space_two, space_one, space_zero, start, size):
+    """Begin and size of the ids' code space, given their place at order 0."""
+    begin = np.where(hit_one, space_two << _CUTS, ((space_two + space_one) << _CUTS) + space_zero * start)
+    size = np.where(hit_one, space_one << _CUTS, space_zero * size)
+    return np.where(hit_two, 0, begin).view(_U), np.where(hit_two, space_two << _CUTS, size).view(_U)
+
+
+class _Writer:
+    """A range coder for each block, which writes 32-bit words."""
+
+    def __init__(self, blocks: int, most_words: int):
+        self.low, self.width = np.zeros(blocks, _U), np.full(blocks, (1 << 64) - 1, _U)
+        self.words, self.used = np.zeros((most_words, blocks), np.uint32), np.zeros(blocks, np.int64)
+        self.blocks = np.arange(blocks)
+
+    def put(self, begin, size, bits, blocks=_ALL) -> None:
+        """Narrow the code of some blocks to a part of their space, which counts as 2**bits."""
+        part = self.width[blocks] >> bits
+        begin = part * begin
+        low = self.low[blocks] + begin
+        self.low[blocks], self.width[blocks] = low, part * size
+        if len(over := (low < begin).nonzero()[0]):
+            # The sum went beyond 64 bits, so one is carried to the words before.
+            over = self.blocks[blocks][over]
+            at = self.used[over] - 1
+            while len(over):
+                self.words[at, over] += np.uint32(1)
+                more = self.words[at, over] == 0
+                over, at = over[more], at[more] - 1
+        if len(ready := (self.width < _BOTTOM).nonzero()[0]):
+            self._move_on(ready)
+            self.width[ready] <<= _WORD
+
+    def _move_on(self, ready) -> None:
+        low = self.low[ready]
+        self.words[self.used[ready], ready] = low >> _WORD
+        self.used[ready] += 1
+        self.low[ready] = low << _WORD
+
+    def finish(self) -> tuple[bytes, np.ndarray]:
+        """All blocks one after another, and the size of each in bytes."""
+        for _ in range(2):
+            self._move_on(self.blocks)
+        words = self.words[: self.used.max()].T
+        return words[np.arange(words.shape[1]) < self.used[:, None]].astype("<u4").tobytes(), self.used * 4
+
+
+class _Reader:
+    """Reads what :class:`_Writer` wrote."""
+
+    def __init__(self, data: bytes, sizes: np.ndarray):
+        self.words = np.frombuffer(data, "<u4")
+        self.place = (np.cumsum(sizes) - sizes) // 4
+        self.width = np.full(len(sizes), (1 << 64) - 1, _U)
+        self.code = (self.words[self.place].astype(_U) << _WORD) | self.words[self.place + 1]
+        self.place += 2
+
+    def find(self, bits, blocks=_ALL) -> np.ndarray:
+        """Where in their space, which counts as 2**bits, the codes of some blocks are."""
+        self.part = self.width[blocks] >> bits
+        return (self.code[blocks] // self.part).view(np.int64)
+
+    def take(self, begin, size, blocks=_ALL) -> None:
+        """Narrow the space just looked at to the part that was found."""
+        self.code[blocks] -= self.part * begin
+        self.width[blocks] = self.part * size
+        if len(ready := (self.width < _BOTTOM).nonzero()[0]):
+            place = self.place[ready]
+            self.code[ready] = (self.code[ready] << _WORD) | self.words[place]
+            self.width[ready] <<= _WORD
+            self.place[ready] = place + 1
 
 
 def compress(ids: np.ndarray, block: int = BLOCK) -> tuple[bytes, np.ndarray]:
@@ -94,119 +191,59 @@ def compress(ids: np.ndarray, block: int = BLOCK) -> tuple[bytes, np.ndarray]:
     blocks = -(-len(ids) // block)
     if not blocks:
         return b"", np.zeros(0, np.int64)
-    grid = np.zeros((blocks, block), np.int32)
-    grid.ravel()[: len(ids)] = ids
-    grid = np.ascontiguousarray(grid.T)
-    models = _Models(blocks, block)
-    low, width = np.zeros(blocks, _U), np.full(blocks, (1 << 64) - 1, _U)
-    out, used = np.zeros((blocks, 3 * block + 8), np.uint16), np.zeros(blocks, np.int64)
-
-    def move_on():
-        while len(ready := _settled(low, width)):
-            out[ready, used[ready]] = low[ready] >> _U(48)
-            used[ready] += 1
-            low[ready] <<= _U(16)
-            width[ready] <<= _U(16)
-
-    last = len(ids) - (blocks - 1) * block
-    for at in range(block):
-        live = blocks if at < last else blocks - 1
-        if not live:
-            break
-        now = grid[at]
-        two, one, space_two, space_one = models.predict()
-        hit_two, hit_one = now == two, now == one
-        length = _bit_lengths(now)
-        # Cumulative space before and of the id's part: order 2, order 1, then by length.
-        part = width >> _U(12)
-        begin = np.where(hit_two, 0, np.where(hit_one, space_two, space_two + space_one))
-        size = np.where(hit_two, space_two, np.where(hit_one, space_one, 4096 - space_two - space_one))
-        coded = ~hit_two & ~hit_one
-        coded[live:] = False
-        low[:live] += (part * begin.astype(_U))[:live]
-        width[:live] = (part * size.astype(_U))[:live]
-        rest = np.flatnonzero(coded)
-        if len(rest):
-            chosen = length[rest]
-            below, up_to = models.up_to[chosen, rest], models.up_to[chosen + 1, rest]
-            unit = width[rest] // models.up_to[-1, rest].astype(_U)
-            low[rest] += unit * below.astype(_U)
-            width[rest] = unit * (up_to - below).astype(_U)
-        move_on()
-        if len(rest):
-            bits = np.maximum(length[rest] - 1, 0)
-            width[rest] >>= bits.astype(_U)
-            low[rest] += width[rest] * (now[rest] & ((1 << bits) - 1)).astype(_U)
-            move_on()
-        models.learn(now, length, two, one, live)
-    for _ in range(4):
-        out[np.arange(blocks), used] = low >> _U(48)
-        used += 1
-        low <<= _U(16)
-    flat = out[np.arange(out.shape[1])[None, :] < used[:, None]]
-    return flat.astype("<u2").tobytes(), used * 2
+    ids = np.asarray(ids, np.int32)
+    frequencies, places = _Frequencies.count(ids)
+    # The last block is filled up with its last id. All blocks lie side by side.
+    steps = min(block, len(ids))
+    grid, id_grid = (np.pad(a, (0, blocks * steps - len(a)), "edge").reshape(blocks, steps).T for a in (places, ids))
+    models, coder = _Models(blocks), _Writer(blocks, 2 * steps + 2)
+    for at, now in enumerate(np.ascontiguousarray(grid)):
+        two, one, *spaces = models.predict()
+        hit_two, hit_one, wide = now == two, now == one, now.astype(np.int64)
+        coder.put(*_share(hit_two, hit_one, *spaces, frequencies.starts[wide], frequencies.sizes[wide]), _SPACE)
+        if frequencies.rare >= 0 and len(rare := (now == frequencies.rare).nonzero()[0]):
+            written = id_grid[at, rare]
+            for half in (written >> 16, written & 0xFFFF):
+                coder.put(half.astype(_U), _U(1), _U(16), rare)
+        models.learn(now, hit_two, hit_one)
+    table = frequencies.to_bytes()
+    data, sizes = coder.finish()
+    return table + data, np.r_[len(table), sizes]
 
 
 def decompress(data: bytes, sizes: np.ndarray, count: int, block: int = BLOCK) -> np.ndarray:
     """The ``count`` ids of blocks made by :func:`compress`."""
-    blocks = len(sizes)
-    if not blocks:
+    if not len(sizes):
         return np.zeros(0, np.int32)
-    words = np.r_[np.frombuffer(data, "<u2").astype(_U), np.zeros(4, _U)]
-    place = (np.cumsum(sizes) - sizes) // 2
-    models = _Models(blocks, block)
-    low, width, code = np.zeros(blocks, _U), np.full(blocks, (1 << 64) - 1, _U), np.zeros(blocks, _U)
-    for _ in range(4):
-        code = (code << _U(16)) | words[place]
-        place += 1
-
-    def move_on():
-        while len(ready := _settled(low, width)):
-            code[ready] = (code[ready] << _U(16)) | words[np.minimum(place[ready], len(words) - 1)]
-            place[ready] += 1
-            low[ready] <<= _U(16)
-            width[ready] <<= _U(16)
-
-    grid = np.zeros((block, blocks), np.int32)
-    last = count - (blocks - 1) * block
-    for at in range(block):
-        live = blocks if at < last else blocks - 1
-        if not live:
-            break
-        two, one, space_two, space_one = models.predict()
-        part = width >> _U(12)
-        spot = ((code - low) // part).astype(np.int64)
-        hit_two = spot < space_two
-        hit_one = ~hit_two & (spot < space_two + space_one)
-        coded = ~hit_two & ~hit_one
-        coded[live:] = False
-        now = np.where(hit_two, two, np.where(hit_one, one, 0)).astype(np.int32)
-        begin = np.where(hit_two, 0, np.where(hit_one, space_two, space_two + space_one))
-        size = np.where(hit_two, space_two, np.where(hit_one, space_one, 4096 - space_two - space_one))
-        low[:live] += (part * begin.astype(_U))[:live]
-        width[:live] = (part * size.astype(_U))[:live]
-        length = np.zeros(blocks, np.int64)
-        rest = np.flatnonzero(coded)
-        if len(rest):
-            unit = width[rest] // models.up_to[-1, rest].astype(_U)
-            spot = np.zeros(blocks, models.up_to.dtype)
-            spot[rest] = (code[rest] - low[rest]) // unit
-            chosen = (models.up_to[1:] <= spot).view(np.uint8).sum(axis=0, dtype=np.uint8)[rest].astype(np.int64)
-            below, up_to = models.up_to[chosen, rest], models.up_to[chosen + 1, rest]
-            low[rest] += unit * below.astype(_U)
-            width[rest] = unit * (up_to - below).astype(_U)
-            length[rest] = chosen
-        move_on()
-        if len(rest):
-            bits = np.maximum(length[rest] - 1, 0)
-            width[rest] >>= bits.astype(_U)
-            raw = (code[rest] - low[rest]) // width[rest]
-            low[rest] += width[rest] * raw
-            now[rest] = np.where(length[rest] > 0, (1 << bits) + raw.astype(np.int64), 0)
-            move_on()
-        models.learn(now, length, two, one, live)
+    frequencies = _Frequencies.from_bytes(data[: sizes[0]])
+    place_at = np.repeat(np.arange(len(frequencies.ids), dtype=np.int16), frequencies.sizes)
+    blocks, steps = len(sizes) - 1, min(block, count)
+    models, coder = _Models(blocks), _Reader(data[sizes[0] :], sizes[1:])
+    grid, written = np.zeros((steps, blocks), np.int16), []
+    for at in range(steps):
+        two, one, space_two, space_one, space_zero = models.predict()
+        spot = coder.find(_SPACE)
+        hit_two = spot < space_two << _CUTS
+        begin_zero = (space_two + space_one) << _CUTS
+        hit_one = (spot < begin_zero) & ~hit_two
+        # Whole numbers this small are divided exactly as floating-point numbers.
+        now = place_at[(np.maximum(spot - begin_zero, 0) / space_zero).astype(np.int64)]
+        now = np.where(hit_two, two, np.where(hit_one, one, now))
+        wide = now.astype(np.int64)
+        coder.take(*_share(hit_two, hit_one, space_two, space_one, space_zero, frequencies.starts[wide], frequencies.sizes[wide]))
+        if frequencies.rare >= 0 and len(rare := (now == frequencies.rare).nonzero()[0]):
+            found = np.zeros(len(rare), np.int64)
+            for _ in range(2):
+                half = coder.find(_U(16), rare)
+                coder.take(half.view(_U), _U(1), rare)
+                found = (found << 16) | half
+            written.append((at, rare, found))
+        models.learn(now, hit_two, hit_one)
         grid[at] = now
-    return grid.T.ravel()[:count].copy()
+    ids = frequencies.ids.take(grid.T)
+    for at, rare, found in written:
+        ids[rare, at] = found
+    return ids.ravel()[:count]
 
 
 class _Page(NamedTuple):
@@ -245,7 +282,7 @@ def write_tokens(
         for batch in batches:
             texts = batch.column(1)
             for first, last in text_arrays.slices(text_arrays.utf8_column(texts)[1]):
-                ids, counts = encoder(texts.slice(first, last - first).to_pylist())
+                ids, counts = encoder(texts.slice(first, last - first))
                 ids = np.insert(ids, np.cumsum(counts), end_id)
                 if held and held + len(ids) > page_tokens:
                     yield _write_page(task, page, waiting)

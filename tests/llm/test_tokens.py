@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import json
 import os
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
 from edrlens.llm import sentence_pieces, token_codec, token_counts
+from edrlens.llm.byte_bpe import ByteBpeEncoder, read_tokenizer
 
 TEXTS = [
     None, "", " ", "a  b", " x", "x ", "\t\n a", "a \n b", "日本語 テキスト ☃", "🎉🎉 a", "don't 'll <|endoftext|> <s>",
@@ -60,6 +63,53 @@ def test_any_ids_survive_compression(kind):
         assert len(data) < len(ids) / 2
 
 
+def test_frequent_ids_take_little_space():
+    """Ids that nothing before them predicts take about as many bits as their frequencies allow."""
+    random = np.random.default_rng(4)
+    often, seldom = random.integers(0, 50000, 64), random.integers(0, 50000, 20000)
+    ids = np.where(random.random(200_000) < 0.9, random.choice(often, 200_000), random.choice(seldom, 200_000))
+    data, sizes = token_codec.compress(ids)
+    assert (token_codec.decompress(data, sizes, len(ids)) == ids).all()
+    shares = np.unique(ids, return_counts=True)[1] / len(ids)
+    assert 8 * len(data) / len(ids) < 1.2 * -(shares * np.log2(shares)).sum()
+
+
+def test_more_different_ids_than_have_a_place_of_their_own():
+    ids = np.r_[np.arange(70_000) * 30_011 % (2**31 - 1), np.full(9000, 5), 2**31 - 1]
+    data, sizes = token_codec.compress(ids)
+    assert (token_codec.decompress(data, sizes, len(ids)) == ids).all()
+
+
+def test_new_words_are_encoded_together():
+    """The library takes longer for each text than for a word, so it gets few texts."""
+    encoder, given = ByteBpeEncoder(read_tokenizer(tokenizer("byte_bpe_50k.json"))), []
+    each = encoder._encode_each
+    encoder._encode_each = lambda texts: given.extend(texts) or each(texts)
+    text = " ".join(f"word{i}é" for i in range(5000))
+    ids, counts = encoder(pa.array([text, None, text]))
+    want = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert (ids.tolist(), counts.tolist()) == (want * 2, [len(want), 0, len(want)])
+    assert len(given) < 200
+
+
+def test_white_space_of_any_kind_is_encoded_as_the_library_does():
+    parts = [" ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "\u2014", "a", "é", "'s", "12", "か", "<|endoftext|>"]
+    random = np.random.default_rng(6)
+    texts = ["".join(random.choice(parts, random.integers(0, 12))) for _ in range(3000)]
+    encoder = ByteBpeEncoder(read_tokenizer(tokenizer("byte_bpe_50k.json")))
+    ids, counts = encoder(pa.array(texts))
+    want = [e.ids for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == want
+
+
+def test_a_tokenizer_that_changes_texts_first():
+    """Its ids do not stand for the bytes of the text, so words are encoded one by one."""
+    definition = json.loads(read_tokenizer(tokenizer("byte_bpe_50k.json")))
+    definition["normalizer"] = {"type": "NFD"}
+    encoder, text = ByteBpeEncoder(json.dumps(definition)), "é à la carte, déjà vu"
+    assert encoder(pa.array([text]))[0].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_a_damaged_block_is_named():
     data, sizes = token_codec.compress(np.arange(5000))
     sums = np.array([crc32(data[b - s : b]) for b, s in zip(np.cumsum(sizes), sizes, strict=True)])
